@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.scalars import epoch_micros, from_micros
 from tidewater.operators.common import interval_text
+from tidewater.session import ship_package
 
 
 def _replay(keys: Sequence[str], gap: int, pdf: pd.DataFrame) -> pd.DataFrame:
@@ -85,6 +86,7 @@ def retracting_sessions(events: DataFrame, keys: Sequence[str], ts: str, value:
     key_fields = [f"{f.name} {f.dataType.simpleString()}" for f in events.schema.fields if f.name in keys]
     key_fields.sort(key=lambda s: keys.index(s.split(" ")[0]))
     schema = ", ".join(key_fields + ["batch int", "start_us bigint", "end_us bigint", "total bigint", "sign int"])
+    ship_package(events.sparkSession)
     replayed = pieces.groupBy(*keys).applyInPandas(partial(_replay, keys, gap_us), schema)
     return replayed.select(*keys, "batch", from_micros("start_us").alias("session_start"),
                            from_micros("end_us").alias("session_end"), "total",

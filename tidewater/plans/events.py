@@ -438,3 +438,326 @@ def sample_by_key(df: DataFrame, key: str, fraction: float, buckets: int = 10_00
 def user_sample_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """About one user in ten, with all of their events."""
     return sample_by_key(load(spark, data_dir, "user_events"), "id", 0.1)
+
+
+# --- SQL statements of what the jobs above return (DuckDB dialect, tables as views) -------
+#
+# Times are compared as microseconds since the epoch and rendered as UTC timestamps, so the
+# statements do not depend on a session time zone.  ``u`` is the stream with copies removed.
+
+_UNIQUE = "u AS (SELECT DISTINCT * FROM user_events)"
+
+
+def _watermarks(delay_us: int) -> str:
+    return f"""
+b AS (SELECT batch, max(epoch_us(ts)) AS mx FROM u GROUP BY batch),
+wm AS (SELECT batch, max(mx) OVER (ORDER BY batch) - {delay_us} AS wm_after FROM b),
+wb AS (SELECT batch, wm_after, lag(wm_after) OVER (ORDER BY batch) AS wm_before FROM wm)"""
+
+
+def _kept(size_us: int, allowed_us: int) -> str:
+    return f"""
+k AS (SELECT u.id, u.seq, u.count, u.batch, epoch_us(u.ts) AS t,
+             epoch_us(u.ts) - epoch_us(u.ts) % {size_us} AS ws
+      FROM u JOIN wb USING (batch)
+      WHERE wm_before IS NULL OR epoch_us(u.ts) - epoch_us(u.ts) % {size_us} + {size_us + allowed_us} > wm_before)"""
+
+
+ON_TIME_WINDOW_TOTALS_SQL = f"""
+WITH {_UNIQUE}, {_watermarks(2 * MINUTE)}, {_kept(5 * MINUTE, 0)}
+SELECT strftime(make_timestamp(ws), '%Y-%m-%d %H:%M') AS window_start, id, sum(count)::BIGINT AS total
+FROM k GROUP BY ws, id
+"""
+
+
+def _continuous_sql(purging: bool) -> str:
+    fire = f"""
+fp AS (SELECT id, ws, unnest(generate_series(first_t - first_t % {2 * MINUTE} + {2 * MINUTE},
+                                            ws + {5 * MINUTE} - 1, {2 * MINUTE})) AS f FROM win
+       UNION ALL SELECT id, ws, ws + {5 * MINUTE} FROM win),
+fb AS (SELECT fp.*, coalesce((SELECT min(batch) FROM wb WHERE wb.wm_after >= fp.f), 2147483647) AS fbe FROM fp)"""
+    if purging:
+        return f"""
+WITH {_UNIQUE}, {_watermarks(2 * MINUTE)}, {_kept(5 * MINUTE, 0)},
+win AS (SELECT id, ws, arg_min(t, seq) AS first_t FROM k GROUP BY id, ws), {fire},
+fl AS (SELECT *, lag(fbe) OVER (PARTITION BY id, ws ORDER BY f) AS prev FROM fb)
+SELECT fl.id, make_timestamp(fl.ws) AS window_start, make_timestamp(fl.f) AS fire_ts, sum(k.count)::BIGINT AS total
+FROM fl JOIN k ON k.id = fl.id AND k.ws = fl.ws AND k.batch <= fl.fbe AND (fl.prev IS NULL OR k.batch > fl.prev)
+GROUP BY fl.id, fl.ws, fl.f
+"""
+    return f"""
+WITH {_UNIQUE}, {_watermarks(2 * MINUTE)}, {_kept(5 * MINUTE, 0)},
+win AS (SELECT id, ws, arg_min(t, seq) AS first_t FROM k GROUP BY id, ws), {fire}
+SELECT fb.id, make_timestamp(fb.ws) AS window_start, make_timestamp(fb.f) AS fire_ts, sum(k.count)::BIGINT AS total
+FROM fb LEFT JOIN k ON k.id = fb.id AND k.ws = fb.ws AND k.batch <= fb.fbe
+GROUP BY fb.id, fb.ws, fb.f
+"""
+
+
+CONTINUOUS_TRIGGER_PANES_SQL = _continuous_sql(purging=False)
+PURGING_CONTINUOUS_PANES_SQL = _continuous_sql(purging=True)
+
+
+def _lateness_sql(early: bool) -> str:
+    early_panes = """
+  UNION ALL
+  SELECT c.id, c.ws, c.batch, 'early', c.cum FROM c JOIN ot USING (id, ws) WHERE c.batch < ot.on_time""" if early else ""
+    return f"""
+WITH {_UNIQUE}, {_watermarks(30 * MINUTE)}, {_kept(HOUR, HOUR)},
+p AS (SELECT id, ws, batch, sum(count) AS s FROM k GROUP BY id, ws, batch),
+c AS (SELECT id, ws, batch, sum(s) OVER (PARTITION BY id, ws ORDER BY batch) AS cum FROM p),
+ot AS (SELECT id, ws, coalesce((SELECT min(batch) FROM wb WHERE wb.wm_after >= w.ws + {HOUR}),
+                               (SELECT max(batch) + 1 FROM wb)) AS on_time
+       FROM (SELECT DISTINCT id, ws FROM p) w),
+panes AS (
+  SELECT c.id, c.ws, c.batch AS pane_batch, 'late' AS timing, c.cum AS total
+  FROM c JOIN ot USING (id, ws) WHERE c.batch > ot.on_time
+  UNION ALL
+  SELECT c.id, c.ws, ot.on_time, 'on_time', first(c.cum ORDER BY c.batch DESC)
+  FROM c JOIN ot USING (id, ws) WHERE c.batch <= ot.on_time GROUP BY c.id, c.ws, ot.on_time{early_panes})
+SELECT id, make_timestamp(ws) AS window_start, pane_batch::INTEGER AS pane_batch, timing, total::BIGINT AS total
+FROM panes
+"""
+
+
+ALLOWED_LATENESS_PANES_SQL = _lateness_sql(early=False)
+COMPOSITE_TRIGGER_PANES_SQL = _lateness_sql(early=True)
+
+TOO_LATE_ROWS_SQL = f"""
+WITH {_UNIQUE}, {_watermarks(30 * MINUTE)},
+r AS (SELECT u.*, epoch_us(u.ts) - epoch_us(u.ts) % {HOUR} AS ws, wb.wm_before FROM u JOIN wb USING (batch))
+SELECT seq, id, make_timestamp(epoch_us(ts)) AS ts, batch, make_timestamp(ws) AS window_start
+FROM r WHERE wm_before IS NOT NULL AND ws + {2 * HOUR} <= wm_before
+"""
+
+WATERMARK_LAG_SQL = f"""
+WITH {_UNIQUE},
+b AS (SELECT batch, max(epoch_us(ts)) AS mx, count(*) AS events, max(epoch_us(arrival_ts)) AS arr FROM u GROUP BY batch),
+w AS (SELECT batch, events, arr, max(mx) OVER (ORDER BY batch) - {2 * MINUTE} AS wm FROM b),
+wb AS (SELECT *, lag(wm) OVER (ORDER BY batch) AS prev FROM w),
+d AS (SELECT u.batch, count(*) FILTER (WHERE wb.prev IS NOT NULL AND
+             epoch_us(u.ts) - epoch_us(u.ts) % {5 * MINUTE} + {5 * MINUTE} <= wb.prev) AS dropped
+      FROM u JOIN wb USING (batch) GROUP BY u.batch)
+SELECT batch, events, make_timestamp(wm) AS watermark, (arr - wm) / 1e6 AS lag_seconds, dropped
+FROM wb JOIN d USING (batch)
+"""
+
+_HOUR_PARTIALS = f"""
+p AS (SELECT id, epoch_us(ts) - epoch_us(ts) % {HOUR} AS ws, batch, count(*) AS n, sum(count) AS s
+      FROM u GROUP BY ALL)"""
+
+DISCARDING_PANES_SQL = f"""
+WITH {_UNIQUE}, {_HOUR_PARTIALS}
+SELECT id, make_timestamp(ws) AS window_start, batch, n AS events, s::BIGINT AS total FROM p
+"""
+
+ACCUMULATING_PANES_SQL = f"""
+WITH {_UNIQUE}, {_HOUR_PARTIALS}
+SELECT id, make_timestamp(ws) AS window_start, batch,
+       sum(n) OVER w::BIGINT AS events, (sum(s) OVER w)::BIGINT AS total
+FROM p WINDOW w AS (PARTITION BY id, ws ORDER BY batch)
+"""
+
+PERCENTILE_FIRING_SQL = f"""
+WITH {_UNIQUE}, {_HOUR_PARTIALS},
+c AS (SELECT id, ws, batch, sum(n) OVER w AS cn, sum(s) OVER w AS cs, sum(n) OVER (PARTITION BY id, ws) AS nf
+      FROM p WINDOW w AS (PARTITION BY id, ws ORDER BY batch))
+SELECT id, make_timestamp(ws) AS window_start, batch AS fire_batch, cn::BIGINT AS events_at_fire,
+       cs::BIGINT AS total_at_fire, nf::BIGINT AS events_final
+FROM c WHERE cn >= 0.9 * nf
+QUALIFY row_number() OVER (PARTITION BY id, ws ORDER BY batch) = 1
+"""
+
+PERIODIC_PANES_SQL = f"""
+WITH {_UNIQUE},
+p AS (SELECT id, epoch_us(ts) - epoch_us(ts) % {HOUR} AS ws,
+             epoch_us(arrival_ts) - epoch_us(arrival_ts) % {10 * MINUTE} AS pe, sum(count) AS s
+      FROM u GROUP BY ALL)
+SELECT id, make_timestamp(ws) AS window_start, make_timestamp(pe + {10 * MINUTE}) AS fire_ts,
+       (sum(s) OVER (PARTITION BY id, ws ORDER BY pe))::BIGINT AS total
+FROM p
+"""
+
+PROCESSING_TIME_PANES_SQL = f"""
+WITH {_UNIQUE},
+r AS (SELECT id, count, epoch_us(ts) - epoch_us(ts) % {5 * MINUTE} AS ws, epoch_us(arrival_ts) AS a FROM u)
+SELECT id, make_timestamp(ws) AS window_start, count(*) AS events, sum(count)::BIGINT AS total
+FROM r WHERE a < ws + {5 * MINUTE} GROUP BY id, ws
+"""
+
+_NUMBERED = """
+r AS (SELECT id, seq, count, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn,
+             sum(count) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS run,
+             sum(count) OVER (PARTITION BY id ORDER BY seq ROWS 49 PRECEDING) AS last50
+      FROM u)"""
+
+COUNT_TRIGGER_SQL = f"""
+WITH {_UNIQUE}, {_NUMBERED}
+SELECT id, rn AS row_number, seq AS last_seq, run::BIGINT AS total FROM r WHERE rn % 100 = 0
+"""
+
+COUNT_WINDOWS_SQL = f"""
+WITH {_UNIQUE}, {_NUMBERED}
+SELECT id, (rn - 1) // 50 AS group_index, min(seq) AS first_seq, max(seq) AS last_seq, sum(count)::BIGINT AS total
+FROM r GROUP BY id, (rn - 1) // 50 HAVING count(*) = 50
+"""
+
+GLOBAL_COUNT_WINDOWS_SQL = f"""
+WITH {_UNIQUE},
+r AS (SELECT seq, count, row_number() OVER (ORDER BY seq) AS rn FROM u)
+SELECT (rn - 1) // 1000 AS group_index, min(seq) AS first_seq, max(seq) AS last_seq, sum(count)::BIGINT AS total
+FROM r GROUP BY (rn - 1) // 1000 HAVING count(*) = 1000
+"""
+
+SLIDING_COUNT_WINDOWS_SQL = f"""
+WITH {_UNIQUE}, {_NUMBERED}
+SELECT id, rn AS row_number, seq AS last_seq, last50::BIGINT AS total FROM r WHERE rn % 10 = 0
+"""
+
+NEWEST_TEN_TOTALS_SQL = f"""
+WITH {_UNIQUE},
+r AS (SELECT id, count, epoch_us(ts) - epoch_us(ts) % {HOUR} AS ws,
+             row_number() OVER (PARTITION BY id, epoch_us(ts) - epoch_us(ts) % {HOUR} ORDER BY seq DESC) AS k
+      FROM u)
+SELECT id, make_timestamp(ws) AS window_start, count(*) AS kept, sum(count)::BIGINT AS total
+FROM r WHERE k <= 10 GROUP BY id, ws
+"""
+
+LAST_TEN_MINUTES_TOTALS_SQL = f"""
+WITH {_UNIQUE},
+r AS (SELECT id, count, epoch_us(ts) AS t, epoch_us(ts) - epoch_us(ts) % {HOUR} AS ws FROM u),
+m AS (SELECT *, max(t) OVER (PARTITION BY id, ws) AS newest FROM r)
+SELECT id, make_timestamp(ws) AS window_start, count(*) AS kept, sum(count)::BIGINT AS total
+FROM m WHERE t > newest - {10 * MINUTE} GROUP BY id, ws
+"""
+
+DAILY_COUNT_LISTS_SQL = f"""
+WITH {_UNIQUE}
+SELECT id, make_timestamp(epoch_us(ts) - epoch_us(ts) % {DAY}) AS day,
+       coalesce(list_sort(list(count) FILTER (WHERE count IS NOT NULL)), []::INTEGER[]) AS counts,
+       count(*) AS events
+FROM u GROUP BY id, epoch_us(ts) - epoch_us(ts) % {DAY}
+"""
+
+USER_TOTALS_SQL = f"""
+WITH {_UNIQUE}
+SELECT id, sum(count)::BIGINT AS total, count(*) AS events FROM u GROUP BY id
+"""
+
+SLIDING_HOUR_TOTALS_SQL = f"""
+WITH {_UNIQUE},
+x AS (SELECT id, count, epoch_us(ts) - epoch_us(ts) % {15 * MINUTE} - k * {15 * MINUTE} AS ws
+      FROM u, range(4) t(k))
+SELECT id, make_timestamp(ws) AS window_start, sum(count)::BIGINT AS total, count(*) AS events
+FROM x GROUP BY id, ws
+"""
+
+ARRIVAL_WINDOW_TOTALS_SQL = f"""
+WITH {_UNIQUE}
+SELECT id, make_timestamp(epoch_us(arrival_ts) - epoch_us(arrival_ts) % {5 * MINUTE}) AS window_start,
+       sum(count)::BIGINT AS total, count(*) AS events
+FROM u GROUP BY id, epoch_us(arrival_ts) - epoch_us(arrival_ts) % {5 * MINUTE}
+"""
+
+ARRIVAL_SLIDING_TOTALS_SQL = f"""
+WITH {_UNIQUE},
+x AS (SELECT id, count, epoch_us(arrival_ts) - epoch_us(arrival_ts) % {5 * MINUTE} - k * {5 * MINUTE} AS ws
+      FROM u, range(2) t(k))
+SELECT id, make_timestamp(ws) AS window_start, sum(count)::BIGINT AS total, count(*) AS events
+FROM x GROUP BY id, ws
+"""
+
+HOURLY_ALL_USERS_SQL = f"""
+WITH {_UNIQUE}
+SELECT make_timestamp(epoch_us(ts) - epoch_us(ts) % {HOUR}) AS window_start, sum(count)::BIGINT AS total,
+       count(*) AS events, count(DISTINCT id) AS users
+FROM u GROUP BY epoch_us(ts) - epoch_us(ts) % {HOUR}
+"""
+
+STAGGERED_HOUR_TOTALS_SQL = f"""
+WITH {_UNIQUE},
+r AS (SELECT id, count, epoch_us(ts) AS t, (id % 60)::BIGINT * {MINUTE} AS off FROM u)
+SELECT id, make_timestamp(t - (t - off) % {HOUR}) AS window_start, sum(count)::BIGINT AS total, count(*) AS events
+FROM r GROUP BY id, t - (t - off) % {HOUR}
+"""
+
+CHAINED_WINDOW_SUMMARY_SQL = f"""
+WITH {_UNIQUE},
+f AS (SELECT id, epoch_us(ts) - epoch_us(ts) % {5 * MINUTE} AS w5, coalesce(sum(count), 0) AS total5
+      FROM u GROUP BY ALL),
+s AS (SELECT id, total5, w5 + {5 * MINUTE} - 1 AS stamp FROM f)
+SELECT id, make_timestamp(stamp - stamp % {HOUR}) AS window_start, count(*) AS windows,
+       max(total5)::BIGINT AS max_total5, sum(total5)::BIGINT AS total
+FROM s GROUP BY id, stamp - stamp % {HOUR}
+"""
+
+_SESSIONS = f"""
+r AS (SELECT id, epoch_us(ts) AS t, count,
+             CASE WHEN epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY id ORDER BY epoch_us(ts))
+                       <= {30 * MINUTE} THEN 0 ELSE 1 END AS nw
+      FROM u),
+g AS (SELECT *, sum(nw) OVER (PARTITION BY id ORDER BY t, nw DESC ROWS UNBOUNDED PRECEDING) AS sid FROM r)"""
+
+SESSION_TOTALS_SQL = f"""
+WITH {_UNIQUE}, {_SESSIONS}
+SELECT id, make_timestamp(min(t)) AS session_start, make_timestamp(max(t) + {30 * MINUTE}) AS session_end,
+       count(*) AS events, sum(count)::BIGINT AS total
+FROM g GROUP BY id, sid
+"""
+
+NET_SESSIONS_SQL = f"""
+WITH {_UNIQUE}, {_SESSIONS}
+SELECT id, make_timestamp(min(t)) AS session_start, make_timestamp(max(t) + {30 * MINUTE}) AS session_end,
+       sum(coalesce(count, 0))::BIGINT AS total
+FROM g GROUP BY id, sid
+"""
+
+RETRACTING_SESSIONS_SQL = f"""
+WITH {_UNIQUE},
+ib AS (SELECT DISTINCT id, batch FROM u),
+ver AS (SELECT ib.id, ib.batch AS b, 'new' AS v, epoch_us(u.ts) AS t, coalesce(u.count, 0) AS c
+        FROM ib JOIN u ON u.id = ib.id AND u.batch <= ib.batch
+        UNION ALL
+        SELECT ib.id, ib.batch, 'old', epoch_us(u.ts), coalesce(u.count, 0)
+        FROM ib JOIN u ON u.id = ib.id AND u.batch < ib.batch),
+m AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY id, b, v ORDER BY t) <= {30 * MINUTE} THEN 0 ELSE 1 END AS nw
+      FROM ver),
+g AS (SELECT *, sum(nw) OVER (PARTITION BY id, b, v ORDER BY t, nw DESC ROWS UNBOUNDED PRECEDING) AS sid FROM m),
+s AS (SELECT id, b, v, min(t) AS st, max(t) + {30 * MINUTE} AS en, sum(c) AS total FROM g GROUP BY id, b, v, sid),
+o AS (SELECT id, b, st, en, total FROM s WHERE v = 'old'),
+n AS (SELECT id, b, st, en, total FROM s WHERE v = 'new')
+SELECT id, b AS batch, make_timestamp(st) AS session_start, make_timestamp(en) AS session_end,
+       total::BIGINT AS total, CAST(-1 AS TINYINT) AS sign
+FROM (SELECT * FROM o EXCEPT ALL SELECT * FROM n)
+UNION ALL
+SELECT id, b, make_timestamp(st), make_timestamp(en), total::BIGINT, CAST(1 AS TINYINT)
+FROM (SELECT * FROM n EXCEPT ALL SELECT * FROM o)
+"""
+
+SPIKES_SQL = f"""
+WITH {_UNIQUE},
+h AS (SELECT id, epoch_us(ts) // {HOUR} AS hr, count(*) AS e FROM u GROUP BY ALL),
+b AS (SELECT *, coalesce(sum(e) OVER (PARTITION BY id ORDER BY hr RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) AS base
+      FROM h),
+hot AS (SELECT id, hr, e, hr - row_number() OVER (PARTITION BY id ORDER BY hr) AS g
+        FROM b WHERE e >= 20 AND e * 24 > 3 * base)
+SELECT id, make_timestamp(min(hr) * {HOUR}) AS spike_start, make_timestamp((max(hr) + 1) * {HOUR}) AS spike_end,
+       count(*)::INTEGER AS hours, max(e)::BIGINT AS peak_events
+FROM hot GROUP BY id, g
+"""
+
+CHECK_COUNTS_SQL = """
+SELECT 'check_count_present' AS "check", count(*) AS rows,
+       count(*) FILTER (WHERE count IS NOT NULL) AS passed, count(*) FILTER (WHERE count IS NULL) AS failed
+FROM user_events
+UNION ALL
+SELECT 'check_arrival_after_event', count(*), count(*) FILTER (WHERE arrival_ts >= ts),
+       count(*) - count(*) FILTER (WHERE arrival_ts >= ts)
+FROM user_events
+"""
+
+USER_SAMPLE_SQL = """
+SELECT seq, id, make_timestamp(epoch_us(ts)) AS ts, count, make_timestamp(epoch_us(arrival_ts)) AS arrival_ts, batch
+FROM user_events
+WHERE ('0x' || substr(md5(id::VARCHAR), 1, 8))::BIGINT % 10000 < 1000
+"""
