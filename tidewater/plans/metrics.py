@@ -72,3 +72,26 @@ def path_tree(points: DataFrame) -> DataFrame:
 def metric_path_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prefix counts of the metric hierarchy."""
     return path_tree(load(spark, data_dir, "metric_points"))
+
+
+# --- SQL statements of what the jobs above return (DuckDB dialect) -------------------------
+
+_AS_OF_US = int(AS_OF.timestamp()) * SECOND
+
+AGE_BUCKET_ROLLUP_SQL = f"""
+WITH n AS (SELECT path, epoch_us(ts) AS t, value FROM metric_points
+           QUALIFY row_number() OVER (PARTITION BY path, ts ORDER BY version DESC, value DESC NULLS LAST) = 1),
+p AS (SELECT *, CASE WHEN {_AS_OF_US} - t < {DAY} THEN 60 WHEN {_AS_OF_US} - t < {7 * DAY} THEN 600
+                     ELSE 3600 END AS precision_s FROM n)
+SELECT path, make_timestamp(t - t % (precision_s::BIGINT * 1000000)) AS bucket_ts, precision_s::INTEGER AS precision_s,
+       CASE WHEN string_split(path, '.')[-1] = 'count' THEN sum(value) ELSE avg(value) END AS value,
+       count(*) AS points
+FROM p GROUP BY path, t - t % (precision_s::BIGINT * 1000000), precision_s
+"""
+
+PREFIX_COUNTS_SQL = """
+WITH p AS (SELECT path, count(*) AS n, string_split(path, '.') AS parts FROM metric_points GROUP BY path),
+x AS (SELECT n, array_to_string(parts[1:k], '.') AS prefix, k AS depth
+      FROM p, LATERAL (SELECT unnest(range(1, len(parts) + 1)) AS k))
+SELECT prefix, depth::INTEGER AS depth, sum(n)::BIGINT AS points, count(*) AS paths FROM x GROUP BY prefix, depth
+"""

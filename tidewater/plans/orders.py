@@ -100,3 +100,88 @@ def items_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item rows whose order id appears anywhere in the amount log."""
     return semi_join_keys(items(spark, data_dir), load(spark, data_dir, "order_logs"), ["order_id"]) \
         .select("order_id", "item_id", "ts", "seq")
+
+
+# --- SQL statements of what the jobs above return (DuckDB dialect) -------------------------
+
+_SIDES = "l AS (SELECT DISTINCT * FROM order_logs), r AS (SELECT DISTINCT * FROM item_logs)"
+_SAME_WINDOW = "epoch_us(l.ts) // 300000000 = epoch_us(r.ts) // 300000000"
+_IN_INTERVAL = "epoch_us(r.ts) BETWEEN epoch_us(l.ts) - 120000000 AND epoch_us(l.ts) + 60000000"
+
+WINDOW_PAIRS_SQL = f"""
+WITH {_SIDES}
+SELECT l.order_id, l.amount, r.item_id FROM l JOIN r ON l.order_id = r.order_id AND {_SAME_WINDOW}
+"""
+
+WINDOW_PAIRS_KEEPING_AMOUNTS_SQL = f"""
+WITH {_SIDES}
+SELECT l.order_id, l.amount, CASE WHEN r.seq IS NULL THEN 0 ELSE r.item_id END AS item_id
+FROM l LEFT JOIN r ON l.order_id = r.order_id AND {_SAME_WINDOW}
+"""
+
+WINDOW_PAIRS_KEEPING_ITEMS_SQL = f"""
+WITH {_SIDES}
+SELECT coalesce(l.order_id, r.order_id) AS order_id, CASE WHEN l.seq IS NULL THEN 0.0 ELSE l.amount END AS amount,
+       r.item_id
+FROM l RIGHT JOIN r ON l.order_id = r.order_id AND {_SAME_WINDOW}
+"""
+
+SLIDING_WINDOW_PAIRS_SQL = f"""
+WITH {_SIDES},
+lw AS (SELECT l.*, epoch_us(ts) - epoch_us(ts) % 300000000 - k * 300000000 AS ws FROM l, range(2) t(k)),
+rw AS (SELECT r.*, epoch_us(ts) - epoch_us(ts) % 300000000 - k * 300000000 AS ws FROM r, range(2) t(k))
+SELECT lw.order_id, lw.amount, rw.item_id, make_timestamp(lw.ws) AS window_start
+FROM lw JOIN rw ON lw.order_id = rw.order_id AND lw.ws = rw.ws
+"""
+
+INTERVAL_PAIRS_SQL = f"""
+WITH {_SIDES}
+SELECT l.order_id, l.amount, r.item_id FROM l JOIN r ON l.order_id = r.order_id AND {_IN_INTERVAL}
+"""
+
+INTERVAL_PAIRS_KEEPING_AMOUNTS_SQL = f"""
+WITH {_SIDES}
+SELECT l.order_id, l.amount, CASE WHEN r.seq IS NULL THEN 0 ELSE r.item_id END AS item_id
+FROM l LEFT JOIN r ON l.order_id = r.order_id AND {_IN_INTERVAL}
+"""
+
+_SESSIONS = """
+a AS (SELECT order_id, epoch_us(ts) AS t FROM l UNION ALL SELECT order_id, epoch_us(ts) FROM r),
+s1 AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY order_id ORDER BY t) <= 300000000 THEN 0 ELSE 1 END AS nw
+       FROM a),
+s2 AS (SELECT *, sum(nw) OVER (PARTITION BY order_id ORDER BY t, nw DESC ROWS UNBOUNDED PRECEDING) AS sid FROM s1),
+s AS (SELECT order_id, min(t) AS st, max(t) AS en FROM s2 GROUP BY order_id, sid)"""
+
+SESSION_PAIRS_SQL = f"""
+WITH {_SIDES}, {_SESSIONS}
+SELECT l.order_id, l.amount, r.item_id, make_timestamp(s.st) AS session_start,
+       make_timestamp(s.en + 300000000) AS session_end
+FROM l JOIN s ON l.order_id = s.order_id AND epoch_us(l.ts) BETWEEN s.st AND s.en
+JOIN r ON r.order_id = s.order_id AND epoch_us(r.ts) BETWEEN s.st AND s.en
+"""
+
+SESSION_PAIRS_KEEPING_AMOUNTS_SQL = f"""
+WITH {_SIDES}, {_SESSIONS}
+SELECT l.order_id, l.amount, CASE WHEN r.seq IS NULL THEN 0 ELSE r.item_id END AS item_id,
+       make_timestamp(s.st) AS session_start, make_timestamp(s.en + 300000000) AS session_end
+FROM l JOIN s ON l.order_id = s.order_id AND epoch_us(l.ts) BETWEEN s.st AND s.en
+LEFT JOIN r ON r.order_id = s.order_id AND epoch_us(r.ts) BETWEEN s.st AND s.en
+"""
+
+WINDOW_COGROUPS_SQL = f"""
+WITH {_SIDES},
+lw AS (SELECT order_id, epoch_us(ts) - epoch_us(ts) % 300000000 AS ws, amount FROM l),
+rw AS (SELECT order_id, epoch_us(ts) - epoch_us(ts) % 300000000 AS ws, item_id FROM r),
+k AS (SELECT order_id, ws FROM lw UNION SELECT order_id, ws FROM rw),
+la AS (SELECT order_id, ws, list_sort(list(amount)) AS amounts FROM lw GROUP BY ALL),
+ra AS (SELECT order_id, ws, list_sort(list(item_id)) AS item_ids FROM rw GROUP BY ALL)
+SELECT k.order_id, make_timestamp(k.ws) AS window_start, coalesce(la.amounts, []::DOUBLE[]) AS amounts,
+       coalesce(ra.item_ids, []::BIGINT[]) AS item_ids
+FROM k LEFT JOIN la ON la.order_id = k.order_id AND la.ws = k.ws
+LEFT JOIN ra ON ra.order_id = k.order_id AND ra.ws = k.ws
+"""
+
+ITEMS_OF_LOGGED_ORDERS_SQL = """
+SELECT DISTINCT order_id, item_id, make_timestamp(epoch_us(ts)) AS ts, seq
+FROM item_logs WHERE order_id IN (SELECT order_id FROM order_logs)
+"""

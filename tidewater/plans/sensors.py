@@ -121,3 +121,54 @@ def custom_window_evictor(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = evict_rows(df, ["sensor_id", "window_start"], plausible_reading)
     return kept.groupBy("sensor_id", "window_start").agg(
         F.count(F.lit(1)).alias("kept"), F.avg("temperature").alias("avg_temperature"))
+
+
+# --- SQL statements of what the jobs above return (DuckDB dialect) -------------------------
+
+_UNIQUE = "u AS (SELECT DISTINCT * FROM sensor_readings)"
+
+FIFTEEN_SECOND_MINIMA_SQL = """
+SELECT sensor_id, make_timestamp(epoch_us(ts) - epoch_us(ts) % 15000000) AS window_start,
+       min(temperature) AS min_temperature
+FROM sensor_readings GROUP BY ALL
+"""
+
+FIFTEEN_SECOND_MEANS_SQL = f"""
+WITH {_UNIQUE}
+SELECT sensor_id, make_timestamp(epoch_us(ts) - epoch_us(ts) % 15000000) AS window_start,
+       avg(temperature) AS avg_temperature
+FROM u GROUP BY ALL
+"""
+
+FIVE_SECOND_EXTREMES_SQL = """
+SELECT sensor_id, min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       make_timestamp(epoch_us(ts) - epoch_us(ts) % 5000000 + 5000000) AS window_end
+FROM sensor_readings GROUP BY sensor_id, epoch_us(ts) - epoch_us(ts) % 5000000
+"""
+
+MINUTE_MEDIANS_SQL = f"""
+WITH {_UNIQUE}
+SELECT sensor_id, make_timestamp(epoch_us(ts) - epoch_us(ts) % 60000000) AS window_start,
+       median(temperature) AS median_temperature
+FROM u GROUP BY ALL
+"""
+
+HOURLY_MODES_SQL = f"""
+WITH {_UNIQUE},
+w AS (SELECT sensor_id, epoch_us(ts) - epoch_us(ts) % 3600000000 AS ws, temperature FROM u),
+c AS (SELECT sensor_id, ws, temperature, count(*) AS n FROM w WHERE temperature IS NOT NULL GROUP BY ALL),
+best AS (SELECT sensor_id, ws, first(temperature ORDER BY n DESC, temperature) AS m, max(n) AS n
+         FROM c GROUP BY sensor_id, ws),
+allw AS (SELECT DISTINCT sensor_id, ws FROM w)
+SELECT allw.sensor_id, make_timestamp(allw.ws) AS window_start, best.m AS mode_temperature,
+       coalesce(best.n, 0) AS mode_count
+FROM allw LEFT JOIN best ON best.sensor_id = allw.sensor_id AND best.ws = allw.ws
+"""
+
+NEAR_NEWEST_MEANS_SQL = f"""
+WITH {_UNIQUE},
+w AS (SELECT *, epoch_us(ts) - epoch_us(ts) % 60000000 AS ws FROM u WHERE temperature IS NOT NULL),
+r AS (SELECT *, arg_max(temperature, seq) OVER (PARTITION BY sensor_id, ws) AS ref FROM w)
+SELECT sensor_id, make_timestamp(ws) AS window_start, count(*) AS kept, avg(temperature) AS avg_temperature
+FROM r WHERE abs(temperature - ref) < 2.0 GROUP BY sensor_id, ws
+"""

@@ -182,3 +182,108 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+# --- SQL statements of what the jobs above return (DuckDB dialect) -------------------------
+
+_COLUMNS = ("seq, emp_id, name, work_place, age, depart, salary, sign, version, "
+            "make_timestamp(epoch_us(insert_ts)) AS insert_ts")
+_UNIQUE = "u AS (SELECT DISTINCT * FROM staff_log)"
+_AS_OF_US = int(AS_OF.timestamp()) * 1_000_000
+
+HIGHEST_VERSION_ROWS_SQL = f"""
+SELECT {_COLUMNS} FROM staff_log
+QUALIFY row_number() OVER (PARTITION BY work_place, emp_id, name ORDER BY version DESC, seq DESC) = 1
+"""
+
+SUMMED_SALARY_ROWS_SQL = f"""
+WITH {_UNIQUE}
+SELECT min(seq) AS seq, emp_id, name, work_place, arg_min(age, seq) AS age, arg_min(depart, seq) AS depart,
+       sum(salary) AS salary, arg_min(sign, seq) AS sign, arg_min(version, seq) AS version,
+       make_timestamp(epoch_us(arg_min(insert_ts, seq))) AS insert_ts
+FROM u GROUP BY work_place, emp_id, name
+"""
+
+LIVE_HEADCOUNT_SQL = f"""
+WITH {_UNIQUE},
+n AS (SELECT *, sum(sign) OVER (PARTITION BY work_place, emp_id, name, version) AS net,
+             row_number() OVER (PARTITION BY work_place, emp_id, name, version, sign ORDER BY seq DESC) AS rk
+      FROM u),
+live AS (SELECT * FROM n WHERE net > 0 AND sign = 1 AND rk <= net)
+SELECT work_place, depart, count(DISTINCT (emp_id, name)) AS headcount, sum(salary) AS salary_total
+FROM live GROUP BY ALL
+"""
+
+SIGNED_SALARY_TOTALS_SQL = f"""
+WITH {_UNIQUE}
+SELECT emp_id, name, sum(salary * sign)::DECIMAL(20,2) AS salary_net, sum(sign)::BIGINT AS sign_net
+FROM u GROUP BY ALL HAVING sum(sign) > 0
+"""
+
+DAILY_SALARY_STATES_SQL = f"""
+WITH {_UNIQUE}
+SELECT emp_id, name, make_timestamp(epoch_us(insert_ts))::DATE AS day, sum(salary) AS salary_sum,
+       count(salary) AS row_count, min(salary) AS salary_min, max(salary) AS salary_max
+FROM u GROUP BY ALL
+"""
+
+FOLDED_SALARY_STATES_SQL = f"""
+WITH {_UNIQUE}
+SELECT emp_id, name, sum(salary) AS salary_sum, count(salary) AS row_count, min(salary) AS salary_min,
+       max(salary) AS salary_max
+FROM u GROUP BY ALL
+"""
+
+FINISHED_SALARY_STATES_SQL = f"""
+WITH {_UNIQUE}
+SELECT emp_id, name, sum(salary) AS salary_sum, count(salary) AS row_count,
+       sum(salary)::DOUBLE / count(salary) AS salary_avg, min(salary) AS salary_min, max(salary) AS salary_max
+FROM u GROUP BY ALL
+"""
+
+STAFF_REGIONS_SQL = f"""
+WITH {_UNIQUE}
+SELECT u.seq, u.emp_id, u.name, u.work_place, w.region_name FROM u JOIN work_places w ON u.work_place = w.work_place
+"""
+
+EXPIRED_SALARIES_CLEARED_SQL = f"""
+SELECT seq, emp_id, name, work_place, age, depart,
+       CASE WHEN epoch_us(insert_ts) + {3 * DAY} <= {_AS_OF_US} THEN 0.00::DECIMAL(9,2) ELSE salary END AS salary,
+       sign, version, make_timestamp(epoch_us(insert_ts)) AS insert_ts
+FROM staff_log
+"""
+
+LAST_INSERT_PER_KEY_SQL = f"""
+SELECT {_COLUMNS} FROM staff_log
+QUALIFY row_number() OVER (PARTITION BY work_place, emp_id, name ORDER BY seq DESC) = 1
+"""
+
+ONE_PARTITION_COMPACTED_SQL = f"""
+SELECT {_COLUMNS} FROM staff_log WHERE work_place IS DISTINCT FROM '北京'
+UNION ALL
+(SELECT {_COLUMNS} FROM staff_log WHERE work_place = '北京'
+ QUALIFY row_number() OVER (PARTITION BY emp_id, name ORDER BY seq DESC) = 1)
+"""
+
+ROWS_AFTER_DELETE_SQL = f"""
+SELECT {_COLUMNS} FROM staff_log WHERE NOT coalesce(age >= 55, false)
+"""
+
+ROWS_AFTER_RAISE_SQL = f"""
+SELECT seq, emp_id, name, work_place, age, depart,
+       CASE WHEN depart = '技术部' THEN round(salary * 1.1, 2)::DECIMAL(9,2) ELSE salary END AS salary,
+       sign, version, make_timestamp(epoch_us(insert_ts)) AS insert_ts
+FROM staff_log
+"""
+
+FRESH_ROWS_SQL = f"""
+SELECT {_COLUMNS} FROM staff_log WHERE NOT coalesce(epoch_us(insert_ts) + {7 * DAY} <= {_AS_OF_US}, false)
+"""
+
+ROWS_WITH_MONTH_SQL = f"""
+SELECT {_COLUMNS}, strftime(make_timestamp(epoch_us(insert_ts)), '%Y%m')::INTEGER AS insert_month FROM staff_log
+"""
+
+ROWS_WITH_SHARD_SQL = f"""
+SELECT {_COLUMNS}, ((emp_id % 3) + 3) % 3 AS shard FROM staff_log
+"""

@@ -11,6 +11,7 @@ or the new partition, never a mix, and untouched partitions keep their files.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,12 +100,17 @@ class ClusteredTable:
             touched = touched | match
         new_rows = transform(self.read().where(touched)).select(*self.columns)
         target = f"{self.location}/rewrite-{uuid.uuid4().hex}"
-        (sorted_for_write(new_rows, self.partition_by, self.sort_by)
+        # Each file also stores its exact partition values, so folders are matched to
+        # partitions by value, never by parsing (possibly escaped) folder names.
+        tagged = new_rows.withColumns({f"_pv_{c}": F.col(c) for c in self.partition_by})
+        (sorted_for_write(tagged, self.partition_by, self.sort_by)
          .write.partitionBy(*self.partition_by).parquet(target))
         folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
-        written = (self.spark.read.parquet(target).select(*self.partition_by, folder.alias("_dir"))
+        stored = self.spark.read.parquet(target)
+        written = (stored.select(*[F.col(f"_pv_{c}").alias(c) for c in self.partition_by], folder.alias("_dir"))
                    .distinct().collect())
-        new_dirs = {tuple(r[c] for c in self.partition_by): r["_dir"] for r in written}
+        # file paths come back as URIs; folder names must be decoded before use
+        new_dirs = {tuple(r[c] for c in self.partition_by): unquote(r["_dir"]) for r in written}
         for part in partitions:
             spec = ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(self.partition_by, part))
             if part in new_dirs:

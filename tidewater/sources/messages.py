@@ -22,7 +22,9 @@ _STRING = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
 _INT = r"(?:0|[1-9][0-9]*)"
 _ID = f'"id"{_WS}:{_WS}{_INT}'
 _NAME = f'"name"{_WS}:{_WS}{_STRING}'
-LINE_PATTERN = f"^{_WS}\\{{{_WS}(?:{_ID}{_WS},{_WS}{_NAME}|{_NAME}{_WS},{_WS}{_ID}){_WS}\\}}{_WS}$"
+# \A and \z anchor at the very ends of the line in both Java and RE2 (``$`` in Java also
+# matches before a trailing line terminator).
+LINE_PATTERN = f"\\A{_WS}\\{{{_WS}(?:{_ID}{_WS},{_WS}{_NAME}|{_NAME}{_WS},{_WS}{_ID}){_WS}\\}}{_WS}\\z"
 _ID_VALUE = f'"id"{_WS}:{_WS}([0-9]+)'
 
 
