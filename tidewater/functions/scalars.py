@@ -61,8 +61,7 @@ def parse_ts(text, fmt: str = MINUTE_FORMAT, lenient: bool = False) -> Column:
 
     Malformed text raises under ANSI mode unless ``lenient`` asks for NULL instead.
     """
-    parse = F.try_to_timestamp if lenient else F.to_timestamp
-    local = parse(_col(text), F.lit(fmt))
+    local = F.try_to_timestamp(_col(text), F.lit(fmt)) if lenient else F.to_timestamp(_col(text), fmt)
     return F.unix_millis(F.from_utc_timestamp(local, F.current_timezone()))
 
 

@@ -250,17 +250,16 @@ def event_count_window_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_count_windows(events: DataFrame, size: int = 50, every: int = 10) -> DataFrame:
     """At every ``every``-th row per user, the total of the last ``size`` rows.
 
-    Running sums give each total as a difference of two prefixes; because ``size``
-    is a multiple of ``every``, the earlier prefix is itself an emitted row, so the
-    subtraction is an equi-join of the emitted rows with themselves.
+    Running sums give each total as a difference of two prefixes, looked up by an
+    equi-join on (id, row number).  When ``size`` is a multiple of ``every`` the
+    earlier prefix is itself an emitted row, so only emitted rows are joined.
     """
-    if size % every:
-        raise ValueError("size must be a multiple of every")
     numbered = running_totals(events, ["id"], "seq", sums=["count"])
     fired = numbered.where(F.pmod("row_number", F.lit(every)) == 0).select(
         "id", "row_number", "seq", "running_count", "seen_count")
-    earlier = fired.select("id", (F.col("row_number") + F.lit(size)).alias("row_number"),
-                           F.col("running_count").alias("_p0"), F.col("seen_count").alias("_c0"))
+    source = fired if size % every == 0 else numbered
+    earlier = source.select("id", (F.col("row_number") + F.lit(size)).alias("row_number"),
+                            F.col("running_count").alias("_p0"), F.col("seen_count").alias("_c0"))
     joined = fired.join(earlier, on=["id", "row_number"], how="left")
     cnt = F.col("seen_count") - F.coalesce("_c0", F.lit(0))
     total = F.coalesce("running_count", F.lit(0)) - F.coalesce("_p0", F.lit(0))
@@ -413,17 +412,19 @@ def event_spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- checks and samples ------------------------------------------------------------------------
 
-EVENT_CHECKS = {
-    "count_present": F.col("count").isNotNull(),
-    "arrival_after_event": F.col("arrival_ts") >= F.col("ts"),
-}
+def event_check_rules() -> dict:
+    """Named checks of the event stream: a count is present; arrival is not before the event."""
+    return {
+        "count_present": F.col("count").isNotNull(),
+        "arrival_after_event": F.col("arrival_ts") >= F.col("ts"),
+    }
 
 
 def event_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass every event through named checks and report rows, passed and failed per check."""
-    events = load(spark, data_dir, "user_events")
-    checked, _observation = check_step(events, EVENT_CHECKS)
-    return check_report(checked, EVENT_CHECKS)
+    rules = event_check_rules()
+    checked, _observation = check_step(load(spark, data_dir, "user_events"), rules)
+    return check_report(checked, rules)
 
 
 def sample_by_key(df: DataFrame, key: str, fraction: float, buckets: int = 10_000) -> DataFrame:
