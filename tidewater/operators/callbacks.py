@@ -13,13 +13,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.scalars import epoch_micros, from_micros
 from tidewater.operators.windows import chain_sessions
-from tidewater.session import ship_package
+from tidewater.session import python_partitions, ship_package
 
 CONTINUE, FIRE, PURGE, FIRE_AND_PURGE = "continue", "fire", "purge", "fire_and_purge"
 
@@ -59,24 +60,25 @@ class Trigger:
         return CONTINUE
 
 
-def _run_trigger(keys, make_trigger, value, delay_us, pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("_order")
-    start = int(pdf["_ws"].iloc[0])
-    ctx = TriggerContext(start, int(pdf["_we"].iloc[0]))
+def _fire_window(make_trigger, value, delay_us, group: dict, start: int, end: int) -> list[tuple]:
+    """Run a fresh trigger over one window's rows (already in arrival order)."""
+    ctx = TriggerContext(start, end)
     trigger = make_trigger()
     pane: list = []
-    out = []
+    out: list[tuple] = []
     watermark = None
 
     def act(action, reason, at):
         nonlocal pane
         if action in (FIRE, FIRE_AND_PURGE) and pane:
-            vals = [v for v in (r[value] for r in pane) if v is not None and not pd.isna(v)]
+            vals = [v for v in (r[value] for r in pane) if v is not None and v == v]
             out.append((len(out), reason, at, len(pane), int(sum(vals)) if vals else None))
         if action in (PURGE, FIRE_AND_PURGE):
             pane = []
 
-    for row in pdf.to_dict("records"):
+    names = list(group)
+    for values in zip(*group.values()):
+        row = dict(zip(names, values))
         arrival = int(row["_arrival"])
         for t in sorted(t for t in ctx.processing_timers if t <= arrival):
             ctx.processing_timers.discard(t)
@@ -90,11 +92,37 @@ def _run_trigger(keys, make_trigger, value, delay_us, pdf: pd.DataFrame) -> pd.D
         act(trigger.on_element(row, ctx), "element", event)
     for t in sorted(ctx.event_timers):
         act(trigger.on_event_time(t, ctx), "end_of_input", t)
-    frame = pd.DataFrame(out, columns=["pane", "reason", "fire_us", "events", "total"])
-    for k in keys:
-        frame[k] = pdf[k].iloc[0]
-    frame["window_start_us"] = start
-    return frame
+    return out
+
+
+def _run_trigger_partition(keys, make_trigger, value, delay_us, batches):
+    """Walk a partition sorted by (keys, window, order); a window may span Arrow batches."""
+    columns = ["pane", "reason", "fire_us", "events", "total", *keys, "window_start_us"]
+    carry = None
+    for pdf in batches:
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        ident = pdf[[*keys, "_ws"]]
+        change = (ident != ident.shift()).any(axis=1).to_numpy()
+        cuts = [*np.flatnonzero(change).tolist(), len(pdf)]
+        carry = pdf.iloc[cuts[-2]:]
+        yield _emit(pdf, cuts[:-1], keys, make_trigger, value, delay_us, columns)
+    if carry is not None and not carry.empty:
+        yield _emit(carry.reset_index(drop=True), [0, len(carry)], keys, make_trigger, value, delay_us, columns)
+
+
+def _emit(pdf, cuts, keys, make_trigger, value, delay_us, columns) -> pd.DataFrame:
+    data = {c: pdf[c].to_numpy().tolist() for c in pdf.columns}
+    out = []
+    for lo, hi in zip(cuts[:-1], cuts[1:]):
+        group = {c: v[lo:hi] for c, v in data.items()}
+        start, end = int(data["_ws"][lo]), int(data["_we"][lo])
+        key_values = [data[k][lo] for k in keys]
+        for pane in _fire_window(make_trigger, value, delay_us, group, start, end):
+            out.append((*pane, *key_values, start))
+    return pd.DataFrame(out, columns=columns)
 
 
 def apply_trigger(df: DataFrame, keys: Sequence[str], ts: str, arrival: str, order: str,
@@ -106,18 +134,23 @@ def apply_trigger(df: DataFrame, keys: Sequence[str], ts: str, arrival: str, ord
     once the window's watermark (highest event time minus ``delay_us``) passes them,
     processing-time timers once a row arrives after them, and pending event-time
     timers fire at the end of input.  One output row per fired pane.
+
+    Rows are hash-partitioned by (key, window) and sorted, then each partition is
+    walked window by window in one Python call, so a hot key is spread over tasks by
+    its windows and no per-window call overhead is paid.
     """
     keys = list(keys)
     start = epoch_micros(ts) - F.pmod(epoch_micros(ts), F.lit(size_us))
-    rows = df.select(*keys, F.col(value), start.alias("_ws"), (start + F.lit(size_us)).alias("_we"),
-                     epoch_micros(ts).alias("_event"), epoch_micros(arrival).alias("_arrival"),
-                     F.col(order).alias("_order"))
+    rows = (df.select(*keys, F.col(value), start.alias("_ws"), (start + F.lit(size_us)).alias("_we"),
+                      epoch_micros(ts).alias("_event"), epoch_micros(arrival).alias("_arrival"),
+                      F.col(order).alias("_order"))
+            .repartition(python_partitions(df.sparkSession), *keys, "_ws")
+            .sortWithinPartitions(*keys, "_ws", "_order"))
     key_fields = [f"{df.schema[k].name} {df.schema[k].dataType.simpleString()}" for k in keys]
     schema = ", ".join(["pane bigint", "reason string", "fire_us bigint", "events bigint", "total bigint",
                         *key_fields, "window_start_us bigint"])
     ship_package(df.sparkSession)
-    fired = rows.groupBy(*keys, "_ws").applyInPandas(
-        partial(_run_trigger, keys, make_trigger, value, delay_us), schema)
+    fired = rows.mapInPandas(partial(_run_trigger_partition, keys, make_trigger, value, delay_us), schema)
     return fired.select(*keys, from_micros("window_start_us").alias("window_start"), "pane", "reason",
                         from_micros("fire_us").alias("fire_ts"), "events", "total")
 
@@ -160,11 +193,13 @@ def merge_assigned(windows: DataFrame, keys: Sequence[str], value: str,
 
 
 def _run_keyed_state(keys, process, pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["batch", "window_start_us"])
+    pdf = pdf.sort_values(["batch", "window_start_us"], kind="stable")
+    names = list(pdf.columns)
     key_state: dict = {}
     window_states: dict = {}
     out = []
-    for row in pdf.to_dict("records"):
+    for values in zip(*(pdf[c].to_numpy().tolist() for c in names)):
+        row = dict(zip(names, values))
         w = row["window_start_us"]
         state = window_states.setdefault(w, {})
         result = process(row, state, key_state)
@@ -188,5 +223,6 @@ def apply_keyed_state(panes: DataFrame, keys: Sequence[str], process: Callable,
     key_fields = [f"{panes.schema[k].name} {panes.schema[k].dataType.simpleString()}" for k in keys]
     full_schema = ", ".join([*key_fields, "window_start_us bigint", "batch int", schema])
     ship_package(panes.sparkSession)
+    rows = rows.repartition(python_partitions(panes.sparkSession), *keys)
     out = rows.groupBy(*keys).applyInPandas(partial(_run_keyed_state, keys, process), full_schema)
     return out.withColumn("window_start", from_micros("window_start_us")).drop("window_start_us")

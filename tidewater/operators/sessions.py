@@ -17,35 +17,41 @@ import bisect
 from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.scalars import epoch_micros, from_micros
 from tidewater.operators.common import interval_text
-from tidewater.session import ship_package
+from tidewater.session import python_partitions, ship_package
 
 
 def _replay(keys: Sequence[str], gap: int, pdf: pd.DataFrame) -> pd.DataFrame:
+    """Replay one key's session pieces in batch order, emitting signed session changes."""
+    pdf = pdf.sort_values(["batch", "first_us"], kind="stable")
+    batches = pdf["batch"].to_numpy()
+    firsts_all = pdf["first_us"].to_numpy().tolist()
+    lasts_all = pdf["last_us"].to_numpy().tolist()
+    sums_all = pdf["s"].to_numpy().tolist()
+    cuts = [0, *(np.flatnonzero(np.diff(batches)) + 1).tolist(), len(batches)]
     starts: list[int] = []          # session firsts, sorted
     lasts: dict[int, int] = {}
     totals: dict[int, int] = {}
-    out = []
-    key_values = [pdf[k].iloc[0] for k in keys]
-    pdf = pdf.sort_values(["batch", "first_us"])
-    for b, pieces in pdf.groupby("batch", sort=True):
-        firsts = pieces["first_us"].tolist()
+    out: list[tuple] = []
+    for lo, hi in zip(cuts[:-1], cuts[1:]):
+        b = int(batches[lo])
+        firsts, pl, ps = firsts_all[lo:hi], lasts_all[lo:hi], sums_all[lo:hi]
         touched = set()
-        for f, last in zip(firsts, pieces["last_us"].tolist()):
+        for f, last in zip(firsts, pl):
             i = bisect.bisect_right(starts, last + gap) - 1
             while i >= 0 and lasts[starts[i]] >= f - gap:
                 touched.add(starts[i])
                 i -= 1
-        items = [(s, lasts[s], totals[s], False) for s in touched]
-        items += [(f, last, int(t), True) for f, last, t in
-                  zip(firsts, pieces["last_us"].tolist(), pieces["s"].tolist())]
+        items = [(x, lasts[x], totals[x], False) for x in touched]
+        items += [(f, last, int(t), True) for f, last, t in zip(firsts, pl, ps)]
         items.sort()
-        clusters = []
+        clusters: list[list] = []
         for it in items:
             if clusters and it[0] <= clusters[-1][1] + gap:
                 c = clusters[-1]
@@ -67,8 +73,8 @@ def _replay(keys: Sequence[str], gap: int, pdf: pd.DataFrame) -> pd.DataFrame:
             lasts[first] = last
             totals[first] = total
     frame = pd.DataFrame(out, columns=["batch", "start_us", "end_us", "total", "sign"])
-    for k, v in zip(keys, key_values):
-        frame[k] = v
+    for k in keys:
+        frame[k] = pdf[k].iloc[0]
     return frame[list(keys) + ["batch", "start_us", "end_us", "total", "sign"]]
 
 
@@ -86,8 +92,9 @@ def retracting_sessions(events: DataFrame, keys: Sequence[str], ts: str, value:
     key_fields = [f"{f.name} {f.dataType.simpleString()}" for f in events.schema.fields if f.name in keys]
     key_fields.sort(key=lambda s: keys.index(s.split(" ")[0]))
     schema = ", ".join(key_fields + ["batch int", "start_us bigint", "end_us bigint", "total bigint", "sign int"])
-    ship_package(events.sparkSession)
-    replayed = pieces.groupBy(*keys).applyInPandas(partial(_replay, keys, gap_us), schema)
+    spark = events.sparkSession
+    ship_package(spark)
+    replayed = pieces.repartition(python_partitions(spark), *keys).groupBy(*keys).applyInPandas(partial(_replay, keys, gap_us), schema)
     return replayed.select(*keys, "batch", from_micros("start_us").alias("session_start"),
                            from_micros("end_us").alias("session_end"), "total",
                            F.col("sign").cast("tinyint").alias("sign"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.common import distinct_deliveries
-from tidewater.session import ship_package
+from tidewater.session import python_partitions, ship_package
 from tidewater.sources.tables import load
 
 
@@ -44,6 +44,7 @@ def delta_trigger(reports: DataFrame, threshold: float = 10_000.0) -> DataFrame:
     """
     rows = reports.select("car_id", "seq", F.unix_micros("ts").alias("ts_us"), "distance", "speed")
     ship_package(reports.sparkSession)
+    rows = rows.repartition(python_partitions(reports.sparkSession), "car_id")
     fired = rows.groupBy("car_id").applyInPandas(
         partial(_delta_panes, threshold),
         "fire_seq bigint, fire_us bigint, distance double, max_speed int, car_id int")

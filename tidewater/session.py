@@ -69,3 +69,14 @@ def ship_package(spark: SparkSession) -> None:
                                   os.path.dirname(package_dir), os.path.basename(package_dir))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def python_partitions(spark: SparkSession) -> int:
+    """Partition count for stages that run pandas code on executors.
+
+    Adaptive execution sizes partitions by bytes and would merge the small
+    pre-aggregated inputs of such stages into a few tasks; their cost is per row
+    of Python work, so they are spread over every core instead.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
