@@ -78,6 +78,14 @@ def watermark_panes(partials: DataFrame, wm: DataFrame, keys: Sequence[str], win
             .select(*keys, window_start, "_p.pane_batch", "_p.timing", "_p.total"))
 
 
+def continuous_partials(kept: DataFrame, keys: Sequence[str], window_start: str, value: str,
+                        order: str = "seq", ts: str = "ts", batch: str = "batch") -> DataFrame:
+    """Per key, window and batch: ``_s``, ``_n`` and ``_first`` (lowest ``order`` with its ``ts``)."""
+    return (kept.groupBy(*keys, window_start, batch)
+            .agg(F.sum(value).alias("_s"), F.count(F.lit(1)).alias("_n"),
+                 F.min(F.struct(F.col(order).alias("order"), F.col(ts).alias("ts"))).alias("_first")))
+
+
 def continuous_panes(kept: DataFrame, wm: DataFrame, keys: Sequence[str], window_start: str,
                      size_us: int, interval_us: int, purging: bool, value: str, order: str = "seq",
                      ts: str = "ts", batch: str = "batch") -> DataFrame:
@@ -89,16 +97,22 @@ def continuous_panes(kept: DataFrame, wm: DataFrame, keys: Sequence[str], window
     end of input) and covers rows of that and earlier batches; with ``purging`` a
     pane covers only rows no earlier pane covered, and empty panes are skipped.
     """
+    parts = continuous_partials(kept, keys, window_start, value, order, ts, batch)
+    return panes_from_partials(parts, wm, keys, window_start, size_us, interval_us, purging, batch) \
+        .drop("fire_batch")
+
+
+def panes_from_partials(parts: DataFrame, wm: DataFrame, keys: Sequence[str], window_start: str,
+                        size_us: int, interval_us: int, purging: bool, batch: str = "batch") -> DataFrame:
+    """Continuous-trigger panes from stored partials; ``fire_batch`` is NULL for panes
+    that fire only at the end of input."""
     import math
 
     grid = math.gcd(interval_us, size_us)
-    parts = (kept.groupBy(*keys, window_start, batch)
-             .agg(F.sum(value).alias("_s"), F.count(F.lit(1)).alias("_n"),
-                  F.min(F.struct(order, ts)).alias("_first")))
     windows = parts.groupBy(*keys, window_start).agg(
-        F.collect_list(F.struct(batch, "_s", "_n")).alias("_parts"),
+        F.collect_list(F.struct(F.col(batch).alias("b"), "_s", "_n")).alias("_parts"),
         F.min("_first").alias("_first"))
-    first_us = epoch_micros(F.col("_first")[ts])
+    first_us = epoch_micros(F.col("_first")["ts"])
     start_us = epoch_micros(window_start)
     end_us = start_us + F.lit(size_us)
     next_point = first_us - F.pmod(first_us, F.lit(interval_us)) + F.lit(interval_us)
@@ -113,10 +127,11 @@ def continuous_panes(kept: DataFrame, wm: DataFrame, keys: Sequence[str], window
     if purging:
         prev = F.lag("_fb").over(Window.partitionBy(*keys, window_start).orderBy("_f"))
         points = points.withColumn("_lo", F.coalesce(prev, F.lit(-(2**31))))
-        covered = F.filter("_parts", lambda p: (p[batch] > F.col("_lo")) & (p[batch] <= F.col("_fb")))
-        out = points.select(*keys, window_start, "_f", covered.alias("_cov")) \
+        covered = F.filter("_parts", lambda p: (p["b"] > F.col("_lo")) & (p["b"] <= F.col("_fb")))
+        out = points.select(*keys, window_start, "_f", "fire_batch", covered.alias("_cov")) \
             .where(F.aggregate("_cov", F.lit(0).cast("long"), lambda a, p: a + p["_n"]) > 0)
     else:
-        covered = F.filter("_parts", lambda p: p[batch] <= F.col("_fb"))
-        out = points.select(*keys, window_start, "_f", covered.alias("_cov"))
-    return out.select(*keys, window_start, from_micros(F.col("_f")).alias("fire_ts"), _null_sum(F.col("_cov")).alias("total"))
+        covered = F.filter("_parts", lambda p: p["b"] <= F.col("_fb"))
+        out = points.select(*keys, window_start, "_f", "fire_batch", covered.alias("_cov"))
+    return out.select(*keys, window_start, from_micros(F.col("_f")).alias("fire_ts"),
+                      _null_sum(F.col("_cov")).alias("total"), "fire_batch")
