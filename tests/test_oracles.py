@@ -44,6 +44,7 @@ CASES = [
     (sensors.sensor_window_median, sensors.MINUTE_MEDIANS_SQL),
     (sensors.sensor_window_mode, sensors.HOURLY_MODES_SQL),
     (sensors.sensor_evict_delta, sensors.NEAR_NEWEST_MEANS_SQL),
+    (sensors.sensor_quality_report, sensors.HOURLY_SENSOR_QUALITY_SQL),
     (orders.order_window_join, orders.WINDOW_PAIRS_SQL),
     (orders.order_window_join_left, orders.WINDOW_PAIRS_KEEPING_AMOUNTS_SQL),
     (orders.order_window_join_right, orders.WINDOW_PAIRS_KEEPING_ITEMS_SQL),

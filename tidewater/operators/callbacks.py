@@ -226,3 +226,20 @@ def apply_keyed_state(panes: DataFrame, keys: Sequence[str], process: Callable,
     rows = rows.repartition(python_partitions(panes.sparkSession), *keys)
     out = rows.groupBy(*keys).applyInPandas(partial(_run_keyed_state, keys, process), full_schema)
     return out.withColumn("window_start", from_micros("window_start_us")).drop("window_start_us")
+
+
+def process_windows(df: DataFrame, keys: Sequence[str], window_start: str, fn: Callable, schema: str) -> DataFrame:
+    """Run ``fn(pandas_frame)`` over all rows of each key and window; it may emit any rows.
+
+    A window's rows are bounded by the window's length of event time, so one call
+    never holds more than one window of one key.
+    """
+    ship_package(df.sparkSession)
+    keyed = [*keys, window_start]
+    return df.repartition(python_partitions(df.sparkSession), *keyed).groupBy(*keyed).applyInPandas(fn, schema)
+
+
+def cogroup_apply(left: DataFrame, right: DataFrame, keys: Sequence[str], fn: Callable, schema: str) -> DataFrame:
+    """Run ``fn(left_rows, right_rows)`` per key over both inputs' groups, even if one is empty."""
+    ship_package(left.sparkSession)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)

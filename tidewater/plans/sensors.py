@@ -172,3 +172,25 @@ r AS (SELECT *, arg_max(temperature, seq) OVER (PARTITION BY sensor_id, ws) AS r
 SELECT sensor_id, make_timestamp(ws) AS window_start, count(*) AS kept, avg(temperature) AS avg_temperature
 FROM r WHERE abs(temperature - ref) < 2.0 GROUP BY sensor_id, ws
 """
+
+
+FAULTY_VALUES = (999.9, -273.0)  # readings a broken sensor reports
+
+
+def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and hour: readings, missing readings and faulty readings, to watch the feed."""
+    df = readings(spark, data_dir)
+    faulty = F.col("temperature").isin(*FAULTY_VALUES)
+    return _by_window(df, HOUR).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(F.col("temperature").isNull().cast("long")).alias("missing"),
+        F.sum(F.coalesce(faulty, F.lit(False)).cast("long")).alias("faulty"))
+
+
+HOURLY_SENSOR_QUALITY_SQL = f"""
+WITH {_UNIQUE}
+SELECT sensor_id, make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000) AS window_start, count(*) AS readings,
+       count(*) FILTER (WHERE temperature IS NULL) AS missing,
+       count(*) FILTER (WHERE temperature IN (999.9, -273.0)) AS faulty
+FROM u GROUP BY ALL
+"""
