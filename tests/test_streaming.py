@@ -96,3 +96,18 @@ def test_topic_ingest_fails_a_batch_with_too_many_rejects(spark, data_root):
     with pytest.raises(Exception):
         jobs.ingest_topic(stream, f"{work}/table", f"{work}/ck", max_broken=0)
     assert not os.path.exists(f"{work}/table")
+
+
+def test_count_windows_stream_matches_table_form(spark, data_root):
+    from tidewater.streaming.runner import append_to_table
+    from tidewater.streaming.stateful import OUTPUT, count_windows_stream
+
+    data = f"{data_root}/sf0.001"
+    work = tempfile.mkdtemp(prefix="stream-")
+    _split_by_batch(spark, data, "user_events", f"{work}/source", 5)
+    stream = count_windows_stream(_stream(spark, f"{work}/source", "user_events"), 20)
+    append_to_table(stream, f"{work}/table", f"{work}/ck")
+    got = spark.read.schema(OUTPUT).parquet(f"{work}/table")
+    want = events.count_windows(events.unique_events(spark, data), ["id"], 20)
+    cols = ["id", "group_index", "first_seq", "last_seq", "total"]
+    assert rows(got, *cols) == rows(want, *cols)
