@@ -74,3 +74,13 @@ def test_assigned_windows_merge(spark):
     out = merge_assigned(assign_windows(_events(spark, data), "ts", ten_minutes), ["id"], "count",
                          bucket_us=600_000_000)
     assert rows(out, "id", "events", "total") == [(1, 1, 1), (1, 2, 2), (2, 1, 5)]
+
+
+def test_derived_columns(spark):
+    from tidewater.operators.columns import fill_defaults, stored_columns
+
+    df = spark.createDataFrame([(1, None), (2, "x")], "id int, tag string")
+    filled = fill_defaults(df, {"tag": F.lit("none"), "weight": F.lit(1)})
+    assert rows(filled, "id", "tag", "weight") == [(1, "none", 1), (2, "x", 1)]
+    stored = stored_columns(filled.withColumn("double_id", F.lit(0)), {"double_id": F.col("id") * 2})
+    assert rows(stored, "id", "double_id") == [(1, 2), (2, 4)]
