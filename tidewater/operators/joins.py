@@ -59,31 +59,44 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, lower_us: int, up
     return lw.join(rw, cond, how)
 
 
+def assign_sessions(rows: DataFrame, sessions: DataFrame, key: str, gap_us: int,
+                    bucket_us: int = 3_600_000_000) -> DataFrame:
+    """Attach ``session_start``/``session_end`` of the session holding each row.
+
+    Sessions of one key never overlap, so a row belongs to exactly one.  Each session
+    is listed under every time bucket it covers and each row under its own bucket;
+    an equi-join on (key, bucket) plus the time bounds finds the session, and no key's
+    rows ever meet in one task.
+    """
+    last = epoch_micros("session_end") - F.lit(gap_us)
+    first = epoch_micros("session_start")
+    covered = F.sequence(first - F.pmod(first, F.lit(bucket_us)), last - F.pmod(last, F.lit(bucket_us)),
+                         F.lit(bucket_us))
+    listed = sessions.select(F.col(key).alias("_k"), "session_start", "session_end",
+                             last.alias("_last"), F.explode(covered).alias("_b"))
+    t = epoch_micros("ts")
+    placed = rows.withColumn("_b", t - F.pmod(t, F.lit(bucket_us)))
+    cond = ((F.col(key) == F.col("_k")) & (placed["_b"] == listed["_b"])
+            & (t >= epoch_micros(F.col("session_start"))) & (t <= F.col("_last")))
+    return placed.join(listed, cond).drop("_k", "_b", "_last")
+
+
 def session_join(left: DataFrame, right: DataFrame, key: str, gap_us: int, how: str = "inner") -> DataFrame:
     """Pair rows of equal ``key`` that fall in one session formed over both inputs.
 
     Sessions are cut per key where the time between consecutive rows of either
     input exceeds ``gap_us``.  Returns ``l_*``/``r_*`` columns with
     ``session_start`` (first row) and ``session_end`` (last row plus the gap).
-    Rows of one key are few in order logs; both sides are tagged and sessionized in
-    one pass partitioned by key, and the join reuses that partitioning.
+    Sessions are built in two levels (time buckets, then per key), rows are placed
+    in their session by a bucketed equi-join, and the pairs come from an equi-join
+    on (key, session), so a hot key is spread over many tasks throughout.
     """
-    cols = sorted(set(left.columns) | set(right.columns))
-
-    def tagged(df: DataFrame, side: str) -> DataFrame:
-        return df.select(F.lit(side).alias("_side"),
-                         *[(F.col(c) if c in df.columns else F.lit(None)).alias(c) for c in cols])
-
-    both = tagged(left, "l").unionByName(tagged(right, "r"), allowMissingColumns=True)
-    w = Window.partitionBy(key).orderBy("ts")
-    prev = F.lag(epoch_micros("ts")).over(w)
-    both = both.withColumn("_new", F.when(prev.isNull() | (epoch_micros("ts") - prev > F.lit(gap_us)), 1).otherwise(0))
-    both = both.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    sess = Window.partitionBy(key, "_sid")
-    both = (both.withColumn("session_start", F.min("ts").over(sess))
-            .withColumn("session_end", from_micros(F.max(epoch_micros("ts")).over(sess) + F.lit(gap_us))))
-    l = _side(both.where("_side = 'l'").select(*left.columns, "session_start", "session_end"), "l_")
-    r = _side(both.where("_side = 'r'").select(*right.columns, "session_start"), "r_")
+    from tidewater.operators.windows import session_aggregate
+
+    times = left.select(key, "ts").unionByName(right.select(key, "ts")).withColumn("_one", F.lit(1))
+    sessions = session_aggregate(times, [key], "ts", gap_us, "_one").select(key, "session_start", "session_end")
+    l = _side(assign_sessions(left, sessions, key, gap_us), "l_")
+    r = _side(assign_sessions(right, sessions, key, gap_us).drop("session_end"), "r_")
     cond = (F.col(f"l_{key}") == F.col(f"r_{key}")) & (F.col("l_session_start") == F.col("r_session_start"))
     return l.join(r, cond, how).withColumnsRenamed(
         {"l_session_start": "session_start", "l_session_end": "session_end"})
