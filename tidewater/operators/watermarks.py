@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 from tidewater.functions.scalars import epoch_micros, floor_micros, from_micros
 from tidewater.operators.common import bounded_broadcast
 
-# Batch number given to panes that fire only when the bounded input ends.
-END_OF_INPUT = "end_of_input_batch"
-
-
 def batch_watermarks(df: DataFrame, delay_us: int, batch: str = "batch", ts: str = "ts") -> DataFrame:
     """One row per batch present: ``batch``, ``batch_max_ts``, ``wm_after``, ``wm_before``,
     ``first_ts`` (lowest event time of all batches) and ``last_batch``."""
