@@ -19,7 +19,7 @@ CHANGES = ("seq long, emp_id int, name string, work_place string, age short, dep
 
 
 def stack_collapse(signs):
-    """Reference model: each -1 cancels the nearest earlier uncancelled +1."""
+    """Stack model: each -1 cancels the nearest earlier uncancelled +1."""
     alive, stack = [True] * len(signs), []
     for i, s in enumerate(signs):
         if s > 0:
