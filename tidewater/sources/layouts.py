@@ -106,7 +106,8 @@ class ClusteredTable:
         (sorted_for_write(tagged, self.partition_by, self.sort_by)
          .write.partitionBy(*self.partition_by).parquet(target))
         folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
-        stored = self.spark.read.parquet(target)
+        # an explicit schema lets a rewrite that emptied every partition be read as empty
+        stored = self.spark.read.schema(tagged.schema).parquet(target)
         written = (stored.select(*[F.col(f"_pv_{c}").alias(c) for c in self.partition_by], folder.alias("_dir"))
                    .distinct().collect())
         # file paths come back as URIs; folder names must be decoded before use
