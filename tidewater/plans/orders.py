@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators import merges
 from tidewater.operators.common import distinct_deliveries
 from tidewater.operators.joins import (
     cogroup_window,
@@ -185,3 +186,20 @@ ITEMS_OF_LOGGED_ORDERS_SQL = """
 SELECT DISTINCT order_id, item_id, make_timestamp(epoch_us(ts)) AS ts, seq
 FROM item_logs WHERE order_id IN (SELECT order_id FROM order_logs)
 """
+
+
+def order_latest_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, the amount of its last log row (a later row corrects an earlier one) and
+    how many distinct amount rows the order logged."""
+    rows = amounts(spark, data_dir)
+    latest = merges.replace_latest(rows, ["order_id"])
+    revisions = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("logged"))
+    return latest.join(revisions, "order_id").select("order_id", "amount", "ts", "seq", "logged")
+
+
+LATEST_ORDER_AMOUNTS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_logs)
+SELECT order_id, arg_max(amount, seq) AS amount, make_timestamp(epoch_us(arg_max(ts, seq))) AS ts, max(seq) AS seq,
+       count(*) AS logged
+FROM l GROUP BY order_id
+"""
