@@ -47,28 +47,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tidewater/{job}/{uuid.uuid4().hex}"
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, once per application.
+    """Make this package's code usable by Python workers that cannot import it.
 
-    Operators that run pandas code on executors call this first.  Where the
-    package is already installed on every node it is harmless; elsewhere it ships
-    a zip of the package with ``addPyFile``, as ``--py-files`` would.
+    Operators that run pandas code on executors call this first.  Functions and
+    classes of the package are then serialized with their code (by value) instead of
+    by module name, so workers need neither an installed copy nor a shipped archive.
+    Where the package is installed on every node this changes nothing.
     """
-    import os
-    import shutil
-    import tempfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="tidewater-"), "tidewater"), "zip",
-                                  os.path.dirname(package_dir), os.path.basename(package_dir))
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
 
 
 def python_partitions(spark: SparkSession) -> int:
