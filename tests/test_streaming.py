@@ -111,3 +111,17 @@ def test_count_windows_stream_matches_table_form(spark, data_root):
     want = events.count_windows(events.unique_events(spark, data), ["id"], 20)
     cols = ["id", "group_index", "first_seq", "last_seq", "total"]
     assert rows(got, *cols) == rows(want, *cols)
+
+
+def test_accumulating_panes_stream_ends_at_window_totals(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    work = tempfile.mkdtemp(prefix="stream-")
+    _split_by_batch(spark, data, "user_events", f"{work}/source", 4)
+    jobs.accumulating_panes_stream(_stream(spark, f"{work}/source", "user_events"), f"{work}/panes", f"{work}/ck")
+    panes = spark.read.schema(jobs.PANE_ROWS + ", batch_id long").parquet(f"{work}/panes")
+    last = panes.groupBy("id", "window_start").agg(F.max_by(F.struct("events", "total"), "pane").alias("p")) \
+        .select("id", "window_start", "p.events", "p.total")
+    direct = events.unique_events(spark, data).groupBy("id", F.window("ts", "1 hour").start.alias("window_start")) \
+        .agg(F.count(F.lit(1)).alias("events"), F.sum("count").alias("total"))
+    assert rows(last, "id", "window_start", "events", "total") == rows(direct, "id", "window_start", "events", "total")
+    assert panes.select("pane").distinct().count() > 1

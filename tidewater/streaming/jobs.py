@@ -332,3 +332,36 @@ SELECT seq, emp_id, name, work_place, age, depart, salary, sign, version,
        make_timestamp(epoch_us(insert_ts)) AS insert_ts
 FROM n WHERE sign = sign(net) AND rk <= abs(net)
 """
+
+
+# --- accumulating panes with Spark's own windowed aggregation ----------------------------------
+
+PANE_ROWS = "id int, window_start timestamp, events bigint, total bigint, pane bigint"
+
+
+def accumulating_panes_stream(stream: DataFrame, panes_dir: str, checkpoint_dir: str, size: str = "1 hour",
+                              delay: str = "3 days", every: str | None = None):
+    """Running window totals re-emitted at every trigger that updates them.
+
+    Spark keeps the partial sums in its state store and, in update mode, outputs only
+    the windows a trigger changed; each trigger's output is stored as one pane per
+    window, numbered by the trigger.  ``every`` sets a processing-time trigger (for
+    periodic panes); without it the available input is processed and the job stops.
+    Windows older than the watermark (highest event time minus ``delay``) are closed
+    and their state dropped.
+    """
+    unique = stream.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["seq"])
+    sums = (unique.groupBy("id", F.window("ts", size).alias("w"))
+            .agg(F.count(F.lit(1)).alias("events"), F.sum("count").alias("total")))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        panes = batch.select("id", F.col("w.start").alias("window_start"), "events", "total",
+                             F.lit(batch_id).cast("long").alias("pane"))
+        write_batch(panes, panes_dir, batch_id)
+
+    writer = (sums.writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint_dir))
+    query = writer.trigger(processingTime=every).start() if every else writer.trigger(availableNow=True).start()
+    if not every:
+        query.awaitTermination()
+    return query
