@@ -125,3 +125,37 @@ def test_accumulating_panes_stream_ends_at_window_totals(spark, data_root):
         .agg(F.count(F.lit(1)).alias("events"), F.sum("count").alias("total"))
     assert rows(last, "id", "window_start", "events", "total") == rows(direct, "id", "window_start", "events", "total")
     assert panes.select("pane").distinct().count() > 1
+
+
+def test_continuous_trigger_stream_resumes_without_lost_or_repeated_panes(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    work = tempfile.mkdtemp(prefix="stream-")
+    source = f"{work}/source"
+    os.makedirs(source)
+    files = _split_by_batch(spark, data, "user_events", tempfile.mkdtemp(prefix="staged-"), 6)
+    for path in files[:2]:
+        os.rename(path, f"{source}/{os.path.basename(path)}")
+    run = (f"{work}/state", f"{work}/panes", f"{work}/ck")
+    jobs.continuous_trigger_stream(_stream(spark, source, "user_events"), *run)
+    for path in files[2:]:
+        os.rename(path, f"{source}/{os.path.basename(path)}")
+    jobs.continuous_trigger_stream(_stream(spark, source, "user_events"), *run)
+    got = jobs.read_panes(spark, f"{work}/panes")
+    want = events.event_window_continuous(spark, data)
+    cols = ["id", "window_start", "fire_ts", "total"]
+    assert rows(got, *cols) == rows(want, *cols)
+
+
+def test_join_stream_rerun_on_its_checkpoint_adds_nothing(spark, data_root):
+    from tidewater.streaming.runner import append_to_table, table_stream
+
+    data = f"{data_root}/sf0.001"
+    work = tempfile.mkdtemp(prefix="stream-")
+
+    def run():
+        joined = jobs.window_join_stream(table_stream(spark, data, "order_logs"), table_stream(spark, data, "item_logs"))
+        append_to_table(joined, f"{work}/table", f"{work}/ck")
+        return sorted(spark.read.parquet(f"{work}/table").collect())
+
+    first = run()
+    assert first and run() == first
