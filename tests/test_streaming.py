@@ -70,7 +70,7 @@ def test_changelog_stream_replay_and_order(spark, data_root):
     _split_by_batch(spark, data, "staff_log", f"{work}/source", 4)
     jobs.merge_changelog(_stream(spark, f"{work}/source", "staff_log"), f"{work}/table", f"{work}/ck")
     version = jobs.latest_version(spark, f"{work}/table")
-    got = spark.read.schema(SCHEMAS["staff_log"]).parquet(f"{work}/table/v={version}")
+    got = jobs.read_current_state(spark, f"{work}/table")
     want = staff.live_states(spark, data)
     assert sorted(got.collect()) == sorted(want.collect())
     jobs.merge_changelog(_stream(spark, f"{work}/source", "staff_log"), f"{work}/table", f"{work}/ck")

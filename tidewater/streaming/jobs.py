@@ -143,47 +143,77 @@ def staff_salary_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- change-log merge --------------------------------------------------------------------------
 
+MANIFEST = "work_place string, v long"
+
+
+def _manifest(spark: SparkSession, target_dir: str, before: int | None = None) -> tuple[int | None, DataFrame]:
+    """The latest committed manifest (optionally the latest before batch ``before``)."""
+    try:
+        stored = spark.read.schema(MANIFEST + ", batch_id long").parquet(f"{target_dir}/manifests")
+        if before is not None:
+            stored = stored.where(F.col("batch_id") < before)
+        latest = stored.agg(F.max("batch_id")).first()[0]
+    except AnalysisException:
+        latest = None
+    if latest is None:
+        return None, spark.createDataFrame([], MANIFEST)
+    return latest, stored.where(F.col("batch_id") == latest).drop("batch_id")
+
+
+def read_current_state(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Rows of the current state: in each city, the version the latest manifest names."""
+    _, manifest = _manifest(spark, target_dir)
+    stored = spark.read.schema(SCHEMAS["staff_log"] + ", v long").parquet(f"{target_dir}/data")
+    return stored.join(F.broadcast(manifest), on=["work_place", "v"], how="left_semi").select(*STAFF_COLUMNS)
+
+
 def merge_changelog(stream: DataFrame, target_dir: str, checkpoint_dir: str) -> None:
     """Merge each micro-batch of a change log into a current-state table.
 
-    The new state is the versioned collapse of the previous state plus the batch,
-    written as a new version folder named by the batch id; readers take the latest
-    complete version.  A replayed batch finds its version already written and skips,
-    so it changes nothing.
+    Only the cities (partitions) a batch touches are rewritten: their current rows plus
+    the batch's rows are collapsed per key and version and written as a new version
+    folder named by the batch id.  A manifest with one row per city, written last,
+    names each city's current version, so readers switch atomically and a replayed
+    batch, whose manifest already exists, changes nothing.
     """
     spark = stream.sparkSession
     keys = ["work_place", "emp_id", "name"]
-    schema = SCHEMAS["staff_log"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = latest_version(spark, target_dir)
+        done, _ = _manifest(spark, target_dir)
         if done is not None and done >= batch_id:
             return
-        rows = batch.dropDuplicates(["seq"]).select(*STAFF_COLUMNS)
-        if done is not None:
-            current = spark.read.schema(schema).parquet(f"{target_dir}/v={done}")
-            rows = current.unionByName(rows).dropDuplicates(["seq"])
-        merges.versioned_collapse(rows, keys).select(*STAFF_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{target_dir}/v={batch_id}")
+        rows = batch.dropDuplicates(["seq"]).select(*STAFF_COLUMNS).persist()
+        try:
+            touched = [r[0] for r in rows.select("work_place").distinct().collect()]
+            _, previous = _manifest(spark, target_dir, before=batch_id)
+            merged = rows
+            if done is not None:
+                stored = spark.read.schema(SCHEMAS["staff_log"] + ", v long").parquet(f"{target_dir}/data")
+                current = stored.where(F.col("work_place").isin(touched)) \
+                    .join(F.broadcast(previous), on=["work_place", "v"], how="left_semi").select(*STAFF_COLUMNS)
+                merged = current.unionByName(rows).dropDuplicates(["seq"])
+            merges.versioned_collapse(merged, keys).select(*STAFF_COLUMNS) \
+                .write.mode("overwrite").partitionBy("work_place").parquet(f"{target_dir}/data/v={batch_id}")
+            moved = spark.createDataFrame([(w, batch_id) for w in touched], MANIFEST)
+            kept = previous.where(~F.col("work_place").isin(touched))
+            write_batch(kept.unionByName(moved), f"{target_dir}/manifests", batch_id)
+        finally:
+            rows.unpersist()
 
     for_each_batch(stream, handle, checkpoint_dir)
 
 
 def latest_version(spark: SparkSession, target_dir: str) -> int | None:
-    """Highest fully written version of a merged table, or None before the first batch."""
-    try:
-        versions = spark.read.parquet(target_dir).select("v").distinct().collect()
-    except AnalysisException:
-        return None
-    return max((r["v"] for r in versions), default=None)
+    """Batch id of the latest committed manifest, or None before the first batch."""
+    return _manifest(spark, target_dir)[0]
 
 
 def staff_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staff change log into a current-state table, cancelling signs per version."""
     out = run_dir(spark, "staff_changelog")
     merge_changelog(table_stream(spark, data_dir, "staff_log"), f"{out}/table", f"{out}/checkpoint")
-    version = latest_version(spark, f"{out}/table")
-    return spark.read.schema(SCHEMAS["staff_log"]).parquet(f"{out}/table/v={version}")
+    return read_current_state(spark, f"{out}/table")
 
 
 # --- flagship: on-time window totals, incrementally ------------------------------------------
