@@ -202,3 +202,38 @@ def test_message_decoding_rules(spark):
     decoded = decoded_rows(decode(df), ["k"]).collect()
     assert [(r["line_index"], str(r["id"]), r["name"]) for r in decoded] == [
         (0, "1", "tom"), (1, "18446744073709551615", 'a"b')]
+
+
+def _spread(spark, df):
+    """Number of tasks holding rows of ``df`` in its last stage."""
+    return df.select(F.spark_partition_id().alias("p")).distinct().count()
+
+
+def test_hot_key_numbering_is_spread_over_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        hot = spark.range(0, 40_000).select((F.col("id") * 10).alias("seq"), F.lit(1).alias("id"),
+                                            F.lit(2).alias("count"))
+        out = running_totals(hot, ["id"], "seq", sums=["count"], rows_per_bucket=1_000)
+        assert _spread(spark, out) > 1
+        top = out.agg(F.max("row_number"), F.max("running_count")).first()
+        assert tuple(top) == (40_000, 80_000)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_hot_key_sessions_are_formed_per_bucket_first(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        base = int(at("2024-03-01", "00:00").timestamp())
+        hot = spark.range(0, 20_000).select(F.col("id").alias("seq"), F.lit(1).alias("id"),
+                                            F.timestamp_seconds(F.lit(base) + F.col("id") * 60).alias("ts"),
+                                            F.lit(1).alias("count"))
+        bucket = 6 * 3_600_000_000
+        pieces = hot.groupBy("id", (F.unix_micros("ts") - F.unix_micros("ts") % bucket).alias("_bucket"),
+                             F.session_window("ts", "1800 seconds")).count()
+        assert _spread(spark, pieces) > 1
+        out = session_aggregate(hot, ["id"], "ts", 30 * 60_000_000, "count", bucket_us=bucket)
+        assert [(r["events"], r["total"]) for r in out.collect()] == [(20_000, 20_000)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
