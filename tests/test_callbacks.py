@@ -7,11 +7,13 @@ from tests.helpers import at, rows
 from tidewater.operators.callbacks import (
     FIRE_AND_PURGE,
     Trigger,
+    UserAggregate,
     apply_trigger,
     assign_windows,
     cogroup_apply,
     merge_assigned,
     process_windows,
+    python_aggregate,
 )
 
 EVENTS = "seq long, id int, ts timestamp, count int, arrival_ts timestamp"
@@ -84,3 +86,29 @@ def test_derived_columns(spark):
     assert rows(filled, "id", "tag", "weight") == [(1, "none", 1), (2, "x", 1)]
     stored = stored_columns(filled.withColumn("double_id", F.lit(0)), {"double_id": F.col("id") * 2})
     assert rows(stored, "id", "double_id") == [(1, 2), (2, 4)]
+
+
+class MeanOfSquares(UserAggregate):
+    """Example user aggregate: the mean of squared values, NULLs skipped."""
+
+    def create(self):
+        return [0.0, 0]
+
+    def add(self, acc, values):
+        v = values.dropna().astype(float)
+        return [acc[0] + float((v * v).sum()), acc[1] + int(v.count())]
+
+    def merge(self, a, b):
+        return [a[0] + b[0], a[1] + b[1]]
+
+    def result(self, acc):
+        return acc[0] / acc[1] if acc[1] else None
+
+
+def test_python_aggregate_matches_builtin(spark):
+    data = [(i % 3, None if i % 7 == 0 else float(i)) for i in range(200)]
+    df = spark.createDataFrame(data, "k int, x double").repartition(5)
+    got = {r["k"]: r["result"] for r in python_aggregate(df, ["k"], "x", MeanOfSquares(), "double").collect()}
+    want = {r["k"]: r["m"] for r in df.groupBy("k").agg(F.avg(F.col("x") * F.col("x")).alias("m")).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 * max(1.0, abs(want[k])) for k in got)

@@ -243,3 +243,62 @@ def cogroup_apply(left: DataFrame, right: DataFrame, keys: Sequence[str], fn: Ca
     """Run ``fn(left_rows, right_rows)`` per key over both inputs' groups, even if one is empty."""
     ship_package(left.sparkSession)
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)
+
+
+class UserAggregate:
+    """A mergeable aggregate written in Python.
+
+    ``create`` makes an empty accumulator, ``add`` folds a pandas Series of values
+    into it, ``merge`` combines two accumulators and ``result`` finishes one.
+    Accumulators must be JSON-serializable (they travel between tasks as text).
+    """
+
+    def create(self):
+        raise NotImplementedError
+
+    def add(self, acc, values: pd.Series):
+        raise NotImplementedError
+
+    def merge(self, a, b):
+        raise NotImplementedError
+
+    def result(self, acc):
+        raise NotImplementedError
+
+
+def _partials(keys, value, agg, batches):
+    import json
+
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        out = []
+        for key, group in pdf.groupby(list(keys), sort=False, dropna=False):
+            key = key if isinstance(key, tuple) else (key,)
+            out.append((*key, json.dumps(agg.add(agg.create(), group[value]))))
+        yield pd.DataFrame(out, columns=[*keys, "_acc"])
+
+
+def _finish(keys, agg, pdf: pd.DataFrame) -> pd.DataFrame:
+    import json
+
+    acc = agg.create()
+    for text in pdf["_acc"]:
+        acc = agg.merge(acc, json.loads(text))
+    return pd.DataFrame([[*(pdf[k].iloc[0] for k in keys), agg.result(acc)]], columns=[*keys, "result"])
+
+
+def python_aggregate(df: DataFrame, keys: Sequence[str], value: str, agg: UserAggregate,
+                     result_type: str) -> DataFrame:
+    """Aggregate ``value`` per key with a user aggregate, combining partials before the shuffle.
+
+    Each task folds its rows into one accumulator per key (so a hot key sends one small
+    partial per task, not its rows), then the partials of a key are merged and finished.
+    """
+    keys = list(keys)
+    ship_package(df.sparkSession)
+    key_fields = [f"{df.schema[k].name} {df.schema[k].dataType.simpleString()}" for k in keys]
+    partial_schema = ", ".join([*key_fields, "_acc string"])
+    partials = df.select(*keys, value).mapInPandas(partial(_partials, keys, value, agg), partial_schema)
+    return (partials.repartition(python_partitions(df.sparkSession), *keys).groupBy(*keys)
+            .applyInPandas(partial(_finish, keys, agg), ", ".join([*key_fields, f"result {result_type}"])))
