@@ -322,7 +322,7 @@ def continuous_trigger_stream(stream: DataFrame, state_dir: str, panes_dir: str,
             open_parts = partials()
             if closed is not None:
                 open_parts = open_parts.where(from_micros(epoch_micros("window_start") + F.lit(size_us)) > F.lit(closed))
-            fired = panes_from_partials(open_parts, watermarks(), ["id"], "window_start", size_us, interval_us, purging)
+            fired = panes_from_partials(open_parts, wm, ["id"], "window_start", size_us, interval_us, purging)
             write_batch(fired.where(F.col("fire_batch").between(span[0], span[1])).drop("fire_batch"),
                         panes_dir, batch_id)
         finally:
