@@ -152,7 +152,7 @@ def staff_ttl_rows(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_O
     """Move rows older than ``ttl_days`` after insert to cold storage; return the fresh rows."""
     table = _new_table(spark, "staff_ttl", staff(spark, data_dir))
     expired = F.unix_micros("insert_ts") + F.lit(ttl_days * DAY) <= F.lit(int(as_of.timestamp()) * 1_000_000)
-    table.expire(expired, f"{table.location}/cold")
+    table.expire(expired, f"{table.location}/cold/as_of={as_of.date().isoformat()}")
     return table.read()
 
 

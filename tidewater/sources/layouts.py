@@ -137,9 +137,14 @@ class ClusteredTable:
         self.rewrite(self.partitions_where(predicate), apply)
 
     def expire(self, expired, cold_location: str) -> None:
-        """Move rows where ``expired`` is true to ``cold_location`` and drop them from the table."""
+        """Move rows where ``expired`` is true to ``cold_location`` and drop them from the table.
+
+        ``cold_location`` belongs to this expiry run (for example one folder per as-of
+        date) and is overwritten, so rerunning after a failure between the two steps
+        neither loses nor doubles rows.
+        """
         hit = F.coalesce(expired, F.lit(False))
-        self.read().where(hit).write.mode("append").parquet(cold_location)
+        self.read().where(hit).write.mode("overwrite").parquet(cold_location)
         self.delete_where(expired)
 
 
