@@ -159,3 +159,18 @@ def test_join_stream_rerun_on_its_checkpoint_adds_nothing(spark, data_root):
 
     first = run()
     assert first and run() == first
+
+
+def test_retracting_sessions_stream_matches_table_form(spark, data_root):
+    from tidewater.streaming.runner import append_to_table
+    from tidewater.streaming.stateful import retracting_sessions_stream
+
+    data = f"{data_root}/sf0.001"
+    work = tempfile.mkdtemp(prefix="stream-")
+    _split_by_batch(spark, data, "user_events", f"{work}/source", 5)
+    stream = retracting_sessions_stream(_stream(spark, f"{work}/source", "user_events"), 30 * 60_000_000)
+    append_to_table(stream, f"{work}/table", f"{work}/ck")
+    got = spark.read.parquet(f"{work}/table")
+    want = events.event_session_retracting(spark, data)
+    cols = ["id", "batch", "session_start", "session_end", "total", "sign"]
+    assert rows(got, *cols) == rows(want, *cols)

@@ -27,17 +27,11 @@ from tidewater.operators.common import interval_text
 from tidewater.session import python_partitions, ship_package
 
 
-def _replay(keys: Sequence[str], gap: int, pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one key's session pieces in batch order, emitting signed session changes."""
-    pdf = pdf.sort_values(["batch", "first_us"], kind="stable")
-    batches = pdf["batch"].to_numpy()
-    firsts_all = pdf["first_us"].to_numpy().tolist()
-    lasts_all = pdf["last_us"].to_numpy().tolist()
-    sums_all = pdf["s"].to_numpy().tolist()
-    cuts = [0, *(np.flatnonzero(np.diff(batches)) + 1).tolist(), len(batches)]
-    starts: list[int] = []          # session firsts, sorted
-    lasts: dict[int, int] = {}
-    totals: dict[int, int] = {}
+def replay_pieces(batches, firsts_all, lasts_all, sums_all, gap: int, starts: list, lasts: dict,
+                  totals: dict) -> list[tuple]:
+    """Fold session pieces, ordered by batch, into the sessions ``starts``/``lasts``/``totals``
+    (updated in place) and return the signed changes ``(batch, start, end, total, sign)``."""
+    cuts = [0, *(np.flatnonzero(np.diff(batches)) + 1).tolist(), len(batches)] if len(batches) else [0]
     out: list[tuple] = []
     for lo, hi in zip(cuts[:-1], cuts[1:]):
         b = int(batches[lo])
@@ -72,12 +66,32 @@ def _replay(keys: Sequence[str], gap: int, pdf: pd.DataFrame) -> pd.DataFrame:
             bisect.insort(starts, first)
             lasts[first] = last
             totals[first] = total
+    return out
+
+
+def _replay(keys: Sequence[str], gap: int, pdf: pd.DataFrame) -> pd.DataFrame:
+    """Replay one key's session pieces in batch order, emitting signed session changes."""
+    pdf = pdf.sort_values(["batch", "first_us"], kind="stable")
+    out = replay_pieces(pdf["batch"].to_numpy(), pdf["first_us"].to_numpy().tolist(),
+                        pdf["last_us"].to_numpy().tolist(), pdf["s"].to_numpy().tolist(), gap, [], {}, {})
     frame = pd.DataFrame(out, columns=["batch", "start_us", "end_us", "total", "sign"])
     for k in keys:
         frame[k] = pdf[k].iloc[0]
     return frame[list(keys) + ["batch", "start_us", "end_us", "total", "sign"]]
 
 
+def pieces_from_rows(pdf: pd.DataFrame, gap: int) -> pd.DataFrame:
+    """Session pieces of raw rows (``batch``, ``ts_us``, ``value``): per batch, runs of rows
+    whose gaps are at most ``gap``, with first and last time and summed value."""
+    out = []
+    for b, g in pdf.sort_values(["batch", "ts_us"], kind="stable").groupby("batch", sort=True):
+        t = g["ts_us"].to_numpy()
+        v = g["value"].fillna(0).to_numpy()
+        for seg in np.split(np.arange(len(t)), np.flatnonzero(np.diff(t) > gap) + 1):
+            out.append((int(b), int(t[seg[0]]), int(t[seg[-1]]), int(v[seg].sum())))
+    return pd.DataFrame(out, columns=["batch", "first_us", "last_us", "s"])
+
+
 def retracting_sessions(events: DataFrame, keys: Sequence[str], ts: str, value: str, gap_us: int,
                         batch: str = "batch") -> DataFrame:
     """After every batch, sessions over all rows so far; emit -1 for each session that no

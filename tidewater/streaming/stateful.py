@@ -51,3 +51,47 @@ def count_windows_stream(events: DataFrame, size: int) -> DataFrame:
     unique = events.withWatermark("arrival_ts", "1 day").dropDuplicatesWithinWatermark(["seq"])
     return unique.select("id", "seq", "count").groupBy("id").applyInPandasWithState(
         _count_groups(size), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+SESSION_OUTPUT = "id int, batch int, start_us bigint, end_us bigint, total bigint, sign int"
+SESSION_STATE = "starts array<bigint>, lasts array<bigint>, totals array<bigint>"
+
+
+def _session_changes(gap: int):
+    from tidewater.operators.sessions import pieces_from_rows, replay_pieces
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        starts, lasts_list, totals_list = state.get if state.exists else ([], [], [])
+        starts = [int(x) for x in starts]
+        lasts = dict(zip(starts, (int(x) for x in lasts_list)))
+        totals = dict(zip(starts, (int(x) for x in totals_list)))
+        pieces = pieces_from_rows(pd.concat(list(batches)), gap)
+        out = replay_pieces(pieces["batch"].to_numpy(), pieces["first_us"].tolist(), pieces["last_us"].tolist(),
+                            pieces["s"].tolist(), gap, starts, lasts, totals)
+        state.update((starts, [lasts[x] for x in starts], [totals[x] for x in starts]))
+        frame = pd.DataFrame(out, columns=["batch", "start_us", "end_us", "total", "sign"])
+        frame.insert(0, "id", key[0])
+        yield frame
+    return step
+
+
+def retracting_sessions_stream(events: DataFrame, gap_us: int) -> DataFrame:
+    """Per user, signed session changes after every delivery batch, on a stream.
+
+    Each user's current sessions (a few numbers each, bounded by the time span over
+    the gap) live in the state store; every micro-batch folds its rows in, delivery
+    batch by delivery batch, withdrawing superseded sessions with sign -1 before
+    emitting new or changed ones with +1.  Delivery batches must reach the stream in
+    ascending order and whole.
+    """
+    from pyspark.sql import functions as F
+
+    ship_package(events.sparkSession)
+    unique = events.withWatermark("arrival_ts", "1 day").dropDuplicatesWithinWatermark(["seq"])
+    rows = unique.select("id", "batch", F.unix_micros("ts").alias("ts_us"),
+                         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("value"))
+    changes = rows.groupBy("id").applyInPandasWithState(
+        _session_changes(gap_us), SESSION_OUTPUT, SESSION_STATE, "append", GroupStateTimeout.NoTimeout)
+    return changes.select("id", "batch", F.timestamp_micros("start_us").alias("session_start"),
+                          F.timestamp_micros("end_us").alias("session_end"), "total",
+                          F.col("sign").cast("tinyint").alias("sign"))
