@@ -174,3 +174,19 @@ def test_retracting_sessions_stream_matches_table_form(spark, data_root):
     want = events.event_session_retracting(spark, data)
     cols = ["id", "batch", "session_start", "session_end", "total", "sign"]
     assert rows(got, *cols) == rows(want, *cols)
+
+
+def test_delta_trigger_stream_matches_table_form(spark, data_root):
+    from tidewater.plans import vehicles
+    from tidewater.streaming.runner import append_to_table
+    from tidewater.streaming.stateful import delta_trigger_stream
+
+    data = f"{data_root}/sf0.01"
+    work = tempfile.mkdtemp(prefix="stream-")
+    _split_by_batch(spark, data, "vehicle_reports", f"{work}/source", 4)
+    append_to_table(delta_trigger_stream(_stream(spark, f"{work}/source", "vehicle_reports")),
+                    f"{work}/table", f"{work}/ck")
+    got = spark.read.parquet(f"{work}/table")
+    want = vehicles.vehicle_delta_trigger(spark, data)
+    cols = ["car_id", "fire_seq", "fire_ts", "distance", "max_speed"]
+    assert rows(got, *cols) == rows(want, *cols)

@@ -95,3 +95,43 @@ def retracting_sessions_stream(events: DataFrame, gap_us: int) -> DataFrame:
     return changes.select("id", "batch", F.timestamp_micros("start_us").alias("session_start"),
                           F.timestamp_micros("end_us").alias("session_end"), "total",
                           F.col("sign").cast("tinyint").alias("sign"))
+
+
+DELTA_OUTPUT = "car_id int, fire_seq bigint, fire_us bigint, distance double, max_speed int"
+DELTA_STATE = "anchor double, top double"
+
+
+def _delta_step(threshold: float):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        anchor, top = state.get if state.exists else (None, None)
+        rows = pd.concat(list(batches)).sort_values("seq")
+        out = []
+        for seq, ts_us, dist, speed in zip(rows["seq"].tolist(), rows["ts_us"].tolist(), rows["distance"].tolist(),
+                                           rows["speed"].tolist()):
+            if speed is not None and speed == speed:
+                top = float(speed) if top is None else max(top, float(speed))
+            if anchor is None:
+                anchor = dist
+            elif dist - anchor > threshold:
+                out.append((key[0], seq, ts_us, dist, None if top is None else int(top)))
+                anchor, top = dist, None
+        state.update((anchor, top))
+        yield pd.DataFrame(out, columns=["car_id", "fire_seq", "fire_us", "distance", "max_speed"])
+    return step
+
+
+def delta_trigger_stream(reports: DataFrame, threshold: float = 10_000.0) -> DataFrame:
+    """Per car, fire when the distance since the last firing report exceeds ``threshold``.
+
+    The anchor distance and the top speed of the open stretch are the car's state;
+    reports must reach the stream in ascending ``seq`` across micro-batches.
+    """
+    from pyspark.sql import functions as F
+
+    ship_package(reports.sparkSession)
+    unique = reports.withWatermark("ts", "1 day").dropDuplicatesWithinWatermark(["seq"])
+    rows = unique.select("car_id", "seq", F.unix_micros("ts").alias("ts_us"), "distance", "speed")
+    fired = rows.groupBy("car_id").applyInPandasWithState(
+        _delta_step(threshold), DELTA_OUTPUT, DELTA_STATE, "append", GroupStateTimeout.NoTimeout)
+    return fired.select("car_id", "fire_seq", F.timestamp_micros("fire_us").alias("fire_ts"), "distance",
+                        "max_speed")
