@@ -164,7 +164,7 @@ def read_current_state(spark: SparkSession, target_dir: str) -> DataFrame:
     """Rows of the current state: in each city, the version the latest manifest names."""
     _, manifest = _manifest(spark, target_dir)
     stored = spark.read.schema(SCHEMAS["staff_log"] + ", v long").parquet(f"{target_dir}/data")
-    return stored.join(F.broadcast(manifest), on=["work_place", "v"], how="left_semi").select(*STAFF_COLUMNS)
+    return stored.join(bounded_broadcast(manifest), on=["work_place", "v"], how="left_semi").select(*STAFF_COLUMNS)
 
 
 def merge_changelog(stream: DataFrame, target_dir: str, checkpoint_dir: str) -> None:
@@ -191,7 +191,7 @@ def merge_changelog(stream: DataFrame, target_dir: str, checkpoint_dir: str) ->
             if done is not None:
                 stored = spark.read.schema(SCHEMAS["staff_log"] + ", v long").parquet(f"{target_dir}/data")
                 current = stored.where(F.col("work_place").isin(touched)) \
-                    .join(F.broadcast(previous), on=["work_place", "v"], how="left_semi").select(*STAFF_COLUMNS)
+                    .join(bounded_broadcast(previous), on=["work_place", "v"], how="left_semi").select(*STAFF_COLUMNS)
                 merged = current.unionByName(rows).dropDuplicates(["seq"])
             merges.versioned_collapse(merged, keys).select(*STAFF_COLUMNS) \
                 .write.mode("overwrite").partitionBy("work_place").parquet(f"{target_dir}/data/v={batch_id}")
