@@ -38,6 +38,7 @@ CASES = [
     (events.event_spike_detection, events.SPIKES_SQL),
     (events.event_checks, events.CHECK_COUNTS_SQL),
     (events.user_sample_by_key, events.USER_SAMPLE_SQL),
+    (events.event_duplicate_deliveries, events.DELIVERY_REPEATS_SQL),
     (sensors.sensor_window_min, sensors.FIFTEEN_SECOND_MINIMA_SQL),
     (sensors.sensor_window_avg, sensors.FIFTEEN_SECOND_MEANS_SQL),
     (sensors.sensor_window_min_max, sensors.FIVE_SECOND_EXTREMES_SQL),

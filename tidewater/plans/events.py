@@ -441,6 +441,19 @@ def user_sample_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_by_key(load(spark, data_dir, "user_events"), "id", 0.1)
 
 
+def event_duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch: rows received, distinct deliveries among them, and repeated rows.
+
+    Copies of a delivery share its ``seq``; counting them per batch shows how much
+    the exactly-once steps of the streaming jobs remove.
+    """
+    ev = load(spark, data_dir, "user_events")
+    per_seq = ev.groupBy("batch", "seq").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_seq.groupBy("batch")
+            .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("deliveries"))
+            .withColumn("repeats", F.col("rows") - F.col("deliveries")))
+
+
 # --- SQL statements of what the jobs above return (DuckDB dialect, tables as views) -------
 #
 # Times are compared as microseconds since the epoch and rendered as UTC timestamps, so the
@@ -762,3 +775,8 @@ SELECT seq, id, make_timestamp(epoch_us(ts)) AS ts, count, make_timestamp(epoch_
 FROM user_events
 WHERE ('0x' || substr(md5(id::VARCHAR), 1, 8))::BIGINT % 10000 < 1000
 """
+
+DELIVERY_REPEATS_SQL = """
+SELECT batch, count(*) AS rows, count(DISTINCT seq) AS deliveries, count(*) - count(DISTINCT seq) AS repeats
+FROM user_events GROUP BY batch
+"""
