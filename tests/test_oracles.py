@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import diff
-from tidewater.plans import events, messages, metrics, orders, sensors, staff
+from tidewater.plans import events, messages, metrics, orders, sensors, staff, vehicles
 
 CASES = [
     (events.event_window_sum, events.ON_TIME_WINDOW_TOTALS_SQL),
@@ -59,6 +59,8 @@ CASES = [
     (orders.order_latest_amount, orders.LATEST_ORDER_AMOUNTS_SQL),
     (staff.staff_replace_by_version, staff.HIGHEST_VERSION_ROWS_SQL),
     (staff.staff_summing_merge, staff.SUMMED_SALARY_ROWS_SQL),
+    (staff.staff_collapse, staff.COLLAPSED_ROWS_SQL),
+    (vehicles.vehicle_delta_trigger, vehicles.DELTA_FIRINGS_SQL),
     (staff.staff_current_headcount, staff.LIVE_HEADCOUNT_SQL),
     (staff.staff_signed_sum, staff.SIGNED_SALARY_TOTALS_SQL),
     (staff.staff_salary_states, staff.DAILY_SALARY_STATES_SQL),

@@ -287,3 +287,17 @@ SELECT {_COLUMNS}, strftime(make_timestamp(epoch_us(insert_ts)), '%Y%m')::INTEGE
 ROWS_WITH_SHARD_SQL = f"""
 SELECT {_COLUMNS}, ((emp_id % 3) + 3) % 3 AS shard FROM staff_log
 """
+
+COLLAPSED_ROWS_SQL = f"""
+WITH {_UNIQUE},
+r AS (SELECT *, sum(sign) OVER (PARTITION BY work_place, emp_id, name ORDER BY seq ROWS UNBOUNDED PRECEDING) AS rs
+      FROM u),
+m AS (SELECT *,
+             min(rs) OVER (PARTITION BY work_place, emp_id, name ORDER BY seq
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier,
+             min(rs) OVER (PARTITION BY work_place, emp_id, name ORDER BY seq
+                           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later
+      FROM r)
+SELECT {_COLUMNS} FROM m
+WHERE (sign > 0 AND (later IS NULL OR later >= rs)) OR (sign < 0 AND rs < 0 AND (earlier IS NULL OR rs < earlier))
+"""

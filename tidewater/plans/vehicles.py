@@ -55,3 +55,23 @@ def delta_trigger(reports: DataFrame, threshold: float = 10_000.0) -> DataFrame:
 def vehicle_delta_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top speed of each car over every stretch of more than ten kilometres."""
     return delta_trigger(distinct_deliveries(load(spark, data_dir, "vehicle_reports")))
+
+
+# Each car's reports walked in seq order, carrying the anchor distance and the top speed
+# of the open stretch (DuckDB dialect).
+DELTA_FIRINGS_SQL = """
+WITH RECURSIVE r AS (
+  SELECT car_id, seq, ts, distance, speed, row_number() OVER (PARTITION BY car_id ORDER BY seq) AS rn
+  FROM (SELECT DISTINCT * FROM vehicle_reports)),
+s AS (
+  SELECT car_id, rn, seq, ts, distance, distance AS anchor, speed AS top, false AS fired FROM r WHERE rn = 1
+  UNION ALL
+  SELECT r.car_id, r.rn, r.seq, r.ts, r.distance,
+         CASE WHEN r.distance - s.anchor > 10000 THEN r.distance ELSE s.anchor END,
+         CASE WHEN s.fired OR s.top IS NULL THEN r.speed WHEN r.speed IS NULL THEN s.top
+              ELSE greatest(s.top, r.speed) END,
+         r.distance - s.anchor > 10000
+  FROM s JOIN r ON r.car_id = s.car_id AND r.rn = s.rn + 1)
+SELECT car_id, seq AS fire_seq, make_timestamp(epoch_us(ts)) AS fire_ts, distance, top AS max_speed
+FROM s WHERE fired
+"""
