@@ -112,3 +112,21 @@ def test_python_aggregate_matches_builtin(spark):
     want = {r["k"]: r["m"] for r in df.groupBy("k").agg(F.avg(F.col("x") * F.col("x")).alias("m")).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 * max(1.0, abs(want[k])) for k in got)
+
+
+def newest_two(rows: pd.DataFrame):
+    """Count evictor: keep the two rows that arrived last."""
+    return rows["seq"].rank(ascending=False, method="first") <= 2
+
+
+def test_eviction_after_the_function_affects_later_panes_only(spark):
+    from tidewater.operators.evictors import panes_with_eviction
+
+    data = [(1, 1, 1, 1), (2, 1, 1, 2), (3, 1, 1, 4), (4, 1, 2, 8), (5, 1, 3, 16)]
+    df = spark.createDataFrame([(s, i, b, v, at("2024-03-01", "10:00")) for s, i, b, v in data],
+                               "seq long, id int, batch int, count int, window_start timestamp")
+    schema = "id int, window_start timestamp, batch int, events long, total long"
+    after = panes_with_eviction(df, ["id"], "window_start", "count", schema, keep_after=newest_two)
+    assert rows(after, "batch", "events", "total") == [(1, 3, 7), (2, 3, 14), (3, 3, 28)]
+    before = panes_with_eviction(df, ["id"], "window_start", "count", schema, keep_before=newest_two)
+    assert rows(before, "batch", "events", "total") == [(1, 2, 6), (2, 2, 12), (3, 2, 24)]
