@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import ensure_checkpoint_dir
+
 # Largest number of rows a derived lookup table may have before it is joined
 # with a shuffle instead of being broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
@@ -28,6 +30,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     cut, safe against executor loss), counted, and hinted for broadcast when it has at
     most ``max_rows`` rows.  Larger tables are returned as they are and join by shuffle.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     small = df.checkpoint(eager=True)
     if small.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)

@@ -42,6 +42,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint`` use the shared folder named by the session.
+
+    The setting is read from the session; a context started before it was set gets
+    the same folder, and nothing is invented when it is missing.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/tidewater/{job}/{uuid.uuid4().hex}"
