@@ -291,8 +291,10 @@ def event_evict_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def evict_time(events: DataFrame, span_us: int = 10 * MINUTE, size_us: int = HOUR) -> DataFrame:
     """Per user and window, total only rows within ``span_us`` before the window's newest row."""
     rows = events.withColumn("window_start", tumbling_start("ts", size_us))
-    newest = F.max(epoch_micros("ts")).over(Window.partitionBy("id", "window_start"))
-    return (rows.withColumn("_newest", newest).where(epoch_micros("ts") > F.col("_newest") - F.lit(span_us))
+    # newest row per window as an aggregate joined back: combined before the shuffle, and a
+    # hot window's join partition can be split, which a window function's partition cannot
+    newest = rows.groupBy("id", "window_start").agg(F.max(epoch_micros("ts")).alias("_newest"))
+    return (rows.join(newest, on=["id", "window_start"]).where(epoch_micros("ts") > F.col("_newest") - F.lit(span_us))
             .groupBy("id", "window_start")
             .agg(F.count(F.lit(1)).alias("kept"), F.sum("count").alias("total")))
 

@@ -91,9 +91,9 @@ def sensor_window_quantiles_approx(spark: SparkSession, data_dir: str, accuracy:
 def evict_delta(df: DataFrame, threshold: float = 2.0, size_us: int = MINUTE) -> DataFrame:
     """Per sensor and window, average only readings within ``threshold`` of the newest reading."""
     rows = df.where(F.col("temperature").isNotNull()).withColumn("window_start", tumbling_start("ts", size_us))
-    w = Window.partitionBy("sensor_id", "window_start")
-    reference = F.max_by("temperature", "seq").over(w)
-    kept = rows.withColumn("_ref", reference).where(F.abs(F.col("temperature") - F.col("_ref")) < threshold)
+    reference = rows.groupBy("sensor_id", "window_start").agg(F.max_by("temperature", "seq").alias("_ref"))
+    kept = rows.join(reference, on=["sensor_id", "window_start"]) \
+        .where(F.abs(F.col("temperature") - F.col("_ref")) < threshold)
     return kept.groupBy("sensor_id", "window_start").agg(
         F.count(F.lit(1)).alias("kept"), F.avg("temperature").alias("avg_temperature"))
 
