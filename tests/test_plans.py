@@ -28,6 +28,15 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<sensor_id:string,ts:timestamp,temperature:double>" in text
 
 
-def test_windows_over_events_are_partitioned(spark, data_root):
-    text = plan_text(events.event_count_window_sliding(spark, f"{data_root}/sf0.001"))
-    assert "SinglePartition" not in text.split("Window [")[-1] or "_bucket" in text
+KEYED_ORDER = [events.event_count_window, events.event_count_window_sliding, events.event_trigger_count,
+               events.event_window_sum, events.event_session_sum]
+
+
+@pytest.mark.parametrize("job", KEYED_ORDER, ids=[j.__name__ for j in KEYED_ORDER])
+def test_keyed_ordered_jobs_never_gather_rows_in_one_partition(spark, data_root, job):
+    assert "SinglePartition" not in plan_text(job(spark, f"{data_root}/sf0.001"))
+
+
+def test_global_numbering_gathers_only_bucket_counts(spark, data_root):
+    text = plan_text(events.event_count_window_all(spark, f"{data_root}/sf0.001"))
+    assert text.count("SinglePartition") <= 1
