@@ -57,6 +57,7 @@ CASES = [
     (orders.order_window_cogroup, orders.WINDOW_COGROUPS_SQL),
     (orders.items_with_orders, orders.ITEMS_OF_LOGGED_ORDERS_SQL),
     (orders.order_latest_amount, orders.LATEST_ORDER_AMOUNTS_SQL),
+    (orders.order_join_coverage, orders.JOIN_COVERAGE_SQL),
     (staff.staff_replace_by_version, staff.HIGHEST_VERSION_ROWS_SQL),
     (staff.staff_summing_merge, staff.SUMMED_SALARY_ROWS_SQL),
     (staff.staff_collapse, staff.COLLAPSED_ROWS_SQL),

@@ -103,6 +103,23 @@ def items_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("order_id", "item_id", "ts", "seq")
 
 
+def order_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of amount time: amounts, how many find an item of their order in the same
+    five-minute window, how many within two minutes before to one minute after, and how
+    many only by the interval (pairs split by a window boundary)."""
+    left, right = amounts(spark, data_dir), items(spark, data_dir)
+    in_window = window_join(left, right, "order_id", 5 * MINUTE).select(F.col("l_seq").alias("seq")).distinct()
+    in_interval = interval_join(left, right, "order_id", -2 * MINUTE, MINUTE) \
+        .select(F.col("l_seq").alias("seq")).distinct()
+    flagged = (left.join(in_window.withColumn("_w", F.lit(1)), "seq", "left")
+               .join(in_interval.withColumn("_i", F.lit(1)), "seq", "left"))
+    hour = F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(60 * MINUTE)))
+    return (flagged.groupBy(hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("amounts"), F.count("_w").alias("window_matched"),
+                 F.count("_i").alias("interval_matched"),
+                 F.count(F.when(F.col("_i").isNotNull() & F.col("_w").isNull(), 1)).alias("interval_only")))
+
+
 # --- SQL statements of what the jobs above return (DuckDB dialect) -------------------------
 
 _SIDES = "l AS (SELECT DISTINCT * FROM order_logs), r AS (SELECT DISTINCT * FROM item_logs)"
@@ -203,3 +220,15 @@ SELECT order_id, arg_max(amount, seq) AS amount, make_timestamp(epoch_us(arg_max
        count(*) AS logged
 FROM l GROUP BY order_id
 """
+
+JOIN_COVERAGE_SQL = f"""
+WITH {_SIDES},
+f AS (SELECT l.*,
+             EXISTS (SELECT 1 FROM r WHERE r.order_id = l.order_id AND {_SAME_WINDOW}) AS w,
+             EXISTS (SELECT 1 FROM r WHERE r.order_id = l.order_id AND {_IN_INTERVAL}) AS i
+      FROM l)
+SELECT make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000) AS hour, count(*) AS amounts,
+       count(*) FILTER (WHERE w) AS window_matched, count(*) FILTER (WHERE i) AS interval_matched,
+       count(*) FILTER (WHERE i AND NOT w) AS interval_only
+FROM f GROUP BY ALL
+"""
