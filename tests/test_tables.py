@@ -68,3 +68,16 @@ def test_files_added_outside_appear_on_next_read(spark):
     more = spark.createDataFrame([("b.csv", "2,bob,北京,30,人事部,2.00")], "file_name string, value string")
     more.write.mode("append").partitionBy("file_name").text(f"{root}/files")
     assert staff_file_table(spark, f"{root}/files", f"{root}/q2").count() == 2
+
+
+def test_memory_table_view_and_discard(spark):
+    from tidewater.sources.sinks import discard, logical_view, memory_table
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    name = f"m_{uuid.uuid4().hex[:8]}"
+    memory_table(df, name)
+    assert spark.table(name).count() == 2
+    view = f"v_{uuid.uuid4().hex[:8]}"
+    logical_view(spark.table(name).where("k > 1"), view)
+    assert [r["v"] for r in spark.table(view).collect()] == ["b"]
+    discard(spark.table(view))
