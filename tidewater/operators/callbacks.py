@@ -224,7 +224,10 @@ def apply_keyed_state(panes: DataFrame, keys: Sequence[str], process: Callable,
     full_schema = ", ".join([*key_fields, "window_start_us bigint", "batch int", schema])
     ship_package(panes.sparkSession)
     rows = rows.repartition(python_partitions(panes.sparkSession), *keys)
-    out = rows.groupBy(*keys).applyInPandas(partial(_run_keyed_state, keys, process), full_schema)
+    def run(pdf):
+        return _run_keyed_state(keys, process, pdf)
+
+    out = rows.groupBy(*keys).applyInPandas(run, full_schema)
     return out.withColumn("window_start", from_micros("window_start_us")).drop("window_start_us")
 
 
@@ -300,5 +303,9 @@ def python_aggregate(df: DataFrame, keys: Sequence[str], value: str, agg: UserAg
     key_fields = [f"{df.schema[k].name} {df.schema[k].dataType.simpleString()}" for k in keys]
     partial_schema = ", ".join([*key_fields, "_acc string"])
     partials = df.select(*keys, value).mapInPandas(partial(_partials, keys, value, agg), partial_schema)
+
+    def finish(pdf):
+        return _finish(keys, agg, pdf)
+
     return (partials.repartition(python_partitions(df.sparkSession), *keys).groupBy(*keys)
-            .applyInPandas(partial(_finish, keys, agg), ", ".join([*key_fields, f"result {result_type}"])))
+            .applyInPandas(finish, ", ".join([*key_fields, f"result {result_type}"])))

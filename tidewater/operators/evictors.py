@@ -54,12 +54,10 @@ def panes_with_eviction(rows: DataFrame, keys: Sequence[str], window_start: str,
     computed, ``keep_after`` after it, so rows it evicts are missing from later panes
     only.  One pandas call per (key, window), whose rows span one window of event time.
     """
-    from functools import partial
-
     from tidewater.session import python_partitions, ship_package
 
     ship_package(rows.sparkSession)
     keyed = [*keys, window_start]
     return (rows.repartition(python_partitions(rows.sparkSession), *keyed).groupBy(*keyed)
-            .applyInPandas(partial(_evicting_panes, list(keys), window_start, value, order, keep_before, keep_after),
-                           schema))
+            .applyInPandas(lambda pdf: _evicting_panes(list(keys), window_start, value, order, keep_before,
+                                                       keep_after, pdf), schema))

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import bisect
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -108,7 +107,10 @@ def retracting_sessions(events: DataFrame, keys: Sequence[str], ts: str, value:
     schema = ", ".join(key_fields + ["batch int", "start_us bigint", "end_us bigint", "total bigint", "sign int"])
     spark = events.sparkSession
     ship_package(spark)
-    replayed = pieces.repartition(python_partitions(spark), *keys).groupBy(*keys).applyInPandas(partial(_replay, keys, gap_us), schema)
+    def replay(pdf):
+        return _replay(keys, gap_us, pdf)
+
+    replayed = pieces.repartition(python_partitions(spark), *keys).groupBy(*keys).applyInPandas(replay, schema)
     return replayed.select(*keys, "batch", from_micros("start_us").alias("session_start"),
                            from_micros("end_us").alias("session_end"), "total",
                            F.col("sign").cast("tinyint").alias("sign"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +43,11 @@ def delta_trigger(reports: DataFrame, threshold: float = 10_000.0) -> DataFrame:
     rows = reports.select("car_id", "seq", F.unix_micros("ts").alias("ts_us"), "distance", "speed")
     ship_package(reports.sparkSession)
     rows = rows.repartition(python_partitions(reports.sparkSession), "car_id")
+    def panes(pdf):
+        return _delta_panes(threshold, pdf)
+
     fired = rows.groupBy("car_id").applyInPandas(
-        partial(_delta_panes, threshold),
+        panes,
         "fire_seq bigint, fire_us bigint, distance double, max_speed int, car_id int")
     return fired.select("car_id", "fire_seq", F.timestamp_micros("fire_us").alias("fire_ts"), "distance",
                         "max_speed")
