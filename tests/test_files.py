@@ -36,3 +36,24 @@ def test_parse_rules(spark):
         ("a.csv", 5): "bad age", ("a.csv", 6): "bad age", ("a.csv", 7): "bad salary",
         ("a.csv", 8): "wrong number of fields", ("a.csv", 9): "bad emp_id", ("a.csv", 10): "bad salary",
         ("a.csv", 11): "bad emp_id", ("a.csv", 12): "bad salary", ("b.tsv", 4): "wrong number of fields"}
+
+
+def test_export_files_stream_takes_each_file_once(spark):
+    import tempfile
+
+    from tidewater.sources.files import ingest_export_files
+
+    root = tempfile.mkdtemp(prefix="files-")
+    schema = "file_name string, value string"
+    # made-up export files for this test
+    spark.createDataFrame([("a.csv", "emp_id,name,work_place,age,depart,salary\n1,tom,上海,25,技术部,1.00\nx,bad,,,,")],
+                          schema).write.partitionBy("file_name").text(f"{root}/files")
+    run = (f"{root}/files", f"{root}/table", f"{root}/quarantine", f"{root}/ck")
+    ingest_export_files(spark, *run)
+    spark.createDataFrame([("b.tsv", "2\tbob\t北京\t30\t人事部\t2.00")], schema) \
+        .write.mode("append").partitionBy("file_name").text(f"{root}/files")
+    ingest_export_files(spark, *run)
+    ingest_export_files(spark, *run)
+    table = spark.read.parquet(f"{root}/table")
+    assert sorted((r["file_name"], r["emp_id"]) for r in table.collect()) == [("a.csv", 1), ("b.tsv", 2)]
+    assert [r["reason"] for r in spark.read.parquet(f"{root}/quarantine").collect()] == ["bad emp_id"]

@@ -27,7 +27,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     the file's own path.  Listing happens on every read, so files added by others
     appear on the next read.
     """
-    raw = spark.read.text(path, wholetext=True)
+    return lines_of(spark.read.text(path, wholetext=True))
+
+
+def lines_of(raw: DataFrame) -> DataFrame:
+    """Split whole-file text rows (``value``, optional ``file_name``) into numbered lines."""
     name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_path")
     text = raw.select(name.alias("file_name"), F.col("value"))
     lines = text.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
@@ -111,3 +115,26 @@ def staff_file_table(spark: SparkSession, files_dir: str, quarantine_dir: str) -
     valid, quarantine = parse_staff_lines(read_lines(spark, files_dir))
     quarantine.write.mode("overwrite").parquet(quarantine_dir)
     return valid
+
+
+def ingest_export_files(spark: SparkSession, files_dir: str, table_dir: str, quarantine_dir: str,
+                        checkpoint_dir: str, files_per_batch: int | None = None) -> None:
+    """Ingest export files as they land below ``files_dir``, each file exactly once.
+
+    The file stream remembers which files it consumed in the checkpoint; every
+    micro-batch's valid rows and quarantined lines go to folders named by the batch
+    id, so a replayed batch replaces its own output.
+    """
+    from tidewater.streaming.runner import for_each_batch, write_batch
+
+    reader = spark.readStream.option("wholetext", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.format("text").load(files_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        valid, quarantine = parse_staff_lines(lines_of(batch))
+        write_batch(valid, table_dir, batch_id)
+        write_batch(quarantine, quarantine_dir, batch_id)
+
+    for_each_batch(stream, handle, checkpoint_dir)
