@@ -27,11 +27,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learnable: C
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
 
 
-def fit_in_task(sample: DataFrame, fit: Callable[[Iterator[pa.RecordBatch]], object]) -> object:
-    """Run ``fit`` over a bounded sample, in id order, in one task and return the model it makes."""
+def fit_in_task(sample: DataFrame, fit: Callable[[Iterator[pa.RecordBatch]], dict]) -> dict:
+    """Run ``fit`` over a bounded sample, in id order, in one task and return the
+    arrays it makes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(batches))], pa.binary())], ["model"])
 
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
-    return pickle.loads(ordered.mapInArrow(run, "model binary").first()[0])
+    made = ordered.mapInArrow(run, "model binary").first()
+    return pickle.loads(made[0]) if made else fit(iter(()))

@@ -161,6 +161,18 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     return keys.join(names, "copy", "left").select("doc_id", F.coalesce(F.when(F.col("bands").isNotNull(), F.col("named")), "doc_id").alias("class_id"))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """Keep one document of each class, the one with the least id; all columns pass through.
+
+    Rows without an id stay unless their text is that of a row with one.
+    """
+    ids = near_duplicate_classes(docs).where("doc_id = class_id").select(F.col("doc_id").alias("kept_id_")).distinct()
+    kept = docs.join(ids, F.col("doc_id") == F.col("kept_id_"), "left_semi").dropDuplicates(["doc_id"])
+    nameless = docs.where("doc_id is null")
+    known = kept.select(F.md5("text").alias("copy_"))
+    return kept.unionByName(nameless.join(known, F.md5("text") == F.col("copy_"), "left_anti"))
+
+
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document: ``doc_id, class_id, class_size, kept`` (the least id of a class is kept)."""
     classes = near_duplicate_classes(spark.read.parquet(f"{data_dir}/documents.parquet"))

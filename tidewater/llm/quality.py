@@ -113,7 +113,7 @@ class AttentionModel:
         return {"W": x.T @ dh, "b": dh.sum(axis=0), "V": h.T @ dt, "U": h.T @ ds, "w": (t * s).T @ e, "c": f["z"].T @ g, "d": g.sum(keepdims=True)}
 
 
-def fit(batches: Iterator[pa.RecordBatch], passes: int = 30, batch_docs: int = 64, rate: float = 0.01) -> AttentionModel:
+def fit(batches: Iterator[pa.RecordBatch], passes: int = 30, batch_docs: int = 64, rate: float = 0.01) -> dict:
     """Fit on rows of (text, label) with Adam steps over batches of documents."""
     bags, labels = [], []
     for batch in slices(batches, "text"):
@@ -135,14 +135,16 @@ def fit(batches: Iterator[pa.RecordBatch], passes: int = 30, batch_docs: int = 6
                 square[k] += 0.001 * (g * g - square[k])
                 fast = rate * (1 - turn / passes)
                 model.p[k] -= fast * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
-    return model
+    return model.p
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> AttentionModel:
     """Learn ``labels.quality`` from at most ``rows`` labelled documents outside the held-out fold."""
     ship_package(docs.sparkSession)
     sample = labelled_sample(docs, labels, "quality", ~held_out(F.col("doc_id"), FOLDS, HELD_OUT_FOLD), rows)
-    return fit_in_task(sample, fit)
+    model = AttentionModel()
+    model.p = fit_in_task(sample, fit)
+    return model
 
 
 def score(docs: DataFrame, model: AttentionModel, column: str = "score") -> DataFrame:

@@ -68,8 +68,8 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(batches: Iterator[pa.RecordBatch], alpha: float = 1.0, beta: float = 1.0, l1: float = 4.0, l2: float = 1.0,
-        passes: int = 2) -> SparseModel:
-    """Fit on rows of (text, label), one document at a time."""
+        steps: int = 6_600) -> dict:
+    """Fit on rows of (text, label), one document at a time, in two passes or as many as make ``steps`` (30 at most)."""
     rows = []
     for batch in slices(batches, "text"):
         found, owner = features(split_words(batch.column("text"), PUNCTUATION, lower=True))
@@ -83,7 +83,7 @@ def fit(batches: Iterator[pa.RecordBatch], alpha: float = 1.0, beta: float = 1.0
         own = z[at]
         return np.where(np.abs(own) <= l1, 0.0, (np.sign(own) * l1 - own) / ((beta + np.sqrt(n[at])) / alpha + l2))
 
-    for _ in range(passes):
+    for _ in range(min(30, max(2, steps // max(1, len(rows))))):
         for found, label in rows:
             at = np.append(found, 1 << BITS)
             w = weights(at)
@@ -93,14 +93,14 @@ def fit(batches: Iterator[pa.RecordBatch], alpha: float = 1.0, beta: float = 1.0
             n[at] = before + g * g
     w = weights(slice(None))
     at = np.flatnonzero(w[:-1])
-    return SparseModel(at, w[at], float(w[-1]))
+    return {"features": at, "weights": w[at], "bias": float(w[-1])}
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> SparseModel:
     """Learn ``labels.toxic`` from at most ``rows`` labelled documents outside the held-out fold."""
     ship_package(docs.sparkSession)
     sample = labelled_sample(docs, labels, "toxic", ~held_out(F.col("doc_id"), FOLDS, HELD_OUT_FOLD), rows)
-    return fit_in_task(sample, fit)
+    return SparseModel(**fit_in_task(sample, fit))
 
 
 def score(docs: DataFrame, model: SparseModel, column: str = "score") -> DataFrame:

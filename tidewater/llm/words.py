@@ -118,21 +118,35 @@ def sliding(values: np.ndarray, n: int, pick, fill) -> np.ndarray:
     return out
 
 
-def minimisers(words: Words, length: int, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places chosen by content: word sequences of ``length`` with the least hash among
-    some ``span`` consecutive ones.
+@dataclass
+class Anchors:
+    """Places chosen by content, one for each group of neighbouring windows.
+
+    Windows ``first`` to ``last`` (their first words) of a text are all anchored at ``place``;
+    ``keys`` are hashes of the words there.
+    """
+
+    place: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    keys: np.ndarray
+
+
+def anchors(words: Words, length: int, span: int) -> Anchors:
+    """Anchor every window of ``length + span - 1`` words at its least-hashed sequence of ``length`` words.
 
-    Any two equal passages of ``length + span - 1`` words have a chosen place at the same
-    distance from their start.  Returns the places and the hashes of their sequences.
+    Equal windows are anchored at the same distance from their start, wherever they occur.
     """
     keys = sequence_hashes(words.hashes, length)
-    last = np.repeat(words.bounds[1:], np.diff(words.bounds)) - length
-    valid = np.arange(len(keys)) <= last
-    keys = np.where(valid, keys, NEVER)
-    least = sliding(keys, span, np.minimum, NEVER)
-    most = sliding(least[::-1], span, np.maximum, np.uint64(0))[::-1]
-    chosen = np.flatnonzero(valid & (most == keys))
-    return chosen, keys[chosen]
+    n = len(keys)
+    bits = max(1, n.bit_length())
+    # The order is by hash, then by place, so that a minimum also tells where it lies.
+    order = keys >> np.uint64(bits) << np.uint64(bits) | np.arange(n, dtype=np.uint64)
+    ends = np.repeat(words.bounds[1:], np.diff(words.bounds))
+    start = np.flatnonzero(np.arange(n) + length + span - 1 <= ends)
+    place = (sliding(order, span, np.minimum, NEVER)[start] & np.uint64((1 << bits) - 1)).astype(np.int64)
+    new = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (start[1:] != start[:-1] + 1)))[: len(start)]
+    return Anchors(place[new], start[new], np.append(start[new[1:] - 1], start[-1:]), keys[place[new]])
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
