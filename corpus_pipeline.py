@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.llm import byte_pairs, contamination, near_duplicates, similar_lines, toxicity
 from tidewater.session import run_dir
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that a model of the labelled ones takes for toxic."""
@@ -38,7 +36,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the token ids of each text; the vocabulary lies in the folder TOKENIZER_DIR names."""
-    return byte_pairs.encode(docs, byte_pairs.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)))
+    return byte_pairs.encode(docs, byte_pairs.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY)))
 
 
 STAGES = [

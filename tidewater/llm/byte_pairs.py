@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+import os
 import unicodedata
 from collections.abc import Iterator
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.words import buffer_of, mix, powers, slices
 from tidewater.session import ship_package
 
+VOCABULARY = "byte_bpe_50k.tiktoken"
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 # Unicode's White_Space characters, as inclusive ranges.
 SPACES = [(0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A),
@@ -286,3 +288,9 @@ def token_digests(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts and digests of every document; ``vocabulary`` defaults to the byte-level file in the folder TOKENIZER_DIR names."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return token_digests(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), read_ranks(spark, path))
