@@ -101,15 +101,14 @@ class PassageIndex:
                 break
         return found
 
-    def covered(self, window: int) -> tuple[np.ndarray, np.ndarray]:
-        """First and last word (exclusive) of each passage that lie in windows occurring twice; equal if none.
+    def covered(self, window: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """For the first ``count`` passages, the first and last word (exclusive) in windows occurring twice; equal if none.
 
         Passages are shorter than two windows, so everything between the first and the last
         repeated window is covered by these two.
         """
-        n = len(self.lengths)
-        first, last = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        open_, end = np.arange(n), np.full(n, window)
+        first, last = np.zeros(count, np.int64), np.zeros(count, np.int64)
+        open_, end = np.arange(count), np.full(count, window)
         while len(open_):  # a window that fails rules out all that hold the same unique words
             depth = self.depth(open_, end, window)
             hit = depth == window
@@ -164,7 +163,12 @@ def repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, shard_passages:
 
     def look_up(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         passages = [np.frombuffer(x, np.uint32) for x in rows["words"].to_pylist()]
-        first, last = PassageIndex(passages).covered(window)
+        # Equal passages are searched once; two of them in the index tell as much as thousands.
+        number: dict[bytes, int] = {}
+        which = np.array([number.setdefault(x.tobytes(), len(number)) for x in passages])
+        distinct = [np.frombuffer(x, np.uint32) for x in number]
+        again = [distinct[i] for i in np.flatnonzero(np.bincount(which) > 1)]
+        first, last = (x[which] for x in PassageIndex(distinct + again).covered(window, len(distinct)))
         ids, offset, dealt = (rows[c].to_numpy() for c in ("doc_id", "first", "dealt"))
         hit = np.flatnonzero(last > first)
         yield rows_of(ids[hit], offset[hit] + first[hit], offset[hit] + last[hit], None)
