@@ -10,7 +10,8 @@ Registers are banded, and texts that share a band are candidates.  In each bucke
 that has most company over all of its bands (in a family of edited copies, the original) is
 the hub, and the others are compared with it exactly, not with each other: a bucket of n
 texts costs n comparisons.  A text unlike all of its hubs is then compared
-with everyone else in its buckets.  Groups are the connected classes of these links.
+with those in its buckets whose other bands are most like its own.  Groups are the connected
+classes of these links.
 
 Defined results: equal texts are one class whatever their length; a text of fewer than five
 words is one shingle; null and wordless texts are classes of their own.  A class is named by
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.links import components
@@ -150,11 +151,14 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     involved = members.select(F.col("id").alias("doc_id")).distinct()
     sets = shingle_sets(docs.join(involved, "doc_id").dropDuplicates(["doc_id"])).checkpoint()
     decided = similar(pairs, sets, least).checkpoint()
-    # Texts unlike all of their hubs meet everyone else in their buckets.
-    alone = decided.groupBy("a").agg(F.max("linked").alias("linked")).where("not linked").select("a")
-    others = members.select(F.col("id").alias("b"), "band")
-    rest = (members.join(alone, F.col("id") == F.col("a")).select("a", "band").join(others, "band").where("a <> b").select("a", "b").distinct()
-            .join(decided, ["a", "b"], "left_anti"))
+    # Texts unlike all of their hubs meet the members of their buckets that agree with them in most of the next bands.
+    alone = decided.groupBy("a").agg(F.max("linked").alias("linked")).where("not linked").select(F.col("a").alias("id"), F.lit(True).alias("alone"))
+    open_ = members.join(members.join(alone, "id", "left_semi").select("band").distinct(), "band", "left_semi").join(alone, "id", "left").join(texts.select("id", "bands"), "id")
+    turn = F.array_position("bands", F.col("band")).cast("int")
+    in_order = Window.partitionBy("band").orderBy(F.concat(F.slice("bands", turn, F.lit(BANDS)), F.slice("bands", F.lit(1), turn - 1)), "id")
+    beside = [f("id", n).over(in_order) for f in (F.lag, F.lead) for n in (1, 2)]
+    rest = (open_.select(F.col("id").alias("a"), "alone", F.array(*beside).alias("near")).where("alone").select("a", F.explode("near").alias("b"))
+            .where("b is not null and a <> b").distinct().join(decided, ["a", "b"], "left_anti"))
     linked = decided.unionByName(similar(rest, sets, least)).where("linked")
     groups = components(linked.select("a", "b"))
     names = texts.select("copy", "id").join(groups, "id", "left").select("copy", F.coalesce("group_id", "id").alias("named"))
