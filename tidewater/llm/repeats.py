@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.words import Words, anchors, slices, split_words
 
 # Per-document lists up to this size reach the texts by broadcast; longer ones by a shuffle of both.
-BROADCAST_BYTES = 48 << 20
+BROADCAST_BYTES = 16 << 20
 
 
 def beside(df: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.repeats import beside
 from tidewater.llm.words import mix, slices, split_words
-from tidewater.operators.common import bounded_broadcast
 from tidewater.session import ensure_checkpoint_dir, python_partitions, ship_package
 
 SIMILARITY = 0.8
@@ -137,8 +137,8 @@ def candidates(rows: DataFrame, every: bool) -> DataFrame:
 def matches(pairs: DataFrame, docs: DataFrame, counts: np.ndarray) -> DataFrame:
     """Compare the sets of candidate pairs word by word; adds ``match``."""
     old = [F.col("old_id").alias("doc_id"), F.col("old_no").alias("line_no")]
-    lines = bounded_broadcast(pairs.select(*LINE).union(pairs.select(*old)).distinct())
-    own = docs.join(bounded_broadcast(lines.select("doc_id").distinct()), "doc_id", "left_semi")
+    lines = beside(pairs.select(*LINE).union(pairs.select(*old)).distinct())
+    own = docs.join(beside(lines.select("doc_id").distinct()), "doc_id", "left_semi")
     sets = line_sets(own, counts, whole=True).join(lines, LINE, "left_semi").select(*LINE, "words").checkpoint()
     common = F.size(F.array_intersect("words", "old_words"))
     return (pairs.join(sets, LINE).join(sets.select(F.col("doc_id").alias("old_id"), F.col("line_no").alias("old_no"), F.col("words").alias("old_words")), ["old_id", "old_no"])
@@ -160,8 +160,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     decided = matches(pairs, docs, counts).checkpoint()
     # Lines whose nearest candidates all failed meet every other candidate.
     open_ = decided.groupBy(*LINE).agg(F.max("match").alias("match")).where("not match").select(*LINE, F.lit(True).alias("asks"))
-    asking = prefixes.join(bounded_broadcast(open_), LINE, "left")
-    words = bounded_broadcast(asking.where("asks").select("word").distinct())
+    asking = prefixes.join(beside(open_), LINE, "left")
+    words = beside(asking.where("asks").select("word").distinct())
     more = candidates(asking.join(words, "word", "left_semi").withColumn("asks", F.coalesce("asks", F.lit(False))), every=True).join(decided, [*LINE, "old_id", "old_no"], "left_anti").checkpoint()
     gone = decided.where("match").select(*LINE).union(matches(more, docs, counts).where("match").select(*LINE)).distinct().withColumn("gone", F.lit(True))
     sets = firsts.select("set_key", *LINE).join(gone, LINE, "left").select("set_key", F.struct(*LINE).alias("first"), "gone")
