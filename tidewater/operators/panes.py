@@ -59,7 +59,7 @@ def watermark_panes(partials: DataFrame, wm: DataFrame, keys: Sequence[str], win
     last = wm.agg(F.max("last_batch")).first()[0]
     window_end_us = epoch_micros(window_start) + F.lit(size_us)
     part = (partials.join(fire, window_end_us == F.col("point_us"), "left")
-            .withColumn("_on_time", F.coalesce("fire_batch", F.lit(last + 1))))
+            .withColumn("_on_time", F.coalesce("fire_batch", F.lit(0 if last is None else last + 1))))
     w = Window.partitionBy(*keys, window_start).orderBy(batch)
     part = part.withColumn("_cum", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
                .withColumn("_next", F.lead(batch).over(w))

@@ -55,7 +55,7 @@ _DECODED = f"""
 m AS (SELECT DISTINCT ON (topic, kpartition, msg_offset) * FROM topic_messages),
 d AS (SELECT *, list_filter(string_split(value, chr(10)), lambda x: x <> '') AS lines FROM m),
 v AS (SELECT *, len(list_filter(lines, lambda x: NOT (
-          regexp_full_match(x, '{LINE_PATTERN}') AND
+          regexp_full_match(x, '{LINE_PATTERN.replace('*+', '*')}') AND
           (length(regexp_extract(x, '"id"[ \\t\\r\\n]*:[ \\t\\r\\n]*([0-9]+)', 1)) < 20 OR
            regexp_extract(x, '"id"[ \\t\\r\\n]*:[ \\t\\r\\n]*([0-9]+)', 1) <= '{MAX_ID}')))) > 0 AS broken
       FROM d),

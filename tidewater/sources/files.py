@@ -44,7 +44,7 @@ def _clean(line: Column) -> Column:
 
 def _csv_fields(line: Column, fields: Sequence[str]) -> tuple[Column, Column]:
     """(field count, struct of fields) for a comma-separated line with optional double quotes."""
-    unquoted = F.regexp_replace(line, '"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(line, '"[^"]*+"', "")
     count = F.size(F.split(unquoted, ",", -1))
     schema = ", ".join(f"`{f}` string" for f in fields)
     parsed = F.from_csv(line, schema, {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"})

@@ -11,6 +11,8 @@ or the new partition, never a mix, and untouched partitions keep their files.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_, or_
 from urllib.parse import unquote
 from collections.abc import Callable, Sequence
 
@@ -92,13 +94,7 @@ class ClusteredTable:
         """
         if not partitions:
             return ""
-        touched = F.lit(False)
-        for part in partitions:
-            match = F.lit(True)
-            for c, v in zip(self.partition_by, part):
-                match = match & F.col(c).eqNullSafe(F.lit(v))
-            touched = touched | match
-        new_rows = transform(self.read().where(touched)).select(*self.columns)
+        new_rows = transform(self.read().where(self._in_partitions(partitions))).select(*self.columns)
         target = f"{self.location}/rewrite-{uuid.uuid4().hex}"
         # Each file also stores its exact partition values, so folders are matched to
         # partitions by value, never by parsing (possibly escaped) folder names.
@@ -121,6 +117,17 @@ class ClusteredTable:
         self.spark.sql(f"REFRESH TABLE {self.name}")
         return target
 
+    def _in_partitions(self, partitions: Sequence[tuple]):
+        """True for rows of the given partitions; the expression stays shallow however many there are."""
+        if len(self.partition_by) == 1:
+            column, values = F.col(self.partition_by[0]), [v for (v,) in partitions]
+            listed = F.coalesce(column.isin([v for v in values if v is not None]), F.lit(False))
+            return listed | column.isNull() if None in values else listed
+        level = [reduce(and_, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(self.partition_by, part)]) for part in partitions]
+        while len(level) > 1:
+            level = [reduce(or_, level[i : i + 2]) for i in range(0, len(level), 2)]
+        return level[0]
+
     def compact(self, merge: Callable[[DataFrame], DataFrame], partitions: Sequence[tuple] | None = None) -> None:
         """Apply a merge rule to some or all partitions (an explicit, repeatable maintenance job)."""
         self.rewrite(self.all_partitions() if partitions is None else partitions, merge)

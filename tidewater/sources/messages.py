@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 MAX_ID = "18446744073709551615"  # 2^64 - 1, the largest unsigned 64-bit id
 
 _WS = r"[ \t\r\n]*"
-_STRING = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
+# The possessive loop (*+) keeps no stack, so names may be of any length.
+_STRING = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
 _INT = r"(?:0|[1-9][0-9]*)"
 _ID = f'"id"{_WS}:{_WS}{_INT}'
 _NAME = f'"name"{_WS}:{_WS}{_STRING}'
