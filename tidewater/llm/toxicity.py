@@ -67,8 +67,8 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(found) >> np.uint64(64 - BITS)).astype(np.int64), np.concatenate(owner)
 
 
-def fit(batches: Iterator[pa.RecordBatch], alpha: float = 1.0, beta: float = 1.0, l1: float = 4.0, l2: float = 1.0,
-        steps: int = 6_600) -> dict:
+def fit(batches: Iterator[pa.RecordBatch], alpha: float = 1.0, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0,
+        steps: int = 10_000) -> dict:
     """Fit on rows of (text, label), one document at a time, in two passes or as many as make ``steps`` (30 at most)."""
     rows = []
     for batch in slices(batches, "text"):
