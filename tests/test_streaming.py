@@ -190,3 +190,70 @@ def test_delta_trigger_stream_matches_table_form(spark, data_root):
     want = vehicles.vehicle_delta_trigger(spark, data)
     cols = ["car_id", "fire_seq", "fire_ts", "distance", "max_speed"]
     assert rows(got, *cols) == rows(want, *cols)
+
+
+def _in_files(frame, folder, parts):
+    """Store rows in ``parts`` files, oldest first; ``frame`` says in ``part`` which file a row goes to."""
+    for i in range(parts):
+        path = f"{folder}/part{i:03d}"
+        frame.where(F.col("part") == i).drop("part").coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (1_000_000 + i, 1_000_000 + i))
+
+
+def _with_late_copies(df, key, parts):
+    """Spread rows over files regardless of their age, and repeat every seventh row in the last file."""
+    spread = df.withColumn("part", F.pmod(F.hash(key), F.lit(parts - 1)))
+    return spread.unionByName(spread.where(F.pmod(key, F.lit(7)) == 0).withColumn("part", F.lit(parts - 1)))
+
+
+def test_old_rows_and_late_copies_count_once(spark, data_root, tmp_path):
+    from tidewater.plans import messages
+
+    data = f"{data_root}/sf0.001"
+    _in_files(_with_late_copies(load(spark, data, "staff_log"), "seq", 4), f"{tmp_path}/staff", 4)
+    _in_files(_with_late_copies(load(spark, data, "topic_messages"), "msg_offset", 4), f"{tmp_path}/topic", 4)
+    for _ in range(2):  # the second run finds nothing new
+        jobs.maintain_salary_view(_stream(spark, f"{tmp_path}/staff", "staff_log"), f"{tmp_path}/states", f"{tmp_path}/ck1")
+        jobs.merge_changelog(_stream(spark, f"{tmp_path}/staff", "staff_log"), f"{tmp_path}/table", f"{tmp_path}/ck2", buckets=4)
+        jobs.ingest_topic(_stream(spark, f"{tmp_path}/topic", "topic_messages"), f"{tmp_path}/rows", f"{tmp_path}/ck3", 1_000_000)
+    view = jobs.read_salary_view(spark, f"{tmp_path}/states")
+    want = staff.staff_aggregating_merge(spark, data).selectExpr("emp_id", "name", "salary_sum AS salary_total")
+    assert sorted(view.collect()) == sorted(want.collect())
+    assert sorted(jobs.read_current_state(spark, f"{tmp_path}/table").collect()) == sorted(staff.live_states(spark, data).collect())
+    cols = ["topic", "kpartition", "msg_offset", "line_index"]
+    once = jobs.topic_to_table(spark, data)
+    assert rows(spark.read.parquet(f"{tmp_path}/rows"), *cols) == rows(once, *cols)
+
+
+def test_changelog_keeps_the_latest_state_in_any_order(spark, tmp_path):
+    """A state and a cancel arrive first, then an older state, then a copy of the cancelled row."""
+    from tests.helpers import at
+
+    def row(part, seq, sign):
+        return (seq, 1, "Ann", "", 30, "sales", None, sign, 1, at("2024-03-01", "10:00"), part)
+
+    log = [row(0, 10, 1), row(0, 5, -1), row(1, 1, 1), row(2, 1, 1), row(2, 5, -1)]
+    _in_files(spark.createDataFrame(log, SCHEMAS["staff_log"] + ", part int"), f"{tmp_path}/log", 3)
+    jobs.merge_changelog(_stream(spark, f"{tmp_path}/log", "staff_log"), f"{tmp_path}/table", f"{tmp_path}/ck")
+    assert rows(jobs.read_current_state(spark, f"{tmp_path}/table"), "seq", "work_place") == [(10, "")]
+
+
+def test_event_streams_match_tables_when_batches_are_split_and_copied(spark, data_root, tmp_path):
+    data = f"{data_root}/sf0.001"
+    df = load(spark, data, "user_events")
+    low, high = df.agg(F.min("seq"), F.max("seq")).first()
+    # Cut by arrival order, in the middle of delivery batches; copies of old rows come with the last file.
+    cut = df.withColumn("part", ((F.col("seq") - low) * 4 / (high - low + 1)).cast("int"))
+    copies = cut.where("seq % 7 = 0").withColumn("part", F.lit(3))
+    _in_files(cut.unionByName(copies), f"{tmp_path}/events", 4)
+    jobs.window_sum_stream(_stream(spark, f"{tmp_path}/events", "user_events"), f"{tmp_path}/sums", f"{tmp_path}/ck1")
+    cols = ["window_start", "id", "total"]
+    assert rows(jobs.read_window_sums(spark, f"{tmp_path}/sums"), *cols) == rows(events.event_window_sum(spark, data), *cols)
+    jobs.continuous_trigger_stream(_stream(spark, f"{tmp_path}/events", "user_events"), f"{tmp_path}/state", f"{tmp_path}/panes", f"{tmp_path}/ck2")
+    got, want = jobs.read_panes(spark, f"{tmp_path}/panes"), events.event_window_continuous(spark, data)
+
+    def panes(df):
+        return sorted((r.id, r.window_start, r.fire_ts, r.total is None, r.total or 0) for r in df.collect())
+
+    assert panes(got) == panes(want)

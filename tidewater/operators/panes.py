@@ -99,26 +99,26 @@ def continuous_panes(kept: DataFrame, wm: DataFrame, keys: Sequence[str], window
     """
     parts = continuous_partials(kept, keys, window_start, value, order, ts, batch)
     return panes_from_partials(parts, wm, keys, window_start, size_us, interval_us, purging, batch) \
-        .drop("fire_batch")
+        .drop("fire_batch", "first_batch")
 
 
 def panes_from_partials(parts: DataFrame, wm: DataFrame, keys: Sequence[str], window_start: str,
                         size_us: int, interval_us: int, purging: bool, batch: str = "batch") -> DataFrame:
     """Continuous-trigger panes from stored partials; ``fire_batch`` is NULL for panes
-    that fire only at the end of input."""
+    that fire only at the end of input, ``first_batch`` the first batch with rows of the window."""
     import math
 
     grid = math.gcd(interval_us, size_us)
     windows = parts.groupBy(*keys, window_start).agg(
         F.collect_list(F.struct(F.col(batch).alias("b"), "_s", "_n")).alias("_parts"),
-        F.min("_first").alias("_first"))
+        F.min("_first").alias("_first"), F.min(batch).alias("first_batch"))
     first_us = epoch_micros(F.col("_first")["ts"])
     start_us = epoch_micros(window_start)
     end_us = start_us + F.lit(size_us)
     next_point = first_us - F.pmod(first_us, F.lit(interval_us)) + F.lit(interval_us)
     inner = F.when(next_point < end_us, F.sequence(next_point, end_us - F.lit(1), F.lit(interval_us))) \
         .otherwise(F.array().cast("array<bigint>"))
-    points = windows.select(*keys, window_start, "_parts",
+    points = windows.select(*keys, window_start, "_parts", "first_batch",
                             F.explode(F.array_union(inner, F.array(end_us))).alias("_f"))
     fire = fire_batches(wm, grid)
     never = F.lit(2**31 - 1)
@@ -128,10 +128,10 @@ def panes_from_partials(parts: DataFrame, wm: DataFrame, keys: Sequence[str], wi
         prev = F.lag("_fb").over(Window.partitionBy(*keys, window_start).orderBy("_f"))
         points = points.withColumn("_lo", F.coalesce(prev, F.lit(-(2**31))))
         covered = F.filter("_parts", lambda p: (p["b"] > F.col("_lo")) & (p["b"] <= F.col("_fb")))
-        out = points.select(*keys, window_start, "_f", "fire_batch", covered.alias("_cov")) \
+        out = points.select(*keys, window_start, "_f", "fire_batch", "first_batch", covered.alias("_cov")) \
             .where(F.aggregate("_cov", F.lit(0).cast("long"), lambda a, p: a + p["_n"]) > 0)
     else:
         covered = F.filter("_parts", lambda p: p["b"] <= F.col("_fb"))
-        out = points.select(*keys, window_start, "_f", "fire_batch", covered.alias("_cov"))
+        out = points.select(*keys, window_start, "_f", "fire_batch", "first_batch", covered.alias("_cov"))
     return out.select(*keys, window_start, from_micros(F.col("_f")).alias("fire_ts"),
-                      _null_sum(F.col("_cov")).alias("total"), "fire_batch")
+                      _null_sum(F.col("_cov")).alias("total"), "fire_batch", "first_batch")

@@ -3,6 +3,10 @@
 Each job reads its inputs as streams with declared schemas, keeps its progress in a
 checkpoint below the shared checkpoint folder and writes a durable table; running it
 again with the same checkpoint resumes where it stopped and adds nothing twice.
+
+Jobs that must count every delivery once, however late it or its copy arrives, keep the keys
+they have seen in Spark's state store.  That state grows with the stream; for long streams
+use the RocksDB store, which holds it on disk.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.scalars import epoch_micros, format_ts, from_micros
 from tidewater.operators import merges
-from tidewater.operators.common import bounded_broadcast, distinct_deliveries
+from tidewater.operators.common import bounded_broadcast
 from tidewater.operators.windows import tumbling_start
 from tidewater.session import run_dir
 from tidewater.sources.messages import count_rejects, decode, decoded_rows
@@ -82,14 +86,12 @@ def ingest_topic(stream: DataFrame, table_dir: str, checkpoint_dir: str, max_bro
                  rejects_dir: str | None = None) -> None:
     """Consume a message stream once into a durable table of decoded rows.
 
-    Messages delivered twice are dropped by key; every micro-batch counts its broken
+    Messages delivered twice are dropped by key, whenever they come; every micro-batch counts its broken
     messages and fails as a whole when they exceed ``max_broken``, so nothing of it
     is committed.  Decoded rows of a batch go to that batch's own folder.
     """
-    unique = stream.withWatermark("broker_ts", "1 day").dropDuplicatesWithinWatermark(MESSAGE_KEY)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch.dropDuplicates(MESSAGE_KEY)).persist()
+        decoded = decode(batch).persist()
         try:
             broken = count_rejects(decoded, max_broken)
             write_batch(decoded_rows(decoded, MESSAGE_KEY), table_dir, batch_id)
@@ -99,13 +101,17 @@ def ingest_topic(stream: DataFrame, table_dir: str, checkpoint_dir: str, max_bro
         finally:
             decoded.unpersist()
 
-    for_each_batch(unique, handle, checkpoint_dir)
+    for_each_batch(stream.dropDuplicates(MESSAGE_KEY), handle, checkpoint_dir)
 
 
 def topic_to_table(spark: SparkSession, data_dir: str, max_broken: int = 1_000_000) -> DataFrame:
-    """Read the staff-name topic as a stream and keep every decoded row in a table."""
+    """Read the staff-name topic as a stream and keep every decoded row in a table.
+
+    Micro-batches are cut at a gigabyte of files, so the number of broken messages
+    allowed in each does not depend on the length of the topic.
+    """
     out = run_dir(spark, "topic_to_table")
-    ingest_topic(table_stream(spark, data_dir, "topic_messages"), f"{out}/table", f"{out}/checkpoint",
+    ingest_topic(table_stream(spark, data_dir, "topic_messages", bytes_per_batch=1 << 30), f"{out}/table", f"{out}/checkpoint",
                  max_broken, f"{out}/rejects")
     return spark.read.schema(TOPIC_ROWS).parquet(f"{out}/table").select(*[c.split(" ")[0] for c in TOPIC_ROWS.split(", ")])
 
@@ -118,13 +124,10 @@ SALARY_STATES = ("emp_id int, name string, salary_sum decimal(19,2), row_count b
 
 def maintain_salary_view(stream: DataFrame, states_dir: str, checkpoint_dir: str) -> None:
     """Keep partial salary states per micro-batch; a replayed batch overwrites its own states."""
-    unique = stream.withWatermark("insert_ts", "1 day").dropDuplicatesWithinWatermark(["seq"])
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        states = merges.aggregate_states(batch.dropDuplicates(["seq"]), ["emp_id", "name"], "salary")
-        write_batch(states, states_dir, batch_id)
+        write_batch(merges.aggregate_states(batch, ["emp_id", "name"], "salary"), states_dir, batch_id)
 
-    for_each_batch(unique, handle, checkpoint_dir)
+    for_each_batch(stream.dropDuplicates(["seq"]), handle, checkpoint_dir)
 
 
 def read_salary_view(spark: SparkSession, states_dir: str) -> DataFrame:
@@ -143,15 +146,14 @@ def staff_salary_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- change-log merge --------------------------------------------------------------------------
 
-MANIFEST = "work_place string, v long"
+MANIFEST = "bucket int, v long"
+CHANGELOG_KEYS = ["work_place", "emp_id", "name"]
 
 
-def _manifest(spark: SparkSession, target_dir: str, before: int | None = None) -> tuple[int | None, DataFrame]:
-    """The latest committed manifest (optionally the latest before batch ``before``)."""
+def _manifest(spark: SparkSession, target_dir: str) -> tuple[int | None, DataFrame]:
+    """The batch id and rows of the latest committed manifest."""
     try:
         stored = spark.read.schema(MANIFEST + ", batch_id long").parquet(f"{target_dir}/manifests")
-        if before is not None:
-            stored = stored.where(F.col("batch_id") < before)
         latest = stored.agg(F.max("batch_id")).first()[0]
     except AnalysisException:
         latest = None
@@ -161,47 +163,42 @@ def _manifest(spark: SparkSession, target_dir: str, before: int | None = None) -
 
 
 def read_current_state(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Rows of the current state: in each city, the version the latest manifest names."""
+    """Rows of the current state: in each bucket, the version the latest manifest names."""
     _, manifest = _manifest(spark, target_dir)
-    stored = spark.read.schema(SCHEMAS["staff_log"] + ", v long").parquet(f"{target_dir}/data")
-    return stored.join(bounded_broadcast(manifest), on=["work_place", "v"], how="left_semi").select(*STAFF_COLUMNS)
+    stored = spark.read.schema(SCHEMAS["staff_log"] + ", v long, bucket int").parquet(f"{target_dir}/data")
+    return stored.join(bounded_broadcast(manifest), on=["bucket", "v"], how="left_semi").select(*STAFF_COLUMNS)
 
 
-def merge_changelog(stream: DataFrame, target_dir: str, checkpoint_dir: str) -> None:
+def merge_changelog(stream: DataFrame, target_dir: str, checkpoint_dir: str, buckets: int = 64) -> None:
     """Merge each micro-batch of a change log into a current-state table.
 
-    Only the cities (partitions) a batch touches are rewritten: their current rows plus
-    the batch's rows are collapsed per key and version and written as a new version
-    folder named by the batch id.  A manifest with one row per city, written last,
-    names each city's current version, so readers switch atomically and a replayed
-    batch, whose manifest already exists, changes nothing.
+    Which rows of a key remain depends on all of its rows, cancelled ones too, so the
+    distinct log rows are stored, dealt into ``buckets`` by a hash of the key.  Each
+    micro-batch collapses the buckets it touches anew from the stored log and writes them
+    as a new version folder named by the batch id; the result does not depend on the order
+    of arrival.  A manifest with one row per bucket, written last, names each bucket's
+    current version, so readers switch atomically and a replayed batch, whose manifest
+    already exists, changes nothing.  Choose ``buckets`` so that one fits a task.
     """
     spark = stream.sparkSession
-    keys = ["work_place", "emp_id", "name"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done, _ = _manifest(spark, target_dir)
+        done, previous = _manifest(spark, target_dir)
         if done is not None and done >= batch_id:
             return
-        rows = batch.dropDuplicates(["seq"]).select(*STAFF_COLUMNS).persist()
-        try:
-            touched = [r[0] for r in rows.select("work_place").distinct().collect()]
-            _, previous = _manifest(spark, target_dir, before=batch_id)
-            merged = rows
-            if done is not None:
-                stored = spark.read.schema(SCHEMAS["staff_log"] + ", v long").parquet(f"{target_dir}/data")
-                current = stored.where(F.col("work_place").isin(touched)) \
-                    .join(bounded_broadcast(previous), on=["work_place", "v"], how="left_semi").select(*STAFF_COLUMNS)
-                merged = current.unionByName(rows).dropDuplicates(["seq"])
-            merges.versioned_collapse(merged, keys).select(*STAFF_COLUMNS) \
-                .write.mode("overwrite").partitionBy("work_place").parquet(f"{target_dir}/data/v={batch_id}")
-            moved = spark.createDataFrame([(w, batch_id) for w in touched], MANIFEST)
-            kept = previous.where(~F.col("work_place").isin(touched))
-            write_batch(kept.unionByName(moved), f"{target_dir}/manifests", batch_id)
-        finally:
-            rows.unpersist()
+        placed = batch.select(*STAFF_COLUMNS, F.pmod(F.hash(*CHANGELOG_KEYS), F.lit(buckets)).alias("bucket"))
+        placed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{target_dir}/log/batch_id={batch_id}")
+        log = spark.read.schema(SCHEMAS["staff_log"] + ", batch_id long, bucket int").parquet(f"{target_dir}/log")
+        # At most one number per bucket.
+        touched = [r[0] for r in log.where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]
+        rows = log.where(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id)).select(*STAFF_COLUMNS, "bucket")
+        # Dealt by bucket once; the collapse and the folders both keep that partitioning.
+        merges.versioned_collapse(rows.repartition("bucket"), ["bucket", *CHANGELOG_KEYS]) \
+            .write.mode("overwrite").partitionBy("bucket").parquet(f"{target_dir}/data/v={batch_id}")
+        moved = spark.createDataFrame([(b, batch_id) for b in touched], MANIFEST)
+        write_batch(previous.where(~F.col("bucket").isin(touched)).unionByName(moved), f"{target_dir}/manifests", batch_id)
 
-    for_each_batch(stream, handle, checkpoint_dir)
+    for_each_batch(stream.dropDuplicates(["seq"]), handle, checkpoint_dir)
 
 
 def latest_version(spark: SparkSession, target_dir: str) -> int | None:
@@ -228,13 +225,14 @@ def window_sum_stream(stream: DataFrame, state_dir: str, checkpoint_dir: str, si
 
     The watermark history (highest event time per delivery batch) is stored with the
     partial sums, so a row is judged against the watermark of all earlier delivery
-    batches even when they came in earlier micro-batches.  Only partial sums are
-    stored; the window totals are their sums.
+    batches even when they came in earlier micro-batches.  Copies of a row are dropped
+    in whatever micro-batch they come.  Only partial sums are stored; the window totals
+    are their sums.
     """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = distinct_deliveries(batch).persist()
+        rows = batch.persist()
         try:
             seen = rows.groupBy("batch").agg(F.max("ts").alias("batch_max_ts"))
             try:
@@ -256,7 +254,7 @@ def window_sum_stream(stream: DataFrame, state_dir: str, checkpoint_dir: str, si
         finally:
             rows.unpersist()
 
-    for_each_batch(stream, handle, checkpoint_dir)
+    for_each_batch(stream.dropDuplicates(["seq"]), handle, checkpoint_dir)
 
 
 def read_window_sums(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -285,53 +283,59 @@ def continuous_trigger_stream(stream: DataFrame, state_dir: str, panes_dir: str,
                               delay_us: int = 2 * MINUTE, purging: bool = False) -> None:
     """Continuous-trigger panes of a watermarked stream, appended as they fire.
 
-    Every micro-batch stores its partial sums and its watermark history, then
-    appends the panes whose fire batch falls in this micro-batch.  Only windows the
-    previous watermark had not yet closed are re-evaluated, so the work per batch
-    follows the open windows, as a state store would.  When the available input is
-    consumed the watermark becomes unbounded and the remaining panes are appended.
+    Every micro-batch stores its partial sums and its watermark history, then appends the
+    panes of the delivery batches that are complete.  The newest delivery batch may go on
+    in the next micro-batch, so its panes wait until a later one has begun.  A pane belongs
+    to the batch whose watermark reaches its fire point, or to the batch of the window's
+    first row if that comes later.  Only windows the watermark had not closed before are
+    read, by day.  When the available input is consumed the watermark becomes unbounded
+    and the remaining panes are written, to be replaced if the stream goes on.
     """
     spark = stream.sparkSession
     from tidewater.operators.panes import continuous_partials, panes_from_partials
     from tidewater.operators.watermarks import batch_watermarks
 
-    def watermarks():
-        history = spark.read.schema(CONTINUOUS_HISTORY + ", batch_id long").parquet(f"{state_dir}/history")
-        return batch_watermarks(history.select("batch", F.col("batch_max_ts").alias("ts"))
-                                .unionByName(history.select("batch", F.col("batch_min_ts").alias("ts"))),
-                                delay_us)
+    def history():
+        return spark.read.schema(CONTINUOUS_HISTORY + ", batch_id long").parquet(f"{state_dir}/history")
+
+    def open_panes(wm: DataFrame, begun: int | None) -> DataFrame:
+        """Panes of the windows still open after the batches before ``begun``; ``due`` is the batch each belongs to."""
+        parts = spark.read.schema(CONTINUOUS_PARTIALS + ", batch_id long, day date").parquet(f"{state_dir}/partials")
+        closed = None if begun is None else wm.where(F.col("batch") < begun).agg(F.max("wm_after")).first()[0]
+        if closed is not None:
+            start = from_micros(epoch_micros(F.lit(closed)) - F.lit(size_us))
+            parts = parts.where((F.col("day") >= F.to_date(start)) & (F.col("window_start") > start))
+        fired = panes_from_partials(parts.drop("batch_id", "day"), wm, ["id"], "window_start", size_us, interval_us, purging)
+        return fired.withColumn("due", F.when(F.col("fire_batch").isNotNull(), F.greatest("fire_batch", "first_batch")))
 
-    def partials():
-        return spark.read.schema(CONTINUOUS_PARTIALS + ", batch_id long").parquet(f"{state_dir}/partials") \
-            .drop("batch_id")
+    def watermarks(seen: DataFrame) -> DataFrame:
+        return batch_watermarks(seen.select("batch", F.explode(F.array("batch_max_ts", "batch_min_ts")).alias("ts")), delay_us)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = distinct_deliveries(batch).persist()
+        rows = batch.persist()
         try:
-            seen = rows.groupBy("batch").agg(F.max("ts").alias("batch_max_ts"), F.min("ts").alias("batch_min_ts"))
-            write_batch(seen, f"{state_dir}/history", batch_id)
-            wm = watermarks()
-            span = seen.agg(F.min("batch"), F.max("batch")).first()
-            judged = rows.join(wm.select("batch", "wm_before"), on="batch")
-            start = tumbling_start("ts", size_us)
-            window_end = from_micros(epoch_micros(start) + F.lit(size_us))
-            kept = judged.withColumn("window_start", start) \
+            write_batch(rows.groupBy("batch").agg(F.max("ts").alias("batch_max_ts"), F.min("ts").alias("batch_min_ts")),
+                        f"{state_dir}/history", batch_id)
+            seen = history()
+            wm = watermarks(seen)
+            window_end = from_micros(epoch_micros("window_start") + F.lit(size_us))
+            kept = rows.join(wm.select("batch", "wm_before"), on="batch").withColumn("window_start", tumbling_start("ts", size_us)) \
                 .where(F.col("wm_before").isNull() | (window_end > F.col("wm_before")))
-            write_batch(continuous_partials(kept, ["id"], "window_start", "count"), f"{state_dir}/partials", batch_id)
-            closed = wm.where(F.col("batch") < span[0]).agg(F.max("wm_after")).first()[0]
-            open_parts = partials()
-            if closed is not None:
-                open_parts = open_parts.where(from_micros(epoch_micros("window_start") + F.lit(size_us)) > F.lit(closed))
-            fired = panes_from_partials(open_parts, wm, ["id"], "window_start", size_us, interval_us, purging)
-            write_batch(fired.where(F.col("fire_batch").between(span[0], span[1])).drop("fire_batch"),
-                        panes_dir, batch_id)
+            continuous_partials(kept, ["id"], "window_start", "count").withColumn("day", F.to_date("window_start")) \
+                .write.mode("overwrite").partitionBy("day").parquet(f"{state_dir}/partials/batch_id={batch_id}")
+            begun, newest = seen.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("batch"))), F.max("batch")).first()
+            due = F.col("due") < F.lit(newest)
+            if begun is not None:
+                due &= F.col("due") >= F.lit(begun)
+            write_batch(open_panes(wm, begun).where(due).drop("fire_batch", "first_batch", "due"), panes_dir, batch_id)
         finally:
             rows.unpersist()
 
-    for_each_batch(stream, handle, checkpoint_dir)
-    final = panes_from_partials(partials(), watermarks(), ["id"], "window_start", size_us, interval_us, purging)
-    final.where(F.col("fire_batch").isNull()).drop("fire_batch").write.mode("overwrite") \
-        .parquet(f"{panes_dir}/end_of_input")
+    for_each_batch(stream.dropDuplicates(["seq"]), handle, checkpoint_dir)
+    seen = history()
+    newest = seen.agg(F.max("batch")).first()[0]
+    rest = open_panes(watermarks(seen), newest).where(F.col("due").isNull() | (F.col("due") >= F.lit(newest)))
+    rest.drop("fire_batch", "first_batch", "due").write.mode("overwrite").parquet(f"{panes_dir}/end_of_input")
 
 
 def read_panes(spark: SparkSession, panes_dir: str) -> DataFrame:

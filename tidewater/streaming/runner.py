@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.sources.tables import SCHEMAS
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None,
+                 bytes_per_batch: int | None = None) -> DataFrame:
     """Read table ``name`` (Parquet files in ``data_dir``) as a stream with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # As a pattern, the path reads a table stored as one file and one stored as a folder of files alike.
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
