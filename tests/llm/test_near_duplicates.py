@@ -69,3 +69,16 @@ def test_documents(spark, data_root):
     # Texts that repeat their own shingles are compared by weight, so only they may differ.
     repeats = {i for i, t in docs if len(w := (t or "").split()) - 4 > len({tuple(w[k : k + 5]) for k in range(len(w) - 4)})}
     assert all(got[i] == want[i] for i in got if i not in repeats)
+
+
+def test_chains_of_edits_stay_one_class(spark):
+    """Each text resembles the one before it only, so most links run between texts that are no hub."""
+    draw = random.Random(8)
+    docs = []
+    for chain in range(6):
+        words = [f"w{draw.randrange(100000)}" for _ in range(300)]
+        for _ in range(25):
+            docs.append((len(docs), " ".join(words)))
+            words = edited(draw, words, 5).split()
+    got = near_duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == classes_by_brute_force(docs)

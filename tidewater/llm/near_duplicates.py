@@ -9,9 +9,11 @@ where no shingle repeats.
 Registers are banded, and texts that share a band are candidates.  In each bucket the text
 that has most company over all of its bands (in a family of edited copies, the original) is
 the hub, and the others are compared with it exactly, not with each other: a bucket of n
-texts costs n comparisons.  A text unlike all of its hubs is then compared
-with those in its buckets whose other bands are most like its own.  Groups are the connected
-classes of these links.
+texts costs n comparisons.  These links form groups.
+Where a bucket still holds several groups, every text outside its main group meets all texts
+of the other groups: sketches of further registers rule out those that are clearly unlike, the
+rest are compared exactly.  So no pair in a common bucket is left undecided unless its texts
+are in one class already.
 
 Defined results: equal texts are one class whatever their length; a text of fewer than five
 words is one shingle; null and wordless texts are classes of their own.  A class is named by
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.links import components
@@ -37,6 +39,10 @@ SIMILARITY = 0.8
 # 16 bands of 4 registers: two texts of similarity 0.8 share one with probability 0.9998.
 BANDS, BAND_SIZE = 16, 4
 REGISTERS = BANDS * BAND_SIZE
+# A sketch keeps 2 bits of each of 512 registers.  In texts of similarity 0.8, 77 of them differ on average, and more than 109 in one pair of 30,000.
+SKETCH_REGISTERS = 512
+SKETCH_DIFFERENCES = 109
+
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,13 +59,13 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (both >> np.uint64(32)).astype(np.int64), (both & np.uint64(0xFFFFFFFF)).astype(np.uint32), count
 
 
-def registers(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+def registers(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int, count: int = REGISTERS) -> np.ndarray:
     """The shingle that arrives first in each register of each text (a matrix of 32-bit hashes).
 
     Registers of texts without shingles hold the largest number.
     """
     # The high half of an entry is the arrival time (positive floats order like their bits), the low half the shingle.
-    first = np.full(texts * REGISTERS, 0x7F800000FFFFFFFF, np.uint64)
+    first = np.full(texts * count, 0x7F800000FFFFFFFF, np.uint64)
     seed = mix(shingle.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
     time, turn = np.zeros(len(text)), 0
     while len(text):
@@ -67,11 +73,11 @@ def registers(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts:
         draw = mix(seed + np.uint64(turn * 0xD1B54A32D192ED03 & 0xFFFFFFFFFFFFFFFF))
         time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)) / weight
         entry = time.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32) | shingle
-        np.minimum.at(first, text * REGISTERS + (draw & np.uint64(REGISTERS - 1)).astype(np.int64), entry)
-        latest = (first.reshape(-1, REGISTERS).max(axis=1) >> np.uint64(32)).astype(np.uint32).view(np.float32)
+        np.minimum.at(first, text * count + (draw & np.uint64(count - 1)).astype(np.int64), entry)
+        latest = (first.reshape(-1, count).max(axis=1) >> np.uint64(32)).astype(np.uint32).view(np.float32)
         open_ = time <= latest[text]
         text, shingle, weight, seed, time = text[open_], shingle[open_], weight[open_], seed[open_], time[open_]
-    return (first & np.uint64(0xFFFFFFFF)).reshape(-1, REGISTERS)
+    return (first & np.uint64(0xFFFFFFFF)).reshape(-1, count)
 
 
 def band_keys(docs: DataFrame) -> DataFrame:
@@ -133,6 +139,46 @@ def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "ca", "sb", "cb").mapInArrow(run, "a long, b long, linked boolean")
 
 
+def with_sketches(sets: DataFrame) -> DataFrame:
+    """(id, sketch) of packed shingle sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "shingles"):
+            rows = [(np.frombuffer(x, np.uint32), np.frombuffer(n, np.uint32) if n else np.ones(len(x) // 4, np.uint32)) for x, n in zip(batch.column("shingles").to_pylist(), batch.column("counts").to_pylist(), strict=True)]
+            shingle, weight = (np.concatenate(x) for x in zip(*rows, strict=True))
+            found = registers(np.repeat(np.arange(len(rows)), [len(x) for x, _ in rows]), shingle, weight, len(rows), SKETCH_REGISTERS)
+            short = ((found & np.uint64(3)).reshape(len(rows), -1, 32) << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64).view(np.int64)
+            sketch = pa.ListArray.from_arrays(pa.array(np.arange(0, short.size + 1, short.shape[1]), pa.int32()), pa.array(short.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sketch], ["id", "sketch"])
+
+    return sets.mapInArrow(run, "id long, sketch array<long>")
+
+
+def sketch_differences(a: str, b: str) -> Column:
+    """How many registers differ between the sketches in two columns."""
+    def differ(i: int) -> Column:
+        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+
+    return sum((differ(i) for i in range(1, SKETCH_REGISTERS // 32)), differ(0))
+
+
+def between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts in a common bucket but not in a common group whose sketches allow similarity.
+
+    ``members`` are (id, band), ``groups`` (id, group_id) the groups so far.  Each such pair has
+    a text outside its bucket's largest group, so only those texts ask.
+    """
+    placed = members.select("id", "band").join(groups, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
+    sizes = placed.groupBy("band", "group_id").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "group_id")).alias("main"), F.count("*").alias("groups"))
+    mixed = placed.join(sizes.where("groups > 1"), "band").select("id", "band", "group_id", (F.col("group_id") != F.col("main.group_id")).alias("asks")).checkpoint()
+    mixed = mixed.join(with_sketches(sets.join(mixed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")), "id").checkpoint()
+    asking = mixed.where("asks").select(F.col("id").alias("a"), "band", F.col("group_id").alias("group_a"), F.col("sketch").alias("sketch_a"))
+    others = mixed.select(F.col("id").alias("b"), F.col("band").alias("band_b"), F.col("group_id").alias("group_b"), F.col("sketch").alias("sketch_b"), F.col("asks").alias("asks_b"))
+    # Two asking texts would find each other twice.
+    allowed = (F.col("band") == F.col("band_b")) & (F.col("group_a") != F.col("group_b")) & (~F.col("asks_b") | (F.col("a") < F.col("b"))) & (sketch_differences("sketch_a", "sketch_b") <= SKETCH_DIFFERENCES)
+    return asking.join(others, allowed).select("a", "b").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Class of every document of (doc_id, text): ``doc_id, class_id``, one row for each row."""
     spark = docs.sparkSession
@@ -151,16 +197,11 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     involved = members.select(F.col("id").alias("doc_id")).distinct()
     sets = shingle_sets(docs.join(involved, "doc_id").dropDuplicates(["doc_id"])).checkpoint()
     decided = similar(pairs, sets, least).checkpoint()
-    # Texts unlike all of their hubs meet the members of their buckets that agree with them in most of the next bands.
-    alone = decided.groupBy("a").agg(F.max("linked").alias("linked")).where("not linked").select(F.col("a").alias("id"), F.lit(True).alias("alone"))
-    open_ = members.join(members.join(alone, "id", "left_semi").select("band").distinct(), "band", "left_semi").join(alone, "id", "left").join(texts.select("id", "bands"), "id")
-    turn = F.array_position("bands", F.col("band")).cast("int")
-    in_order = Window.partitionBy("band").orderBy(F.concat(F.slice("bands", turn, F.lit(BANDS)), F.slice("bands", F.lit(1), turn - 1)), "id")
-    beside = [f("id", n).over(in_order) for f in (F.lag, F.lead) for n in (1, 2)]
-    rest = (open_.select(F.col("id").alias("a"), "alone", F.array(*beside).alias("near")).where("alone").select("a", F.explode("near").alias("b"))
-            .where("b is not null and a <> b").distinct().join(decided, ["a", "b"], "left_anti"))
-    linked = decided.unionByName(similar(rest, sets, least)).where("linked")
-    groups = components(linked.select("a", "b"))
+    groups = components(decided.where("linked").select("a", "b")).checkpoint()
+    known = decided.select("a", "b").union(decided.select("b", "a"))
+    more = similar(between_groups(members, groups, sets).join(known, ["a", "b"], "left_anti"), sets, least).where("linked").select("a", "b")
+    # Every group is one node now: its links are those to its first text.
+    groups = components(more.union(groups.select(F.col("id").alias("a"), F.col("group_id").alias("b"))))
     names = texts.select("copy", "id").join(groups, "id", "left").select("copy", F.coalesce("group_id", "id").alias("named"))
     return keys.join(names, "copy", "left").select("doc_id", F.coalesce(F.when(F.col("bands").isNotNull(), F.col("named")), "doc_id").alias("class_id"))
 

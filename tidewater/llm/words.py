@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 # The separators are the ASCII white space characters, 0x20 and 0x09 to 0x0D.
@@ -150,13 +151,12 @@ def anchors(words: Words, length: int, span: int) -> Anchors:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each part hold about ``limit`` bytes (at least one row)."""
+    """Cut batches so that the texts (or binary values) of each part hold about ``limit`` bytes (at least one row)."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = batch.column(column).fill_null("").cast(pa.large_string())
-        ends = np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset + 1 : sizes.offset + len(sizes) + 1]
-        base, row = int(np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset]), 0
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        base, row = 0, 0
         while row < batch.num_rows:
             stop = max(row + 1, int(np.searchsorted(ends, base + limit, side="right")))
             yield batch.slice(row, stop - row)
