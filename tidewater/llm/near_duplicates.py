@@ -39,9 +39,9 @@ SIMILARITY = 0.8
 # 16 bands of 4 registers: two texts of similarity 0.8 share one with probability 0.9998.
 BANDS, BAND_SIZE = 16, 4
 REGISTERS = BANDS * BAND_SIZE
-# A sketch keeps 2 bits of each of 512 registers.  In texts of similarity 0.8, 77 of them differ on average, and more than 109 in one pair of 30,000.
-SKETCH_REGISTERS = 512
-SKETCH_DIFFERENCES = 109
+# A sketch keeps 2 bits of each of 1024 registers.  In texts of similarity 0.8, 154 of them differ on average, and more than 199 in one pair of 30,000.
+SKETCH_REGISTERS = 1024
+SKETCH_DIFFERENCES = 199
 
 
 
@@ -162,21 +162,24 @@ def sketch_differences(a: str, b: str) -> Column:
     return sum((differ(i) for i in range(1, SKETCH_REGISTERS // 32)), differ(0))
 
 
-def between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, bands: DataFrame) -> DataFrame:
     """Pairs (a, b) of texts in a common bucket but not in a common group whose sketches allow similarity.
 
-    ``members`` are (id, band), ``groups`` (id, group_id) the groups so far.  Each such pair has
-    a text outside its bucket's largest group, so only those texts ask.
+    ``members`` are (id, band), ``groups`` (id, group_id) the groups so far, ``bands`` (id, bands).
+    Each such pair has a text outside its bucket's largest group, so only those texts ask.  A
+    pair with several common bands is found in the first of them only.
     """
     placed = members.select("id", "band").join(groups, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
     sizes = placed.groupBy("band", "group_id").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "group_id")).alias("main"), F.count("*").alias("groups"))
     mixed = placed.join(sizes.where("groups > 1"), "band").select("id", "band", "group_id", (F.col("group_id") != F.col("main.group_id")).alias("asks")).checkpoint()
-    mixed = mixed.join(with_sketches(sets.join(mixed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")), "id").checkpoint()
-    asking = mixed.where("asks").select(F.col("id").alias("a"), "band", F.col("group_id").alias("group_a"), F.col("sketch").alias("sketch_a"))
-    others = mixed.select(F.col("id").alias("b"), F.col("band").alias("band_b"), F.col("group_id").alias("group_b"), F.col("sketch").alias("sketch_b"), F.col("asks").alias("asks_b"))
+    mixed = mixed.join(with_sketches(sets.join(mixed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")), "id")
+    mixed = mixed.join(bands, "id").withColumn("earlier", F.slice("bands", F.lit(1), F.array_position("bands", F.col("band")).cast("int") - 1)).drop("bands").checkpoint()
+    asking = mixed.where("asks").select(F.col("id").alias("a"), "band", F.col("group_id").alias("group_a"), F.col("sketch").alias("sketch_a"), F.col("earlier").alias("earlier_a"))
+    others = mixed.select(F.col("id").alias("b"), F.col("band").alias("band_b"), F.col("group_id").alias("group_b"), F.col("sketch").alias("sketch_b"), F.col("asks").alias("asks_b"), F.col("earlier").alias("earlier_b"))
     # Two asking texts would find each other twice.
-    allowed = (F.col("band") == F.col("band_b")) & (F.col("group_a") != F.col("group_b")) & (~F.col("asks_b") | (F.col("a") < F.col("b"))) & (sketch_differences("sketch_a", "sketch_b") <= SKETCH_DIFFERENCES)
-    return asking.join(others, allowed).select("a", "b").distinct()
+    allowed = ((F.col("band") == F.col("band_b")) & (F.col("group_a") != F.col("group_b")) & (~F.col("asks_b") | (F.col("a") < F.col("b")))
+               & (sketch_differences("sketch_a", "sketch_b") <= SKETCH_DIFFERENCES) & ~F.arrays_overlap("earlier_a", "earlier_b"))
+    return asking.join(others, allowed).select("a", "b")
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -199,7 +202,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     decided = similar(pairs, sets, least).checkpoint()
     groups = components(decided.where("linked").select("a", "b")).checkpoint()
     known = decided.select("a", "b").union(decided.select("b", "a"))
-    more = similar(between_groups(members, groups, sets).join(known, ["a", "b"], "left_anti"), sets, least).where("linked").select("a", "b")
+    more = similar(between_groups(members, groups, sets, texts.select("id", "bands")).join(known, ["a", "b"], "left_anti"), sets, least).where("linked").select("a", "b")
     # Every group is one node now: its links are those to its first text.
     groups = components(more.union(groups.select(F.col("id").alias("a"), F.col("group_id").alias("b"))))
     names = texts.select("copy", "id").join(groups, "id", "left").select("copy", F.coalesce("group_id", "id").alias("named"))
