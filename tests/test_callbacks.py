@@ -3,7 +3,7 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tests.helpers import at, rows
+from tests.helpers import at, naive, rows
 from tidewater.operators.callbacks import (
     FIRE_AND_PURGE,
     Trigger,
@@ -130,3 +130,39 @@ def test_eviction_after_the_function_affects_later_panes_only(spark):
     assert rows(after, "batch", "events", "total") == [(1, 3, 7), (2, 3, 14), (3, 3, 28)]
     before = panes_with_eviction(df, ["id"], "window_start", "count", schema, keep_before=newest_two)
     assert rows(before, "batch", "events", "total") == [(1, 2, 6), (2, 2, 12), (3, 2, 24)]
+
+
+def _deliveries(spark, data):
+    """Rows (seq, batch, event time, arrival time) of one user, each with a count of 1."""
+    return spark.createDataFrame([(s, 1, at("2024-03-01", t), 1, at("2024-03-01", a), b) for s, b, t, a in data], EVENTS + ", batch int")
+
+
+def test_panes_time_out_by_their_own_first_row(spark):
+    from tidewater.plans.custom import count_or_timeout_panes
+
+    # The first pane fills up (50 rows) at 10:04; the second starts at 10:09 and may wait until 10:19.
+    data = [(i, 1, "10:00", "10:00") for i in range(49)] + [(49, 1, "10:04", "10:04"), (50, 1, "10:09", "10:09"), (51, 1, "10:12", "10:12")]
+    out = count_or_timeout_panes(_deliveries(spark, [*data, (52, 1, "10:30", "10:30"), (52, 1, "10:30", "10:30")]))
+    assert rows(out, "pane", "reason", "fire_ts", "events") == [
+        (0, "element", naive(at("2024-03-01", "10:04")), 50), (1, "processing_time", naive(at("2024-03-01", "10:19")), 2),
+        (2, "processing_time", naive(at("2024-03-01", "10:40")), 1)]
+
+
+def test_window_end_timers_follow_the_watermark_of_all_rows(spark):
+    from tidewater.plans.custom import count_or_timeout_panes
+
+    # Batch 1 takes the watermark past 11:00, so the hour's last row meets a closed window and makes a late pane.
+    data = [(1, 1, "10:58", "10:58"), (2, 1, "11:05", "11:05"), (3, 2, "10:59", "11:07")]
+    out = count_or_timeout_panes(_deliveries(spark, data)).where(F.hour("window_start") == 10)
+    assert rows(out, "pane", "reason", "events") == [(0, "event_time", 1), (1, "event_time", 1)]
+
+
+def test_state_is_dropped_for_every_closed_window(spark):
+    from tidewater.plans.custom import firings_with_state
+
+    data = [(1, 1, "10:10", "10:10"), (2, 2, "10:50", "10:50"), (3, 3, "11:40", "11:40"), (4, 4, "12:10", "12:10"), (5, 5, "12:50", "12:50")]
+    out = firings_with_state(_deliveries(spark, data))
+    got = rows(out.withColumn("h", F.hour("window_start")), "h", "batch", "closed", "firings", "window_total", "key_total", "windows_closed")
+    # The watermark (30 minutes back) passes 11:00 with batch 3 and 12:00 with batch 5; 13:00 is never passed.
+    assert got == sorted([(10, 1, False, 1, 1, 1, 0), (10, 2, False, 2, 2, 2, 0), (11, 3, False, 1, 1, 3, 0), (10, 2, True, 2, 2, 3, 1),
+                          (12, 4, False, 1, 1, 4, 1), (12, 5, False, 2, 2, 5, 1), (11, 3, True, 1, 1, 5, 2)])

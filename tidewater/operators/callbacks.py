@@ -2,18 +2,18 @@
 
 Column expressions come first everywhere in this library; these operators are
 the escape hatch for rules that only user code can state.  Python runs on the
-executors through ``applyInPandas``, one call per (key, window) or per key over
-pre-aggregated panes, so no call ever sees more than one window's rows or one
-key's pane summaries.
+executors: triggers and keyed state walk sorted partitions and hold only the state
+of one window or key; functions over whole windows get one window's rows a call.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import groupby, islice
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,14 +40,21 @@ class TriggerContext:
     def register_processing_time_timer(self, t: int) -> None:
         self.processing_timers.add(t)
 
+    def delete_event_time_timer(self, t: int) -> None:
+        self.event_timers.discard(t)
+
+    def delete_processing_time_timer(self, t: int) -> None:
+        self.processing_timers.discard(t)
+
 
 class Trigger:
     """Base class of user triggers.  Times are microseconds since the epoch.
 
-    ``on_element`` runs for every row in arrival order; ``on_event_time`` and
-    ``on_processing_time`` run when a registered timer is passed by the window's
-    event-time watermark or by the arrival clock.  Each returns one of
-    ``CONTINUE``, ``FIRE``, ``PURGE`` or ``FIRE_AND_PURGE``.
+    ``on_element`` runs for every row in order; ``on_event_time`` and
+    ``on_processing_time`` run when a registered timer is passed by the watermark or
+    by the arrival clock.  Each returns one of ``CONTINUE``, ``FIRE``, ``PURGE`` or
+    ``FIRE_AND_PURGE``.  Timers belong to the window, not to a pane: a trigger that
+    purges deletes those it no longer wants.
     """
 
     def on_element(self, row, ctx: TriggerContext) -> str:
@@ -60,99 +67,98 @@ class Trigger:
         return CONTINUE
 
 
-def _fire_window(make_trigger, value, delay_us, group: dict, start: int, end: int) -> list[tuple]:
-    """Run a fresh trigger over one window's rows (already in arrival order)."""
-    ctx = TriggerContext(start, end)
-    trigger = make_trigger()
-    pane: list = []
-    out: list[tuple] = []
-    watermark = None
+class _OpenWindow:
+    """One window's trigger, timers and open pane.  Only the pane's count and sum are held."""
+
+    def __init__(self, trigger: Trigger, start: int, end: int, delay_us: int):
+        self.trigger, self.ctx, self.delay_us = trigger, TriggerContext(start, end), delay_us
+        self.events, self.total, self.fired = 0, None, 0
 
-    def act(action, reason, at):
-        nonlocal pane
-        if action in (FIRE, FIRE_AND_PURGE) and pane:
-            vals = [v for v in (r[value] for r in pane) if v is not None and v == v]
-            out.append((len(out), reason, at, len(pane), int(sum(vals)) if vals else None))
+    def act(self, action: str, reason: str, at: int) -> Iterator[tuple]:
+        if action in (FIRE, FIRE_AND_PURGE) and self.events:
+            yield self.fired, reason, at, self.events, self.total
+            self.fired += 1
         if action in (PURGE, FIRE_AND_PURGE):
-            pane = []
-
-    names = list(group)
-    for values in zip(*group.values()):
-        row = dict(zip(names, values))
-        arrival = int(row["_arrival"])
-        for t in sorted(t for t in ctx.processing_timers if t <= arrival):
-            ctx.processing_timers.discard(t)
-            act(trigger.on_processing_time(t, ctx), "processing_time", t)
-        event = int(row["_event"])
-        watermark = event - delay_us if watermark is None else max(watermark, event - delay_us)
-        for t in sorted(t for t in ctx.event_timers if t <= watermark):
-            ctx.event_timers.discard(t)
-            act(trigger.on_event_time(t, ctx), "event_time", t)
-        pane.append(row)
-        act(trigger.on_element(row, ctx), "element", event)
-    for t in sorted(ctx.event_timers):
-        act(trigger.on_event_time(t, ctx), "end_of_input", t)
-    return out
-
-
-def _run_trigger_partition(keys, make_trigger, value, delay_us, batches):
-    """Walk a partition sorted by (keys, window, order); a window may span Arrow batches."""
-    columns = ["pane", "reason", "fire_us", "events", "total", *keys, "window_start_us"]
-    carry = None
+            self.events, self.total = 0, None
+
+    def advance(self, clock: float, watermark: float) -> Iterator[tuple]:
+        """Run the timers that the arrival clock or the watermark has passed, in the order they fell due.
+
+        The watermark trails the clock by its delay, so an event-time timer falls due that much later.
+        """
+        ctx = self.ctx
+        while due := ([(t, "processing_time", t) for t in ctx.processing_timers if t <= clock]
+                      + [(t + self.delay_us, "event_time", t) for t in ctx.event_timers if t <= watermark]):
+            _, kind, t = min(due)
+            if kind == "event_time":
+                ctx.delete_event_time_timer(t)
+                yield from self.act(self.trigger.on_event_time(t, ctx), kind, t)
+            else:
+                ctx.delete_processing_time_timer(t)
+                yield from self.act(self.trigger.on_processing_time(t, ctx), kind, t)
+
+    def add(self, row: dict, value: str) -> Iterator[tuple]:
+        yield from self.advance(row["_arrival"], row["_watermark"])
+        self.events += 1
+        if row[value] is not None and row[value] == row[value]:
+            self.total = (self.total or 0) + int(row[value])
+        yield from self.act(self.trigger.on_element(row, self.ctx), "element", row["_event"])
+
+
+def _rows(batches: Iterable[pd.DataFrame]) -> Iterator[dict]:
     for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        ident = pdf[[*keys, "_ws"]]
-        change = (ident != ident.shift()).any(axis=1).to_numpy()
-        cuts = [*np.flatnonzero(change).tolist(), len(pdf)]
-        carry = pdf.iloc[cuts[-2]:]
-        yield _emit(pdf, cuts[:-1], keys, make_trigger, value, delay_us, columns)
-    if carry is not None and not carry.empty:
-        yield _emit(carry.reset_index(drop=True), [0, len(carry)], keys, make_trigger, value, delay_us, columns)
-
-
-def _emit(pdf, cuts, keys, make_trigger, value, delay_us, columns) -> pd.DataFrame:
-    data = {c: pdf[c].to_numpy().tolist() for c in pdf.columns}
-    out = []
-    for lo, hi in zip(cuts[:-1], cuts[1:]):
-        group = {c: v[lo:hi] for c, v in data.items()}
-        start, end = int(data["_ws"][lo]), int(data["_we"][lo])
-        key_values = [data[k][lo] for k in keys]
-        for pane in _fire_window(make_trigger, value, delay_us, group, start, end):
-            out.append((*pane, *key_values, start))
-    return pd.DataFrame(out, columns=columns)
+        names = list(pdf.columns)
+        for values in zip(*(pdf[c].to_numpy().tolist() for c in names)):
+            yield dict(zip(names, values))
+
+
+def _frames(rows: Iterable[tuple], columns: Sequence[str], size: int = 10_000) -> Iterator[pd.DataFrame]:
+    rows = iter(rows)
+    while part := list(islice(rows, size)):
+        yield pd.DataFrame(part, columns=columns)
 
 
 def apply_trigger(df: DataFrame, keys: Sequence[str], ts: str, arrival: str, order: str,
                   size_us: int, value: str, make_trigger: Callable[[], Trigger],
-                  delay_us: int = 0) -> DataFrame:
+                  delay_us: int = 0, watermark: str | None = None) -> DataFrame:
     """Fire and purge tumbling windows by a user trigger.
 
-    Rows of each (key, window) reach the trigger in ``order``; event-time timers fire
-    once the window's watermark (highest event time minus ``delay_us``) passes them,
-    processing-time timers once a row arrives after them, and pending event-time
-    timers fire at the end of input.  One output row per fired pane.
+    Rows of each (key, window) reach the trigger in ``order``.  Column ``watermark`` is the
+    watermark of the whole stream when the row came in (``delay_us`` behind the highest
+    event time); event-time timers run once it has passed them, processing-time timers once
+    a row arrives after them.  The end of the input passes all timers that are left, in the
+    order they fall due.  One output row per fired pane; ``reason`` is what fired it.
 
     Rows are hash-partitioned by (key, window) and sorted, then each partition is
-    walked window by window in one Python call, so a hot key is spread over tasks by
-    its windows and no per-window call overhead is paid.
+    walked in one Python call that holds a count and a sum, so a hot key is spread over
+    tasks by its windows and a window may be of any size.
     """
     keys = list(keys)
     start = epoch_micros(ts) - F.pmod(epoch_micros(ts), F.lit(size_us))
-    rows = (df.select(*keys, F.col(value), start.alias("_ws"), (start + F.lit(size_us)).alias("_we"),
+    reached = epoch_micros(watermark) if watermark else F.lit(None).cast("long")
+    rows = (df.select(*keys, F.col(value), start.alias("_ws"),
                       epoch_micros(ts).alias("_event"), epoch_micros(arrival).alias("_arrival"),
-                      F.col(order).alias("_order"))
+                      F.coalesce(reached, F.lit(-(1 << 63))).alias("_watermark"), F.col(order).alias("_order"))
             .repartition(python_partitions(df.sparkSession), *keys, "_ws")
             .sortWithinPartitions(*keys, "_ws", "_order"))
     key_fields = [f"{df.schema[k].name} {df.schema[k].dataType.simpleString()}" for k in keys]
     schema = ", ".join(["pane bigint", "reason string", "fire_us bigint", "events bigint", "total bigint",
                         *key_fields, "window_start_us bigint"])
     ship_package(df.sparkSession)
-    fired = rows.mapInPandas(partial(_run_trigger_partition, keys, make_trigger, value, delay_us), schema)
-    return fired.select(*keys, from_micros("window_start_us").alias("window_start"), "pane", "reason",
-                        from_micros("fire_us").alias("fire_ts"), "events", "total")
+
+    def panes(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
+        for ident, window in groupby(_rows(batches), lambda row: (*(row[k] for k in keys), row["_ws"])):
+            opened = _OpenWindow(make_trigger(), ident[-1], ident[-1] + size_us, delay_us)
+            for row in window:
+                yield from ((*pane, *ident) for pane in opened.add(row, value))
+            yield from ((*pane, *ident) for pane in opened.advance(math.inf, math.inf))
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _frames(panes(batches), ["pane", "reason", "fire_us", "events", "total", *keys, "window_start_us"])
+
+    return rows.mapInPandas(run, schema).select(
+        *keys, from_micros("window_start_us").alias("window_start"), "pane", "reason",
+        from_micros("fire_us").alias("fire_ts"), "events", "total")
 
 
 Assigner = Callable[[Column], Column]
@@ -192,43 +198,53 @@ def merge_assigned(windows: DataFrame, keys: Sequence[str], value: str,
                          F.col("session_end").alias("window_end"), "events", "total")
 
 
-def _run_keyed_state(keys, process, pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["batch", "window_start_us"], kind="stable")
-    names = list(pdf.columns)
-    key_state: dict = {}
-    window_states: dict = {}
-    out = []
-    for values in zip(*(pdf[c].to_numpy().tolist() for c in names)):
-        row = dict(zip(names, values))
-        w = row["window_start_us"]
-        state = window_states.setdefault(w, {})
-        result = process(row, state, key_state)
-        if result is not None:
-            out.append({**{k: row[k] for k in keys}, "window_start_us": w, "batch": row["batch"], **result})
-        if row["closes"]:
-            window_states.pop(w, None)
-    return pd.DataFrame(out)
-
-
-def apply_keyed_state(panes: DataFrame, keys: Sequence[str], process: Callable, schema: str) -> DataFrame:
+def apply_keyed_state(panes: DataFrame, keys: Sequence[str], process: Callable, close: Callable, schema: str) -> DataFrame:
     """Run user code over each key's panes in batch order with per-window and per-key state.
 
-    ``panes`` has ``keys``, ``window_start``, ``batch``, ``closes`` (the window is closed
-    after this pane) and the pane's values.  ``process(row, window_state, key_state)``
-    may read and update both dicts and returns the output fields of the pane (or
-    None).  A window's state is cleared once the window closes.
+    ``panes`` has ``keys``, ``window_start``, ``window_end``, ``batch``, ``wm_before`` (the
+    watermark when the batch came in), ``wm_last`` (the last watermark of the input) and the
+    pane's values.  ``process(row, window_state, key_state)`` may read and update both dicts.
+    As soon as the watermark has passed a window's end, whether or not more of its rows come,
+    ``close(window_state, key_state)`` runs and the window's state is gone; later panes of it
+    start with an empty one.  Both return the fields of ``schema`` for an output row, or None.
+    Rows of ``close`` have ``closed`` set and the last batch that had rows of the window.
+
+    Partitions are sorted and walked row by row: a task holds one key's state and its open
+    windows, never all panes of a key.
     """
     keys = list(keys)
-    rows = panes.withColumn("window_start_us", epoch_micros("window_start")).drop("window_start")
+    times = {name: epoch_micros(name) for name in ("window_start", "window_end", "wm_before", "wm_last")}
+    # No watermark yet: nothing is closed.
+    times |= {name: F.coalesce(times[name], F.lit(-(1 << 63))) for name in ("wm_before", "wm_last")}
     key_fields = [f"{panes.schema[k].name} {panes.schema[k].dataType.simpleString()}" for k in keys]
-    full_schema = ", ".join([*key_fields, "window_start_us bigint", "batch int", schema])
+    full_schema = ", ".join([*key_fields, "window_start bigint", "batch int", "closed boolean", schema])
+    names = [part.split()[0] for part in full_schema.split(", ")]
     ship_package(panes.sparkSession)
-    rows = rows.repartition(python_partitions(panes.sparkSession), *keys)
-    def run(pdf):
-        return _run_keyed_state(keys, process, pdf)
-
-    out = rows.groupBy(*keys).applyInPandas(run, full_schema)
-    return out.withColumn("window_start", from_micros("window_start_us")).drop("window_start_us")
+    rows = (panes.withColumns(times).repartition(python_partitions(panes.sparkSession), *keys)
+            .sortWithinPartitions(*keys, "batch", "window_start"))
+
+    def results(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
+        for key, group in groupby(_rows(batches), lambda row: tuple(row[k] for k in keys)):
+            key_state, open_windows = {}, {}
+
+            def closings(watermark: int) -> Iterator[tuple]:
+                for start in sorted(w for w, (end, _, _) in open_windows.items() if end <= watermark):
+                    _, batch, state = open_windows.pop(start)
+                    if (found := close(state, key_state)) is not None:
+                        yield *key, start, batch, True, *(found[n] for n in names[len(keys) + 3 :])
+
+            for row in group:
+                yield from closings(row["wm_before"])
+                _, _, state = open_windows.get(row["window_start"], (0, 0, {}))
+                open_windows[row["window_start"]] = row["window_end"], row["batch"], state
+                if (found := process(row, state, key_state)) is not None:
+                    yield *key, row["window_start"], row["batch"], False, *(found[n] for n in names[len(keys) + 3 :])
+            yield from closings(row["wm_last"])
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _frames(results(batches), names)
+
+    return rows.mapInPandas(run, full_schema).withColumn("window_start", from_micros("window_start"))
 
 
 def process_windows(df: DataFrame, keys: Sequence[str], window_start: str, fn: Callable, schema: str) -> DataFrame:

@@ -33,17 +33,18 @@ def _bucket_width(df: DataFrame, order: str, rows_per_bucket: int) -> tuple[int,
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str] = (),
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int = ROWS_PER_BUCKET, sized_by: DataFrame | None = None) -> DataFrame:
     """Add ``row_number`` (from 1, ascending ``order``) per key, and for each column
     ``c`` of ``sums`` the running SQL sum ``running_<c>`` (NULLs ignored; NULL while
     only NULLs were seen) and the running count of non-NULL values ``seen_<c>``
     over rows 1 to ``row_number``.
 
     ``order`` must be unique within a key (deduplicate deliveries first).  ``keys``
-    may be empty for one global order.
+    may be empty for one global order.  Buckets are sized by a pass over ``sized_by``
+    (default ``df``), which may be the table ``df`` was made from, copies included.
     """
     keys = list(keys)
-    lo, width = _bucket_width(df, order, rows_per_bucket)
+    lo, width = _bucket_width(df if sized_by is None else sized_by, order, rows_per_bucket)
     bucketed = df.withColumn("_bucket", F.expr(f"({order} - {lo}L) div {width}L"))
 
     bucket_aggs = [F.count(F.lit(1)).alias("_n")]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.scalars import epoch_micros, from_micros
@@ -18,7 +18,7 @@ from tidewater.operators.callbacks import (
     merge_assigned,
 )
 from tidewater.operators.common import distinct_deliveries
-from tidewater.operators.watermarks import batch_watermarks
+from tidewater.operators.watermarks import batch_watermarks, with_watermark_before
 from tidewater.operators.windows import tumbling_start
 from tidewater.sources.tables import load
 
@@ -35,31 +35,39 @@ class CountOrTimeout(Trigger):
 
     def __init__(self):
         self.count = 0
+        self.timeout = None
 
     def on_element(self, row, ctx: TriggerContext) -> str:
         self.count += 1
         if self.count == 1:
-            ctx.register_processing_time_timer(int(row["_arrival"]) + self.timeout_us)
+            self.timeout = row["_arrival"] + self.timeout_us
+            ctx.register_processing_time_timer(self.timeout)
             ctx.register_event_time_timer(ctx.window_end)
-        if self.count >= self.n:
-            self.count = 0
-            return FIRE_AND_PURGE
-        return CONTINUE
+        return self.close_pane(ctx) if self.count >= self.n else CONTINUE
 
     def on_processing_time(self, time: int, ctx: TriggerContext) -> str:
-        self.count = 0
-        return FIRE_AND_PURGE
+        return self.close_pane(ctx)
 
     def on_event_time(self, time: int, ctx: TriggerContext) -> str:
+        return self.close_pane(ctx)
+
+    def close_pane(self, ctx: TriggerContext) -> str:
+        """The next pane times out by its own first row, so this one's timer goes."""
         self.count = 0
+        ctx.delete_processing_time_timer(self.timeout)
         return FIRE_AND_PURGE
 
 
+def count_or_timeout_panes(events: DataFrame, delay_us: int = 2 * MINUTE) -> DataFrame:
+    """Hourly windows of each user, fired by :class:`CountOrTimeout`; late rows make late panes."""
+    rows = with_watermark_before(distinct_deliveries(events), batch_watermarks(events, delay_us))
+    return apply_trigger(rows, ["id"], "ts", "arrival_ts", "seq", HOUR, "count", CountOrTimeout,
+                         delay_us=delay_us, watermark="wm_before")
+
+
 def custom_window_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly windows fired and purged by a user rule with counts and timers."""
-    events = distinct_deliveries(load(spark, data_dir, "user_events"))
-    return apply_trigger(events, ["id"], "ts", "arrival_ts", "seq", HOUR, "count", CountOrTimeout,
-                         delay_us=2 * MINUTE)
+    return count_or_timeout_panes(load(spark, data_dir, "user_events"))
 
 
 def activity_windows(ts):
@@ -79,19 +87,32 @@ def count_firings(row, window_state: dict, key_state: dict) -> dict:
     window_state["firings"] = window_state.get("firings", 0) + 1
     window_state["total"] = window_state.get("total", 0) + added
     key_state["total"] = key_state.get("total", 0) + added
-    key_state["closed"] = key_state.get("closed", 0) + (1 if row["closes"] else 0)
-    return {"pane_index": window_state["firings"], "window_total": window_state["total"],
-            "key_total": key_state["total"], "windows_closed": key_state["closed"]}
+    return state_report(window_state, key_state)
+
+
+def count_closed(window_state: dict, key_state: dict) -> dict:
+    """Last word on a window before its state is dropped."""
+    key_state["closed"] = key_state.get("closed", 0) + 1
+    return state_report(window_state, key_state)
+
+
+def state_report(window_state: dict, key_state: dict) -> dict:
+    return {"firings": window_state["firings"], "window_total": window_state["total"],
+            "key_total": key_state["total"], "windows_closed": key_state.get("closed", 0)}
+
+
+def firings_with_state(events: DataFrame, delay_us: int = 30 * MINUTE) -> DataFrame:
+    """One row per user, hour and batch with rows, and one (``closed``) when the watermark passes the hour's end."""
+    wm = batch_watermarks(events, delay_us).select(
+        "batch", "wm_before", F.max("wm_after").over(Window.partitionBy()).alias("wm_last"))
+    parts = panes.batch_partials(distinct_deliveries(events).withColumn("window_start", tumbling_start("ts", HOUR)),
+                                 ["id"], "window_start", "count")
+    staged = parts.join(wm, on="batch").withColumn("window_end", from_micros(epoch_micros("window_start") + F.lit(HOUR)))
+    return apply_keyed_state(staged, ["id"], count_firings, count_closed,
+                             "firings int, window_total bigint, key_total bigint, windows_closed int")
 
 
 def window_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and hour window, user code keeping per-window and per-user state across
     batch firings; a window's state is dropped when the watermark closes it."""
-    events = distinct_deliveries(load(spark, data_dir, "user_events"))
-    wm = batch_watermarks(events, 30 * MINUTE)
-    parts = panes.batch_partials(events.withColumn("window_start", tumbling_start("ts", HOUR)),
-                                 ["id"], "window_start", "count")
-    closes = F.col("wm_after") >= from_micros(epoch_micros("window_start") + F.lit(HOUR))
-    staged = parts.join(wm.select("batch", "wm_after"), on="batch").withColumn("closes", closes).drop("wm_after")
-    return apply_keyed_state(staged, ["id"], count_firings,
-                             "pane_index int, window_total bigint, key_total bigint, windows_closed int")
+    return firings_with_state(load(spark, data_dir, "user_events"))

@@ -46,6 +46,9 @@ def _end(window_start: str, size_us: int):
 
 
 # --- the flagship job and the watermark-driven jobs -------------------------------------
+#
+# These take the deliveries as they came: copies cannot move a watermark, so it is found in
+# one pass over two columns, and copies are removed only from the rows that go on.
 
 def window_sum_on_time(events: DataFrame, size_us: int = 5 * MINUTE, delay_us: int = 2 * MINUTE) -> DataFrame:
     """Per user and tumbling window, the total of rows that were not late.
@@ -55,7 +58,7 @@ def window_sum_on_time(events: DataFrame, size_us: int = 5 * MINUTE, delay_us: i
     partial sums are kept per window, as an incremental aggregate would.
     """
     wm = batch_watermarks(events, delay_us)
-    rows = with_watermark_before(events.withColumn("window_start", tumbling_start("ts", size_us)), wm)
+    rows = with_watermark_before(distinct_deliveries(events).withColumn("window_start", tumbling_start("ts", size_us)), wm)
     kept = rows.where(~closed_before(_end("window_start", size_us)))
     return (kept.groupBy("id", "window_start").agg(F.sum("count").alias("total"))
             .select(format_ts("window_start").alias("window_start"), "id", "total"))
@@ -63,12 +66,12 @@ def window_sum_on_time(events: DataFrame, size_us: int = 5 * MINUTE, delay_us: i
 
 def event_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: five-minute on-time totals per user, two-minute watermark delay."""
-    return window_sum_on_time(unique_events(spark, data_dir))
+    return window_sum_on_time(load(spark, data_dir, "user_events"))
 
 
 def _kept_with_watermark(events: DataFrame, size_us: int, delay_us: int, allowed_us: int):
     wm = batch_watermarks(events, delay_us)
-    rows = with_watermark_before(events.withColumn("window_start", tumbling_start("ts", size_us)), wm)
+    rows = with_watermark_before(distinct_deliveries(events).withColumn("window_start", tumbling_start("ts", size_us)), wm)
     return rows.where(~closed_before(_end("window_start", size_us), allowed_us)), wm
 
 
@@ -80,12 +83,12 @@ def continuous_trigger(events: DataFrame, purging: bool, size_us: int = 5 * MINU
 
 def event_window_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute windows re-emitting their running total every two minutes of event time."""
-    return continuous_trigger(unique_events(spark, data_dir), purging=False)
+    return continuous_trigger(load(spark, data_dir, "user_events"), purging=False)
 
 
 def event_window_continuous_purging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuous trigger with purging: each pane holds only rows not emitted before."""
-    return continuous_trigger(unique_events(spark, data_dir), purging=True)
+    return continuous_trigger(load(spark, data_dir, "user_events"), purging=True)
 
 
 def lateness_panes(events: DataFrame, early: bool, size_us: int = HOUR, delay_us: int = 30 * MINUTE,
@@ -97,19 +100,19 @@ def lateness_panes(events: DataFrame, early: bool, size_us: int = HOUR, delay_us
 
 def event_allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals firing at the watermark and again for late rows within one hour."""
-    return lateness_panes(unique_events(spark, data_dir), early=False)
+    return lateness_panes(load(spark, data_dir, "user_events"), early=False)
 
 
 def event_trigger_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early panes per batch, one on-time pane, late panes within one hour of lateness."""
-    return lateness_panes(unique_events(spark, data_dir), early=True)
+    return lateness_panes(load(spark, data_dir, "user_events"), early=True)
 
 
 def late_rows(events: DataFrame, size_us: int = HOUR, delay_us: int = 30 * MINUTE,
               allowed_us: int = HOUR) -> tuple[DataFrame, DataFrame]:
     """Split rows into (main window totals, too-late rows) for hourly windows."""
     wm = batch_watermarks(events, delay_us)
-    rows = with_watermark_before(events.withColumn("window_start", tumbling_start("ts", size_us)), wm)
+    rows = with_watermark_before(distinct_deliveries(events).withColumn("window_start", tumbling_start("ts", size_us)), wm)
     tagged = rows.withColumn("_too_late", closed_before(_end("window_start", size_us), allowed_us))
     main = (tagged.where(~F.col("_too_late")).groupBy("id", "window_start")
             .agg(F.sum("count").alias("total")))
@@ -119,7 +122,7 @@ def late_rows(events: DataFrame, size_us: int = HOUR, delay_us: int = 30 * MINUT
 
 def event_late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write window totals and too-late rows to their own tables; return the side table."""
-    main, side = late_rows(unique_events(spark, data_dir))
+    main, side = late_rows(load(spark, data_dir, "user_events"))
     out = run_dir(spark, "late_side_output")
     main.write.parquet(f"{out}/main")
     side.write.parquet(f"{out}/late")
@@ -130,7 +133,7 @@ def event_late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_lag(events: DataFrame, size_us: int = 5 * MINUTE, delay_us: int = 2 * MINUTE) -> DataFrame:
     """Per batch: rows, watermark after it, its lag behind arrival time, and rows dropped."""
     wm = batch_watermarks(events, delay_us)
-    rows = events.join(wm.select("batch", "wm_before", "wm_after"), on="batch")
+    rows = distinct_deliveries(events).join(wm.select("batch", "wm_before", "wm_after"), on="batch")
     dropped = closed_before(_end("_ws", size_us))
     return (rows.withColumn("_ws", tumbling_start("ts", size_us))
             .groupBy("batch")
@@ -143,7 +146,7 @@ def watermark_lag(events: DataFrame, size_us: int = 5 * MINUTE, delay_us: int =
 
 def event_watermark_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the watermark trails arrival time per batch, and how many rows it drops."""
-    return watermark_lag(unique_events(spark, data_dir))
+    return watermark_lag(load(spark, data_dir, "user_events"))
 
 
 # --- panes per delivery batch -------------------------------------------------------------
@@ -218,19 +221,19 @@ def event_trigger_processing_time(spark: SparkSession, data_dir: str) -> DataFra
 
 def count_trigger(events: DataFrame, every: int = 100) -> DataFrame:
     """In one global window per user, the running total after every ``every`` rows."""
-    numbered = running_totals(events, ["id"], "seq", sums=["count"])
+    numbered = running_totals(distinct_deliveries(events), ["id"], "seq", sums=["count"], sized_by=events)
     return (numbered.where(F.pmod("row_number", F.lit(every)) == 0)
             .select("id", "row_number", F.col("seq").alias("last_seq"), F.col("running_count").alias("total")))
 
 
 def event_trigger_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total per user after every hundred events in arrival order."""
-    return count_trigger(unique_events(spark, data_dir))
+    return count_trigger(load(spark, data_dir, "user_events"))
 
 
 def count_windows(events: DataFrame, keys: list[str], size: int) -> DataFrame:
     """Every ``size`` consecutive rows (ascending ``seq``) per key; a short last group emits nothing."""
-    numbered = running_totals(events, keys, "seq")
+    numbered = running_totals(distinct_deliveries(events), keys, "seq", sized_by=events)
     return (numbered.groupBy(*keys, F.expr(f"(row_number - 1) div {size}").alias("group_index"))
             .agg(F.count(F.lit(1)).alias("_n"), F.min("seq").alias("first_seq"),
                  F.max("seq").alias("last_seq"), F.sum("count").alias("total"))
@@ -239,12 +242,12 @@ def count_windows(events: DataFrame, keys: list[str], size: int) -> DataFrame:
 
 def event_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, totals of every fifty consecutive events in arrival order."""
-    return count_windows(unique_events(spark, data_dir), ["id"], 50)
+    return count_windows(load(spark, data_dir, "user_events"), ["id"], 50)
 
 
 def event_count_window_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of every thousand consecutive events of the whole stream, without a key."""
-    return count_windows(unique_events(spark, data_dir), [], 1000)
+    return count_windows(load(spark, data_dir, "user_events"), [], 1000)
 
 
 def sliding_count_windows(events: DataFrame, size: int = 50, every: int = 10) -> DataFrame:
@@ -254,7 +257,7 @@ def sliding_count_windows(events: DataFrame, size: int = 50, every: int = 10) ->
     equi-join on (id, row number).  When ``size`` is a multiple of ``every`` the
     earlier prefix is itself an emitted row, so only emitted rows are joined.
     """
-    numbered = running_totals(events, ["id"], "seq", sums=["count"])
+    numbered = running_totals(distinct_deliveries(events), ["id"], "seq", sums=["count"], sized_by=events)
     fired = numbered.where(F.pmod("row_number", F.lit(every)) == 0).select(
         "id", "row_number", "seq", "running_count", "seen_count")
     source = fired if size % every == 0 else numbered
@@ -269,7 +272,7 @@ def sliding_count_windows(events: DataFrame, size: int = 50, every: int = 10) ->
 
 def event_count_window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, every tenth event: the total of the last fifty events."""
-    return sliding_count_windows(unique_events(spark, data_dir))
+    return sliding_count_windows(load(spark, data_dir, "user_events"))
 
 
 # --- evictors --------------------------------------------------------------------------------
