@@ -6,7 +6,7 @@ corpus (by doc_id, then line number) has a Jaccard similarity of 0.8 or more wit
 The words of each set are ordered by rarity.  Two similar sets must share a word within
 their first few (the prefix filter), their sizes and the places of that word must leave
 room for enough overlap (length and positional filters), and the parities of their words
-over 64 bits may differ only so far.  What passes is compared word by word.  A line looks
+over 64 or, in long lines, 256 bits may differ only so far.  What passes is compared word by word.  A line looks
 for one match at a time, the nearest earlier one first, so families of near copies cost a
 few comparisons per line and not all pairs; lines left undecided then meet all remaining
 candidates.
@@ -33,6 +33,10 @@ SIMILARITY = 0.8
 # Words are counted in so many hash buckets; the counts only order words, so a shared bucket costs time, never a match.
 COUNT_BITS = 16
 LINE = ["doc_id", "line_no"]
+# Up to so many words, 64 parities tell unlike lines apart; longer lines have 256.  ``parity`` holds them
+# folded to 64, the other columns the last three quarters of them.
+SHORT_WORDS = 96
+PARITIES = ["parity", "parity_1", "parity_2", "parity_3"]
 
 
 def least_overlap(total: np.ndarray) -> np.ndarray:
@@ -76,7 +80,9 @@ def line_sets(docs: DataFrame, counts: np.ndarray, whole: bool = False) -> DataF
             size = np.diff(np.append(first, len(of)))
             token = words & np.uint64(0xFFFFFFFF)
             key = mix(np.add.reduceat(mix(token + np.uint64(1)), first))
-            parity = np.bitwise_xor.reduceat(np.uint64(1) << (token & np.uint64(63)), first)
+            bit, quarter = np.uint64(1) << (token & np.uint64(63)), token >> np.uint64(6) & np.uint64(3)
+            parities = [np.bitwise_xor.reduceat(bit, first)]
+            parities += [np.where(size > SHORT_WORDS, np.bitwise_xor.reduceat(np.where(quarter == q, bit, np.uint64(0)), first), np.uint64(0)) for q in (1, 2, 3)]
             heads = np.flatnonzero(np.append(True, line[1:] != line[:-1]))  # the first word of each line
             owner = text[heads]
             number = breaks[w.starts[heads]] - breaks[w.offsets[owner]]
@@ -85,21 +91,22 @@ def line_sets(docs: DataFrame, counts: np.ndarray, whole: bool = False) -> DataF
             kept = token[place < np.repeat(held, size)].astype(np.uint32).view(np.int32)
             ids = batch.column("doc_id").take(pa.array(owner))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(number, pa.int32()), pa.array(key.view(np.int64)), pa.array(size, pa.int32()), pa.array(parity.view(np.int64)),
+                [ids, pa.array(number, pa.int32()), pa.array(key.view(np.int64)), pa.array(size, pa.int32()), *(pa.array(x.view(np.int64)) for x in parities),
                  pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(held)), pa.int32()), pa.array(kept))],
-                ["doc_id", "line_no", "set_key", "size", "parity", "words"])
+                ["doc_id", "line_no", "set_key", "size", *PARITIES, "words"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line_no int, set_key long, size int, parity long, words array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, line_no int, set_key long, size int, {' long, '.join(PARITIES)} long, words array<int>")
 
 
 def candidates(rows: DataFrame, every: bool) -> DataFrame:
     """Pairs (later line, earlier line) that share a prefix word and pass all filters.
 
-    ``rows`` are (word, place, size, parity, doc_id, line_no, asks).  Lines that ask find the
+    ``rows`` are (word, place, size, parities, doc_id, line_no, asks).  Lines that ask find the
     nearest earlier candidate for each of their words, or all of them if ``every``.
     """
     def pairs(cols: dict[str, np.ndarray]) -> pa.RecordBatch:
-        word, size, parity, place = cols["word"], cols["size"].astype(np.int64), cols["parity"].view(np.uint64), cols["place"]
+        word, size, place = cols["word"], cols["size"].astype(np.int64), cols["place"]
+        parities = [cols[c].view(np.uint64) for c in PARITIES]
         later, earlier, back = [], [], 1
         at = np.flatnonzero(cols["asks"])
         while len(at := at[at >= back]) and len(at := at[word[at] == word[at - back]]):
@@ -107,7 +114,11 @@ def candidates(rows: DataFrame, every: bool) -> DataFrame:
             total = size[at] + size[near]
             need = least_overlap(total)
             fits = ((need <= np.minimum(size[at] - place[at], size[near] - place[near])) & (need <= np.minimum(size[at], size[near]))
-                    & (np.bitwise_count(parity[at] ^ parity[near]) <= total - 2 * need))
+                    & (np.bitwise_count(parities[0][at] ^ parities[0][near]) <= total - 2 * need))
+            long_ = np.flatnonzero(fits & (np.minimum(size[at], size[near]) > SHORT_WORDS))
+            apart = [p[at[long_]] ^ p[near[long_]] for p in parities]
+            apart[0] = np.bitwise_xor.reduce(apart)  # the first quarter
+            fits[long_] = np.bitwise_count(apart).sum(axis=0, dtype=np.int64) <= (total - 2 * need)[long_]
             later.append(at[fits])
             earlier.append(near[fits])
             if not every:
@@ -154,8 +165,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     counts = word_counts(docs)
     lines = line_sets(docs, counts)
     # Equal sets are settled here: only the first line of each set goes on.
-    firsts = lines.groupBy("set_key").agg(F.min(F.struct(*LINE, "size", "parity", "words")).alias("first")).select("set_key", "first.*").checkpoint()
-    prefixes = firsts.select(*LINE, "size", "parity", F.posexplode("words").alias("place", "word"))
+    firsts = lines.groupBy("set_key").agg(F.min(F.struct(*LINE, "size", *PARITIES, "words")).alias("first")).select("set_key", "first.*").checkpoint()
+    prefixes = firsts.select(*LINE, "size", *PARITIES, F.posexplode("words").alias("place", "word"))
     pairs = candidates(prefixes.withColumn("asks", F.lit(True)), every=False).checkpoint()
     decided = matches(pairs, docs, counts).checkpoint()
     # Lines whose nearest candidates all failed meet every other candidate.
