@@ -35,6 +35,22 @@ def test_planted_passages(spark):
     assert repeated_passages(df.limit(0)).count() == 0
 
 
+def test_copies_that_end_in_a_common_phrase(spark):
+    """What follows the phrase differs, so only the words before it bring two copies together."""
+    draw = random.Random(6)
+    new = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    phrase, own = new(45), [new(12) for _ in range(300)]
+    docs = [(i, " ".join(new(30) + own[i % 300] + phrase + new(30))) for i in range(600)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert words_of(repeated_passages(df).collect()) == brute_force(docs)
+
+
+def test_a_lone_suffix_is_no_repeat_of_itself(spark):
+    shared = [f"s{i}" for i in range(49)]
+    docs = [(d, " ".join([f"a{d}-{i}" for i in range(60)] + shared + [f"b{d}-{i}" for i in range(60)])) for d in range(2)]
+    assert repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).count() == 0
+
+
 def test_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
     want = brute_force([tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()])

@@ -1,14 +1,15 @@
 """Repeated passages by a sparse suffix array.
 
 Only the suffixes at content-chosen anchors are kept, one for each dozen words or so, and of
-these only the ones whose first words occur elsewhere.  They are sorted over the cluster by
-the words that follow; a suffix shares its longest run of words with one of its two
-neighbours in that order.  Matches are extended to the left of the anchor as well, where the
-neighbours by the words before it reach farthest, and reported from 50 words on.
+these only the ones whose first words occur elsewhere.  They are sorted over the cluster in
+two orders: by the words that follow, and, among equal anchors, by the words before.  A
+suffix shares its longest run of words on either side with one of its two neighbours in the
+order of that side.  Neighbours are compared on both sides of the anchor, and matches
+reported from 50 words on.
 
-Sorting is by range, with the place as the last key, so a passage that a third of all texts
-share is spread over many tasks.  Each task also returns its first and last suffix, and one
-small step compares those across the borders.
+Both orders are sorted by range, with the place as the last key, so a passage that a third of
+all texts share is spread over many tasks.  Each task also returns its first and last suffix,
+and one small step compares those across the borders.
 
 Every word reported lies in a passage of at least ``window`` words that occurs elsewhere.  A
 passage is missed only if at all of its anchors other texts stand between its copies in both
@@ -34,6 +35,7 @@ from tidewater.session import ensure_checkpoint_dir, python_partitions, ship_pac
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 20
 SUFFIX = "doc_id long, place int, after binary, before binary"
+SORTED = f"{SUFFIX}, by_left boolean"
 
 
 def shared_prefix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -67,41 +69,38 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
              packed(neighbourhood(words, a.place - span, span)[:, ::-1], before)], ["doc_id", "place", "after", "before"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, ends = None, []
+        last, ends, rows = None, [], 0
         for batch in batches:
             if not batch.num_rows:
                 continue
             ends = [ends[0] if ends else batch.slice(0, 1), batch.slice(batch.num_rows - 1)]
+            rows += batch.num_rows
             if last:
                 batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
             last = batch.slice(batch.num_rows - 1)
             (after, n_after), (before, n_before) = unpacked(batch.column("after"), window), unpacked(batch.column("before"), span)
-            found = []
-            # Neighbours by the words after the anchor, then, among equal anchors, by the words before it.
-            run = np.append(0, np.cumsum(shared_prefix(after[1:, :anchor], after[:-1, :anchor]) < anchor))
-            by_left = np.ascontiguousarray(np.column_stack([run.astype(">u4").view(np.uint32), before, after]))
-            for order in (np.arange(len(run)), np.argsort(by_left.view(f"V{by_left.strides[0]}").ravel(), kind="stable")):
-                i, j = order[1:], order[:-1]
-                right = np.minimum(shared_prefix(after[i], after[j]), np.minimum(n_after[i], n_after[j]))
-                left = np.minimum(shared_prefix(before[i], before[j]), np.minimum(n_before[i], n_before[j]))
-                hit = left + right >= window
-                found += [(k[hit], left[hit], right[hit]) for k in (i, j)]
-            at, left, right = map(np.concatenate, zip(*found, strict=True))
+            right = np.minimum(shared_prefix(after[1:], after[:-1]), np.minimum(n_after[1:], n_after[:-1]))
+            left = np.minimum(shared_prefix(before[1:], before[:-1]), np.minimum(n_before[1:], n_before[:-1]))
+            # Where one order ends and the other begins, a suffix could meet itself.
+            by_left = batch.column("by_left").to_numpy(zero_copy_only=False)
+            hit = np.flatnonzero((left + right >= window) & (by_left[1:] == by_left[:-1]))
+            at, left, right = np.append(hit, hit + 1), np.tile(left[hit], 2), np.tile(right[hit], 2)
             place = batch.column("place").to_numpy()[at]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(at)), pa.array(place - left, pa.int32()), pa.array(place + right, pa.int32()), pa.nulls(len(at), border)],
                 ["doc_id", "first", "last", "border"])
         if ends:
-            rows = pa.Table.from_batches(ends).to_pylist()
-            yield pa.RecordBatch.from_arrays([*(pa.nulls(2, t) for t in (pa.int64(), pa.int32(), pa.int32())), pa.array(rows, border)], ["doc_id", "first", "last", "border"])
+            ends = pa.Table.from_batches(ends[-rows:]).to_pylist()  # a lone suffix is both ends, and returned once
+            yield pa.RecordBatch.from_arrays([*(pa.nulls(len(ends), t) for t in (pa.int64(), pa.int32(), pa.int32())), pa.array(ends, border)], ["doc_id", "first", "last", "border"])
 
-    border = pa.struct([("doc_id", pa.int64()), ("place", pa.int32()), ("after", pa.binary()), ("before", pa.binary())])
-    schema = f"doc_id long, first int, last int, border struct<{SUFFIX.replace(' ', ':').replace(',:', ',')}>"
-    order = ["after", "before", "doc_id", "place"]
+    border = pa.struct([("doc_id", pa.int64()), ("place", pa.int32()), ("after", pa.binary()), ("before", pa.binary()), ("by_left", pa.bool_())])
+    schema = f"doc_id long, first int, last int, border struct<{SORTED.replace(' ', ':').replace(',:', ',')}>"
+    follows = F.when(F.col("by_left"), F.substring("after", 1, 4 * anchor)).otherwise(F.col("after"))
+    order = ["by_left", follows, "before", "after", "doc_id", "place"]
     found = beside(repeated_anchors(docs, anchor, span))
-    suffixes = with_contexts(docs, found, anchor, span, make, SUFFIX)
+    suffixes = with_contexts(docs, found, anchor, span, make, SUFFIX).withColumn("by_left", F.explode(F.array(F.lit(False), F.lit(True))))
     compared = suffixes.repartitionByRange(python_partitions(spark), *order).sortWithinPartitions(*order).mapInArrow(compare, schema).checkpoint()
-    # Two suffixes for each task, whatever the size of the corpus.
+    # At most two suffixes for each task, whatever the size of the corpus.
     borders = compared.where("border is not null").select("border.*").coalesce(1).sortWithinPartitions(*order).mapInArrow(compare, schema)
     return merged(compared.unionByName(borders).where("border is null").drop("border"))
 
