@@ -3,7 +3,7 @@
 import random
 
 from tidewater.llm.links import components
-from tidewater.llm.near_duplicates import document_classes, near_duplicate_classes
+from tidewater.llm.near_duplicates import SKETCH_DIFFERENCES, document_classes, near_duplicate_classes, shingle_sets, sketch_differences, with_sketches
 
 
 def classes_by_brute_force(docs, least=0.8):
@@ -82,3 +82,17 @@ def test_chains_of_edits_stay_one_class(spark):
             words = edited(draw, words, 5).split()
     got = near_duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in got} == classes_by_brute_force(docs)
+
+
+def test_sketches_allow_similar_short_texts(spark):
+    """Pairs of 4 to 20 shingles, of which one text lacks every fifth: their similarity is 0.8."""
+    draw = random.Random(10)
+    docs = []
+    for pair in range(1200):
+        fifth = pair % 4 + 1
+        words = [f"w{draw.randrange(10**6)}" for _ in range(5 * fifth + 4)]
+        docs += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:-fifth]))]
+    found = with_sketches(shingle_sets(spark.createDataFrame(docs, "doc_id long, text string")))
+    pairs = found.where("id % 2 = 0").selectExpr("id", "sketch AS a").join(found.selectExpr("id - 1 AS id", "sketch AS b"), "id")
+    apart = [r.n for r in pairs.select(sketch_differences("a", "b").alias("n")).collect()]
+    assert len(apart) == 1200 and sum(n > SKETCH_DIFFERENCES for n in apart) == 0

@@ -39,7 +39,7 @@ SIMILARITY = 0.8
 # 16 bands of 4 registers: two texts of similarity 0.8 share one with probability 0.9998.
 BANDS, BAND_SIZE = 16, 4
 REGISTERS = BANDS * BAND_SIZE
-# A sketch keeps 2 bits of each of 1024 registers.  In texts of similarity 0.8, 154 of them differ on average, and more than 199 in one pair of 30,000.
+# A sketch keeps 2 hashed bits of each of 1024 registers.  In texts of similarity 0.8, 154 of them differ on average, and more than 199 in one pair of 30,000.
 SKETCH_REGISTERS = 1024
 SKETCH_DIFFERENCES = 199
 
@@ -146,7 +146,9 @@ def with_sketches(sets: DataFrame) -> DataFrame:
             rows = [(np.frombuffer(x, np.uint32), np.frombuffer(n, np.uint32) if n else np.ones(len(x) // 4, np.uint32)) for x, n in zip(batch.column("shingles").to_pylist(), batch.column("counts").to_pylist(), strict=True)]
             shingle, weight = (np.concatenate(x) for x in zip(*rows, strict=True))
             found = registers(np.repeat(np.arange(len(rows)), [len(x) for x, _ in rows]), shingle, weight, len(rows), SKETCH_REGISTERS)
-            short = ((found & np.uint64(3)).reshape(len(rows), -1, 32) << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64).view(np.int64)
+            # Hashed with the register's number, or two shingles would differ in all registers or in none.
+            bits = mix(found << np.uint64(32) | np.arange(SKETCH_REGISTERS, dtype=np.uint64)) & np.uint64(3)
+            short = (bits.reshape(len(rows), -1, 32) << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64).view(np.int64)
             sketch = pa.ListArray.from_arrays(pa.array(np.arange(0, short.size + 1, short.shape[1]), pa.int32()), pa.array(short.ravel()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sketch], ["id", "sketch"])
 
