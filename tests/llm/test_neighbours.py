@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.llm import neighbours
 from tidewater.llm.neighbours import embedding_neighbours, hilbert_keys, nearest_neighbours
 
 
@@ -35,6 +36,27 @@ def test_same_as_comparing_every_pair(spark, cell_rows):
     assert got == brute_force(rows, lambda i: i % 10 == 0, 7)
 
 
+@pytest.mark.parametrize("odd", ["equal", "far"])
+def test_no_cell_holds_many_rows(spark, monkeypatch, odd):
+    """Neither many equal vectors nor one far from all others put most rows into one cell."""
+    draw, held, meet = np.random.default_rng(2), [], neighbours.meet
+    rows = [(i, draw.normal(size=5).round(3).tolist()) for i in range(900)]
+    if odd == "equal":
+        rows[300:700] = [(i, rows[300][1]) for i in range(300, 700)]
+    else:
+        rows[5] = (5, [1e5] * 5)
+
+    def watched(cells, queries, k):
+        held.append(cells.groupBy("cell").count().agg(F.max("count")).first()[0])
+        return meet(cells, queries, k)
+
+    monkeypatch.setattr(neighbours, "meet", watched)
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted((r.query_id, r.rank, r.vec_id, round(r.score, 9)) for r in nearest_neighbours(df, F.col("vec_id") % 50 == 0, 7, 50).collect())
+    assert got == brute_force(rows, lambda i: i % 50 == 0, 7)
+    assert max(held) <= 100
+
+
 def test_few_and_no_rows(spark):
     schema = "vec_id long, embedding array<float>"
     assert [tuple(r)[:3] for r in nearest_neighbours(spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], schema), F.col("vec_id") == 0).collect()] == [(0, 1, 1)]

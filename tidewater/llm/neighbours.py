@@ -1,7 +1,8 @@
 """Nearest neighbours of vectors along shifted space-filling curves.
 
 Vectors are projected to a few dimensions and ordered along several Hilbert curves, each
-over a shifted grid.  Every curve is cut into cells of neighbouring keys.  A query is first
+over a shifted grid.  Every curve is cut into cells of neighbouring keys; where too many
+vectors share a key, their cell is dealt out to several.  A query is first
 compared with its own cell and the next ones on each curve, which gives k good candidates
 and so a bound on the distance of the k-th neighbour.  Then it visits the cells of the
 first curve whose box can hold anything nearer than that bound; a projection never makes
@@ -27,6 +28,7 @@ from tidewater.session import ensure_checkpoint_dir, python_partitions, ship_pac
 
 AXES, BITS = 6, 10
 CURVES = 3
+# Rows of a cell on average; cells with over half as many again are split.
 CELL_ROWS = 8192
 FOUND = "query_id long, vec_id long, score double"
 
@@ -90,14 +92,17 @@ def on_curves(rows: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(at), pa.list_(pa.float64()))], ["vec_id", "v", "at"])
 
     placed = rows.mapInArrow(project, "vec_id long, v array<double>, at array<double>")
-    edges = placed.select([f(F.col("at")[i]).alias(f"{f.__name__}{i}") for f in (F.min, F.max) for i in range(axes.shape[1])]).first()
-    low, high = (np.array([edges[f"{f}{i}"] or 0.0 for i in range(axes.shape[1])]) for f in ("min", "max"))
-    width = max(float((high - low).max()), 1e-300)
+    # The grid spans twice the range of the middle 98 %; the few vectors beyond it lie on its edge, so they cannot press all others together.
+    edges = placed.select([F.percentile_approx(F.col("at")[i], [0.0, 0.01, 0.99, 1.0], 1000) for i in range(axes.shape[1])]).first()
+    least, low, high, most = np.array([e or [0.0] * 4 for e in edges]).T
+    if not (high > low).any():
+        low, high = least, most
+    low, width = low - (high - low) / 2, max(2 * float((high - low).max()), 1e-300)
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                unit = (matrix(batch.column("at")) - low) / width  # 0 to 1; each curve's grid is shifted by up to as much again
+                unit = np.clip((matrix(batch.column("at")) - low) / width, 0, 1)  # 0 to 1; each curve's grid is shifted by up to as much again
                 keys = [hilbert_keys(((unit + c / CURVES) / 2 * ((1 << BITS) - 1)).astype(np.int64)) for c in range(CURVES)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(np.stack(keys, axis=1)), pa.list_(pa.int64()))], ["vec_id", "v", "at", "keys"])
 
@@ -150,6 +155,15 @@ def meet(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return both.repartition(tasks, "cell").sortWithinPartitions("cell", "asks").mapInArrow(run, FOUND)
 
 
+def split_cells(rows: DataFrame, queries: DataFrame, cell_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of large cells out to cells of about ``cell_rows``, and send their queries to each of these."""
+    parts = F.broadcast(rows.groupBy("cell").agg(F.round(F.count("*") / cell_rows).cast("long").alias("parts")).where("parts > 1"))
+    n = F.coalesce("parts", F.lit(1))
+    rows, queries = (df.join(parts, "cell", "left").withColumn("part", part).withColumn("cell", F.shiftleft(F.col("cell").cast("long"), 32) + F.col("part")).drop("part", "parts")
+                     for df, part in ((rows, F.pmod(F.xxhash64("vec_id"), n)), (queries, F.explode(F.sequence(F.lit(0).cast("long"), n - 1)))))
+    return rows, queries
+
+
 def best_of(found: DataFrame, k: int) -> DataFrame:
     """Rank each query's rows found in several cells and keep the k nearest."""
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
@@ -181,12 +195,12 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, cell_rows: int
     for c in range(CURVES):
         # The grid of curve c in its own cell, and in the cells on both sides.
         beside = queries.withColumn("own", cell(c)).withColumn("cell", F.explode(F.sequence(F.col("own") - 1, F.col("own") + 1)))
-        windows.append(meet(placed.withColumn("cell", cell(c)), beside, k))
+        windows.append(meet(*split_cells(placed.withColumn("cell", cell(c)), beside, cell_rows), k))
     candidates = windows[0]
     for more in windows[1:]:
         candidates = candidates.unionByName(more)
     bound = best_of(candidates, k).groupBy("query_id").agg(F.when(F.count("*") == k, F.max("score")).alias("bound"))
-    rows = placed.withColumn("cell", cell(0))
+    rows, _ = split_cells(placed.withColumn("cell", cell(0)), queries.withColumn("cell", cell(0)), cell_rows)
     axes = range(len(placed.select("at").first()[0])) if n else range(1)
     boxes = rows.groupBy("cell").agg(F.array(*[F.min(F.col("at")[i]) for i in axes]).alias("low"), F.array(*[F.max(F.col("at")[i]) for i in axes]).alias("high"))
     # One row for every cell_rows vectors: small beside the queries themselves.
