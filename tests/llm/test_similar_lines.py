@@ -3,6 +3,10 @@
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from tidewater.llm import similar_lines
 from tidewater.llm.similar_lines import document_repeated_lines, repeated_lines, without_repeated_lines
 
 
@@ -25,7 +29,10 @@ def brute_force(docs, least=0.8):
     return out
 
 
-def test_families_of_lines(spark):
+@pytest.mark.parametrize("common_rows", [similar_lines.COMMON_ROWS, 64])
+def test_families_of_lines(spark, monkeypatch, common_rows):
+    monkeypatch.setattr(similar_lines, "COMMON_ROWS", common_rows)
+    monkeypatch.setattr(similar_lines, "CHUNK_ROWS", common_rows // 2)
     draw = random.Random(9)
     docs = []
     lines = [[f"w{draw.randrange(300)}" for _ in range(draw.choice([1, 2, 3, 4, 5, 6, 9, 10, 20, 60]))] for _ in range(60)]
@@ -48,6 +55,22 @@ def test_families_of_lines(spark):
             assert left[i] == "\n".join(x for n, x in enumerate(text.split("\n")) if n not in want.get(i, []))
 
 
+def test_lines_of_one_template_do_not_all_meet(spark, monkeypatch):
+    """Lines that differ in one word of five share the others, yet no two are similar."""
+    monkeypatch.setattr(similar_lines, "COMMON_ROWS", 640)
+    monkeypatch.setattr(similar_lines, "CHUNK_ROWS", 100)
+    rows, met = [], similar_lines.met
+
+    def watched(lines, every):
+        rows.append(lines.groupBy("word").count().agg(F.max("count")).first()[0] or 0)
+        return met(lines, every)
+
+    monkeypatch.setattr(similar_lines, "met", watched)
+    docs = [(i, f"Posted by name{i} on Monday") for i in range(3000)]
+    assert repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).count() == 0
+    assert max(rows) < 300
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string, n_chars long")
     assert repeated_lines(df).count() == 0 and without_repeated_lines(df).count() == 0

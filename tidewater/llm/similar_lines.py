@@ -11,6 +11,10 @@ for one match at a time, the nearest earlier one first, so families of near copi
 few comparisons per line and not all pairs; lines left undecided then meet all remaining
 candidates.
 
+Lines that share a prefix word meet in one task.  Those of a very common one are first cut
+into chunks by size and place of the word, and only chunks whose sizes and places leave room
+for a match meet, each two of them on their own.
+
 Defined results: lines without words always stay, and so do lines of rows without an id; a
 null text has no lines; equal sets are matches whatever their size; rows that repeat a
 doc_id count as one document.  Words are compared by 32-bit hashes.
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.repeats import beside
@@ -37,6 +41,9 @@ LINE = ["doc_id", "line_no"]
 # folded to 64, the other columns the last three quarters of them.
 SHORT_WORDS = 96
 PARITIES = ["parity", "parity_1", "parity_2", "parity_3"]
+# A prefix word of about so many lines is common.  One line in SAMPLED is counted for that; it only decides how lines are dealt out.
+COMMON_ROWS, SAMPLED = 16384, 64
+CHUNK_ROWS = 8192
 
 
 def least_overlap(total: np.ndarray) -> np.ndarray:
@@ -98,12 +105,45 @@ def line_sets(docs: DataFrame, counts: np.ndarray, whole: bool = False) -> DataF
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, line_no int, set_key long, size int, {' long, '.join(PARITIES)} long, words array<int>")
 
 
+def common_words(rows: DataFrame) -> DataFrame:
+    """The prefix words that very many lines share."""
+    seen = rows.where(F.pmod(F.xxhash64(*LINE), F.lit(SAMPLED)) == 0).groupBy("word").agg(F.count("*").alias("n"))
+    return seen.where(F.col("n") * SAMPLED >= COMMON_ROWS).select("word").checkpoint()
+
+
+def in_chunks(rows: DataFrame) -> DataFrame:
+    """Rows of common words, once for each two chunks that may hold a match; ``word`` then names the two chunks."""
+    in_order = Window.partitionBy("word").orderBy("size", "place").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("word", "size", "place").agg(F.count("*").alias("n")).withColumn("start", F.coalesce(F.sum("n").over(in_order), F.lit(0)))
+    placed = (rows.join(beside(blocks), ["word", "size", "place"])
+              .withColumn("chunk", F.floor((F.col("start") + F.pmod(F.xxhash64(*LINE), F.col("n"))) / CHUNK_ROWS)).drop("start", "n"))
+    chunks = placed.groupBy("word", "chunk").agg(F.min("size").alias("size"), F.max(F.col("size") - F.col("place")).alias("room"), F.max("asks").alias("asks")).checkpoint()
+    a, b = (chunks.select("word", *(F.col(c).alias(f"{c}_{x}") for c in ("chunk", "size", "room", "asks"))) for x in "ab")
+    need = F.ceil(SIMILARITY / (1 + SIMILARITY) * (F.col("size_a") + F.col("size_b")) - 1e-9)
+    both = a.join(b, "word").where((F.col("chunk_a") <= F.col("chunk_b")) & (F.col("asks_a") | F.col("asks_b")) & (need <= F.least("room_a", "room_b")))
+    meetings = (both.select("word", F.xxhash64("word", "chunk_a", "chunk_b").alias("meeting"), F.explode(F.array_distinct(F.array("chunk_a", "chunk_b"))).alias("chunk"))
+                .groupBy("word", "chunk").agg(F.collect_list("meeting").alias("meetings")))
+    return placed.join(beside(meetings), ["word", "chunk"]).withColumn("word", F.explode("meetings")).drop("chunk", "meetings")
+
+
 def candidates(rows: DataFrame, every: bool) -> DataFrame:
     """Pairs (later line, earlier line) that share a prefix word and pass all filters.
 
     ``rows`` are (word, place, size, parities, doc_id, line_no, asks).  Lines that ask find the
-    nearest earlier candidate for each of their words, or all of them if ``every``.
+    nearest earlier candidate for each of their words (one for all common words together), or
+    all of them if ``every``.
     """
+    common = common_words(rows)
+    if common.isEmpty():
+        return met(rows, every).distinct()
+    found = met(in_chunks(rows.join(F.broadcast(common), "word")), every)
+    if not every:
+        found = found.groupBy(*LINE).agg(F.max(F.struct("old_id", "old_no")).alias("old")).select(*LINE, "old.*")
+    return met(rows.join(F.broadcast(common), "word", "left_anti"), every).union(found).distinct()
+
+
+def met(rows: DataFrame, every: bool) -> DataFrame:
+    """The candidates among rows of equal ``word``; all of these are in one task."""
     def pairs(cols: dict[str, np.ndarray]) -> pa.RecordBatch:
         word, size, place = cols["word"], cols["size"].astype(np.int64), cols["place"]
         parities = [cols[c].view(np.uint64) for c in PARITIES]
@@ -142,7 +182,7 @@ def candidates(rows: DataFrame, every: bool) -> DataFrame:
 
     tasks = python_partitions(rows.sparkSession)
     ordered = rows.repartition(tasks, "word").sortWithinPartitions("word", *LINE)
-    return ordered.mapInArrow(run, "doc_id long, line_no int, old_id long, old_no int").distinct()
+    return ordered.mapInArrow(run, "doc_id long, line_no int, old_id long, old_no int")
 
 
 def matches(pairs: DataFrame, docs: DataFrame, counts: np.ndarray) -> DataFrame:
