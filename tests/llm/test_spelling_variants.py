@@ -48,7 +48,7 @@ def occurring(docs):
     return {w: n for w, n in counts.items() if len(w) >= 7 and n >= 2}
 
 
-@pytest.mark.parametrize("cell_words", [16_384, 60])
+@pytest.mark.parametrize("cell_words", [32_768, 60])
 def test_same_as_trying_every_edit(spark, monkeypatch, cell_words):
     monkeypatch.setattr(spelling_variants, "CELL_WORDS", cell_words)
     draw = random.Random(8)

@@ -1,14 +1,13 @@
 """Spelling variants: words one letter apart, grouped under their most frequent form.
 
-A word is a point that counts its letters.  Inserting or deleting a letter moves it by one,
-replacing a letter by two, so the near words of a word lie in a small box around it, among the
-words of its own length and of the lengths beside it.  K-d trees over these points find them:
+A word is a point that counts its letters.  An inserted or deleted letter moves it by one, a
+replaced letter by two (one more, one less), so near words lie in a small box around a word,
+among the words of its own length and of the lengths beside it.  K-d trees over these points find them:
 each level of a tree splits its words by how often one letter occurs, and a search leaves out
-every branch that is farther away than the radius.  The few words left are compared letter by
-letter.
+every branch that is farther away.  The few words left are compared letter by letter.
 
 Lengths with many words are first cut into cells by a k-d tree over a sample of at most
-``SAMPLED_WORDS`` words.  Each word lies in one cell and asks in all cells within the radius,
+``SAMPLED_WORDS`` words.  Each word lies in one cell and asks in all cells within reach,
 so tasks hold one cell at a time.  They return the number and the most frequent of the near
 words found there, one row for each asking word, never the pairs themselves.
 
@@ -35,9 +34,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_LETTERS, LEAST_COUNT = 7, 2
 # A near word is a word's form if it is this many times as frequent.
 FORM_RATIO = 10
-CELL_WORDS, SAMPLED_WORDS = 16_384, 200_000
+CELL_WORDS, SAMPLED_WORDS = 32_768, 200_000
 # Words in a leaf, words that search a tree together, and letters compared at once: memory stays bounded by these.
-LEAF_WORDS, ASKING_WORDS, COMPARED_LETTERS = 4, 4096, 1 << 23
+LEAF_WORDS, ASKING_WORDS, COMPARED_LETTERS = 16, 4096, 1 << 23
 FOUND = "word string, n_near long, best struct<n: long, word: string>"
 
 
@@ -104,25 +103,31 @@ def build(points: np.ndarray, leaf: int) -> Tree:
     return Tree(*(np.concatenate(x) for x in zip(*levels, strict=True)), order)
 
 
-def leaves(tree: Tree, points: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (point, leaf) for every leaf whose box is within ``radius`` of the point."""
-    who, node, gone = np.arange(len(points)), np.zeros(len(points), np.int64), np.zeros(len(points), np.int64)
+def leaves(tree: Tree, points: np.ndarray, more: int, fewer: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (point, leaf) for every leaf whose box a point reaches with at most ``more`` additional and ``fewer`` missing letters."""
+    who, node = np.arange(len(points), dtype=np.int32), np.zeros(len(points), np.int32)
+    added, lost = np.zeros((2, len(points)), np.int16)
     found = []
     while len(who):
         end = tree.child[node] == 0
         found.append((who[end], node[end]))
-        who, node, gone = who[~end], node[~end], gone[~end]
+        who, node, added, lost = (x[~end] for x in (who, node, added, lost))
         letter = tree.letter[node]
-        at = points[who, letter]
+        at, split, child = points[who, letter], tree.split[node], tree.child[node]
+        # Only the side that does not hold the point is farther away than the node was.
+        up = np.maximum(0, split + 1 - np.maximum(at, tree.low[node, letter]))
+        down = np.maximum(0, np.minimum(at, tree.high[node, letter]) - split)
+        right, left = added + up <= more, lost + down <= fewer
+        who, node = np.concatenate([who[left], who[right]]), np.concatenate([child[left], child[right] + 1])
+        added, lost = np.concatenate([added[left], (added + up)[right]]), np.concatenate([(lost + down)[left], lost[right]])
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
-        def outside(box: np.ndarray, at=at, letter=letter) -> np.ndarray:
-            return np.maximum(0, np.maximum(tree.low[box, letter] - at, at - tree.high[box, letter]))
 
-        before, sides = outside(node), (tree.child[node], tree.child[node] + 1)
-        who, node, gone = np.tile(who, 2), np.concatenate(sides), np.concatenate([gone - before + outside(s) for s in sides])
-        near = gone <= radius
-        who, node, gone = who[near], node[near], gone[near]
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+def marks(points: np.ndarray) -> np.ndarray:
+    """Which letters a word has once and twice, in 64 bits; a letter more or less changes one bit at most."""
+    accents = points[:, 26:].reshape(len(points), 8, 8).max(axis=1)
+    bits = np.concatenate([points[:, :26] > 0, points[:, :26] > 1, accents > 0, np.zeros((len(points), 4), bool)], axis=1)
+    return np.packbits(bits, axis=1).view(np.uint64).ravel()
 
 
 def one_edit_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -135,17 +140,21 @@ def one_edit_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return head + tail >= n
 
 
-def near_words(asking: np.ndarray, words: np.ndarray, tree: Tree) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (row of ``asking``, row of ``words``) one edit apart, in portions; ``tree`` holds ``words``."""
-    who, leaf = leaves(tree, letter_counts(asking), 2 if asking.shape[1] == words.shape[1] else 1)
-    size = tree.last[leaf] - tree.first[leaf]
-    ends, most = np.cumsum(size), COMPARED_LETTERS // words.shape[1] + 1
-    for at in range(0, int(size.sum()), most):  # pair number at, at + 1, ...
-        pair = np.arange(at, min(at + most, int(ends[-1])))
-        place = np.searchsorted(ends, pair, side="right")
-        a, b = who[place], tree.order[tree.last[leaf[place]] - (ends[place] - pair)]
-        near = one_edit_apart(asking[a], words[b]) if asking.shape[1] <= words.shape[1] else one_edit_apart(words[b], asking[a])
-        yield a[near], b[near]
+def near_words(asking: np.ndarray, words: np.ndarray, tree: Tree, marked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (row of ``asking``, row of ``words``) one edit apart, in portions; ``tree`` holds ``words``, ``marked`` their marks in its order."""
+    points, longer = letter_counts(asking), words.shape[1] - asking.shape[1]
+    who, leaf = leaves(tree, points, int(longer >= 0), int(longer <= 0))
+    first, size, own = tree.first[leaf], tree.last[leaf] - tree.first[leaf], marks(points)
+    ends = np.cumsum(size)
+    cuts = np.append(np.searchsorted(ends, np.arange(0, int(size.sum()), COMPARED_LETTERS // words.shape[1] + 1)), len(ends))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        n = size[a:b]
+        place = np.repeat(first[a:b] - (ends[a:b] - n), n) + np.arange(ends[a] - size[a], ends[b - 1]) if b > a else np.zeros(0, int)
+        x = np.repeat(who[a:b], n)
+        alike = np.bitwise_count(own[x] ^ marked[place]) <= 2
+        x, y = x[alike], tree.order[place[alike]]
+        near = one_edit_apart(asking[x], words[y]) if longer >= 0 else one_edit_apart(words[y], asking[x])
+        yield x[near], y[near]
 
 
 def letters(words: list[str]) -> np.ndarray:
@@ -189,10 +198,10 @@ def cells(words: DataFrame) -> DataFrame:
                 rows = np.flatnonzero(lengths == n)
                 own = batch.take(pa.array(rows))
                 points = letter_counts(letters(own.column("word").to_pylist())) if {n - 1, n, n + 1} & set(trees) else None
-                for at, asks in ((n, 0), (n - 1, 1), (n, 1), (n + 1, 1)):
+                for at, asks, more, fewer in ((n, 0, 0, 0), (n - 1, 1, 0, 1), (n, 1, 1, 1), (n + 1, 1, 1, 0)):
                     if at < LEAST_LETTERS:
                         continue
-                    who, cell = leaves(trees[at], points, (2 if at == n else 1) * asks) if at in trees else (np.arange(len(rows)), np.zeros(len(rows), np.int64))
+                    who, cell = leaves(trees[at], points, more, fewer) if at in trees else (np.arange(len(rows)), np.zeros(len(rows), np.int64))
                     sent = own.take(pa.array(who))
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(who), at, np.int32)), pa.array(cell), pa.array(np.full(len(who), asks, np.int32)), sent.column("word"), sent.column("n")],
                                                      ["length", "cell", "asks", "word", "n"])
@@ -203,7 +212,7 @@ def cells(words: DataFrame) -> DataFrame:
 def near_word_counts(words: DataFrame) -> DataFrame:
     """``word, n_near, best``: how many words are one edit away from each of (word, n), and the most frequent of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here, held, counts, tree, codes = None, [], [], None, None
+        here, held, counts, tree, codes, marked = None, [], [], None, None, None
         for batch in batches:
             where = list(zip(*(batch.column(c).to_pylist() for c in ("length", "cell", "asks")), strict=True))
             names, n, start = batch.column("word").to_pylist(), batch.column("n").to_numpy(), 0
@@ -219,12 +228,14 @@ def near_word_counts(words: DataFrame) -> DataFrame:
                 elif held:
                     if tree is None:
                         codes, counts = letters(held), [np.concatenate(counts)]
-                        tree = build(letter_counts(codes), LEAF_WORDS)
+                        points = letter_counts(codes)
+                        tree = build(points, LEAF_WORDS)
+                        marked = marks(points)[tree.order]
                         # Better forms have lower numbers: more frequent ones, then those first in code-point order.
                         in_order = np.lexsort((np.argsort(np.argsort(np.array(held, object))), -counts[0]))
                         rank = np.argsort(in_order)
                     total, best = np.zeros(end - start, np.int64), np.full(end - start, len(held))
-                    for a, b in near_words(letters(names[start:end]), codes, tree):
+                    for a, b in near_words(letters(names[start:end]), codes, tree, marked):
                         total += np.bincount(a, minlength=len(total))
                         np.minimum.at(best, a, rank[b])
                     some = np.flatnonzero(total)
