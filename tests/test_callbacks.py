@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import at, naive, rows
 from tidewater.operators.callbacks import (
-    FIRE_AND_PURGE,
-    Trigger,
     UserAggregate,
-    apply_trigger,
     assign_windows,
     cogroup_apply,
     merge_assigned,
@@ -46,26 +43,6 @@ def test_cogroup_apply(spark):
     assert rows(out, "k", "l", "r") == [(1, 2, 1), (2, 1, 0), (3, 0, 1)]
 
 
-class EveryTwo(Trigger):
-    """Fire and purge after every second row."""
-
-    def __init__(self):
-        self.n = 0
-
-    def on_element(self, row, ctx):
-        self.n += 1
-        if self.n == 2:
-            self.n = 0
-            return FIRE_AND_PURGE
-        return "continue"
-
-
-def test_trigger_fires_and_purges(spark):
-    data = [(i, 1, f"10:{i:02d}", i, f"10:{i:02d}") for i in range(1, 6)]
-    out = apply_trigger(_events(spark, data), ["id"], "ts", "arrival_ts", "seq", 3_600_000_000, "count", EveryTwo)
-    assert rows(out, "pane", "events", "total") == [(0, 2, 3), (1, 2, 7)]
-
-
 def test_assigned_windows_merge(spark):
     data = [(1, 1, "10:00", 1, "10:00"), (2, 1, "10:05", 1, "10:05"), (3, 1, "10:30", 1, "10:30"),
             (4, 2, "10:00", 5, "10:00")]

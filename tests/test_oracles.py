@@ -39,6 +39,7 @@ CASES = [
     (events.event_checks, events.CHECK_COUNTS_SQL),
     (events.user_sample_by_key, events.USER_SAMPLE_SQL),
     (events.event_duplicate_deliveries, events.DELIVERY_REPEATS_SQL),
+    (events.event_bundles, events.EVENT_BUNDLES_SQL),
     (sensors.sensor_window_min, sensors.FIFTEEN_SECOND_MINIMA_SQL),
     (sensors.sensor_window_avg, sensors.FIFTEEN_SECOND_MEANS_SQL),
     (sensors.sensor_window_min_max, sensors.FIVE_SECOND_EXTREMES_SQL),

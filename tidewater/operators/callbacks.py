@@ -1,16 +1,14 @@
-"""User callbacks over windows: triggers, window assigners and keyed state.
+"""User callbacks over windows: window assigners, keyed state, functions and aggregates.
 
 Column expressions come first everywhere in this library; these operators are
 the escape hatch for rules that only user code can state.  Python runs on the
-executors: triggers and keyed state walk sorted partitions and hold only the state
-of one window or key; functions over whole windows get one window's rows a call.
+executors: keyed state walks sorted partitions and holds only the state of one
+key; functions over whole windows get one window's rows a call.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
 from functools import partial
 from itertools import groupby, islice
 
@@ -22,88 +20,6 @@ from tidewater.functions.scalars import epoch_micros, from_micros
 from tidewater.operators.windows import chain_sessions
 from tidewater.session import python_partitions, ship_package
 
-CONTINUE, FIRE, PURGE, FIRE_AND_PURGE = "continue", "fire", "purge", "fire_and_purge"
-
-
-@dataclass
-class TriggerContext:
-    """What a trigger sees besides the row: the window bounds and its timers."""
-
-    window_start: int
-    window_end: int
-    event_timers: set = field(default_factory=set)
-    processing_timers: set = field(default_factory=set)
-
-    def register_event_time_timer(self, t: int) -> None:
-        self.event_timers.add(t)
-
-    def register_processing_time_timer(self, t: int) -> None:
-        self.processing_timers.add(t)
-
-    def delete_event_time_timer(self, t: int) -> None:
-        self.event_timers.discard(t)
-
-    def delete_processing_time_timer(self, t: int) -> None:
-        self.processing_timers.discard(t)
-
-
-class Trigger:
-    """Base class of user triggers.  Times are microseconds since the epoch.
-
-    ``on_element`` runs for every row in order; ``on_event_time`` and
-    ``on_processing_time`` run when a registered timer is passed by the watermark or
-    by the arrival clock.  Each returns one of ``CONTINUE``, ``FIRE``, ``PURGE`` or
-    ``FIRE_AND_PURGE``.  Timers belong to the window, not to a pane: a trigger that
-    purges deletes those it no longer wants.
-    """
-
-    def on_element(self, row, ctx: TriggerContext) -> str:
-        return CONTINUE
-
-    def on_event_time(self, time: int, ctx: TriggerContext) -> str:
-        return CONTINUE
-
-    def on_processing_time(self, time: int, ctx: TriggerContext) -> str:
-        return CONTINUE
-
-
-class _OpenWindow:
-    """One window's trigger, timers and open pane.  Only the pane's count and sum are held."""
-
-    def __init__(self, trigger: Trigger, start: int, end: int, delay_us: int):
-        self.trigger, self.ctx, self.delay_us = trigger, TriggerContext(start, end), delay_us
-        self.events, self.total, self.fired = 0, None, 0
-
-    def act(self, action: str, reason: str, at: int) -> Iterator[tuple]:
-        if action in (FIRE, FIRE_AND_PURGE) and self.events:
-            yield self.fired, reason, at, self.events, self.total
-            self.fired += 1
-        if action in (PURGE, FIRE_AND_PURGE):
-            self.events, self.total = 0, None
-
-    def advance(self, clock: float, watermark: float) -> Iterator[tuple]:
-        """Run the timers that the arrival clock or the watermark has passed, in the order they fell due.
-
-        The watermark trails the clock by its delay, so an event-time timer falls due that much later.
-        """
-        ctx = self.ctx
-        while due := ([(t, "processing_time", t) for t in ctx.processing_timers if t <= clock]
-                      + [(t + self.delay_us, "event_time", t) for t in ctx.event_timers if t <= watermark]):
-            _, kind, t = min(due)
-            if kind == "event_time":
-                ctx.delete_event_time_timer(t)
-                yield from self.act(self.trigger.on_event_time(t, ctx), kind, t)
-            else:
-                ctx.delete_processing_time_timer(t)
-                yield from self.act(self.trigger.on_processing_time(t, ctx), kind, t)
-
-    def add(self, row: dict, value: str) -> Iterator[tuple]:
-        yield from self.advance(row["_arrival"], row["_watermark"])
-        self.events += 1
-        if row[value] is not None and row[value] == row[value]:
-            self.total = (self.total or 0) + int(row[value])
-        yield from self.act(self.trigger.on_element(row, self.ctx), "element", row["_event"])
-
 
 def _rows(batches: Iterable[pd.DataFrame]) -> Iterator[dict]:
     for pdf in batches:
@@ -118,49 +34,6 @@ def _frames(rows: Iterable[tuple], columns: Sequence[str], size: int = 10_000) -
         yield pd.DataFrame(part, columns=columns)
 
 
-def apply_trigger(df: DataFrame, keys: Sequence[str], ts: str, arrival: str, order: str,
-                  size_us: int, value: str, make_trigger: Callable[[], Trigger],
-                  delay_us: int = 0, watermark: str | None = None) -> DataFrame:
-    """Fire and purge tumbling windows by a user trigger.
-
-    Rows of each (key, window) reach the trigger in ``order``.  Column ``watermark`` is the
-    watermark of the whole stream when the row came in (``delay_us`` behind the highest
-    event time); event-time timers run once it has passed them, processing-time timers once
-    a row arrives after them.  The end of the input passes all timers that are left, in the
-    order they fall due.  One output row per fired pane; ``reason`` is what fired it.
-
-    Rows are hash-partitioned by (key, window) and sorted, then each partition is
-    walked in one Python call that holds a count and a sum, so a hot key is spread over
-    tasks by its windows and a window may be of any size.
-    """
-    keys = list(keys)
-    start = epoch_micros(ts) - F.pmod(epoch_micros(ts), F.lit(size_us))
-    reached = epoch_micros(watermark) if watermark else F.lit(None).cast("long")
-    rows = (df.select(*keys, F.col(value), start.alias("_ws"),
-                      epoch_micros(ts).alias("_event"), epoch_micros(arrival).alias("_arrival"),
-                      F.coalesce(reached, F.lit(-(1 << 63))).alias("_watermark"), F.col(order).alias("_order"))
-            .repartition(python_partitions(df.sparkSession), *keys, "_ws")
-            .sortWithinPartitions(*keys, "_ws", "_order"))
-    key_fields = [f"{df.schema[k].name} {df.schema[k].dataType.simpleString()}" for k in keys]
-    schema = ", ".join(["pane bigint", "reason string", "fire_us bigint", "events bigint", "total bigint",
-                        *key_fields, "window_start_us bigint"])
-    ship_package(df.sparkSession)
-
-    def panes(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
-        for ident, window in groupby(_rows(batches), lambda row: (*(row[k] for k in keys), row["_ws"])):
-            opened = _OpenWindow(make_trigger(), ident[-1], ident[-1] + size_us, delay_us)
-            for row in window:
-                yield from ((*pane, *ident) for pane in opened.add(row, value))
-            yield from ((*pane, *ident) for pane in opened.advance(math.inf, math.inf))
-
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _frames(panes(batches), ["pane", "reason", "fire_us", "events", "total", *keys, "window_start_us"])
-
-    return rows.mapInPandas(run, schema).select(
-        *keys, from_micros("window_start_us").alias("window_start"), "pane", "reason",
-        from_micros("fire_us").alias("fire_ts"), "events", "total")
-
-
 Assigner = Callable[[Column], Column]
 
 

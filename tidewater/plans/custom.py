@@ -1,22 +1,14 @@
-"""Jobs driven by user callbacks: a custom trigger, a custom window assigner and keyed state."""
+"""Jobs driven by user rules: a custom trigger, a custom window assigner and keyed state."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.scalars import epoch_micros, from_micros
 from tidewater.operators import panes
-from tidewater.operators.callbacks import (
-    CONTINUE,
-    FIRE_AND_PURGE,
-    Trigger,
-    TriggerContext,
-    apply_keyed_state,
-    apply_trigger,
-    assign_windows,
-    merge_assigned,
-)
+from tidewater.operators.bundles import bundles
+from tidewater.operators.callbacks import apply_keyed_state, assign_windows, merge_assigned
 from tidewater.operators.common import distinct_deliveries
 from tidewater.operators.watermarks import batch_watermarks, with_watermark_before
 from tidewater.operators.windows import tumbling_start
@@ -26,43 +18,38 @@ MINUTE = 60_000_000
 HOUR = 60 * MINUTE
 
 
-class CountOrTimeout(Trigger):
-    """Fire and purge after every ``n`` rows, ten minutes of arrival time after a pane's
-    first row, and at the window end."""
+def count_or_timeout_panes(events: DataFrame, delay_us: int = 2 * MINUTE, most: int = 50, wait_us: int = 10 * MINUTE) -> DataFrame:
+    """Hourly windows of each user, fired and purged at ``most`` rows, ``wait_us`` of arrival time
+    after a pane's first row, or once the watermark has passed the window end.
 
-    n = 50
-    timeout_us = 10 * MINUTE
+    A pane without enough rows fires at whichever limit falls due first; the watermark trails the
+    clock by ``delay_us``.  Rows that come after the watermark has passed each make a late pane.
+    """
+    rows = with_watermark_before(distinct_deliveries(events), batch_watermarks(events, delay_us)).select(
+        "id", tumbling_start("ts", HOUR).alias("window_start"), "seq", "ts", "count",
+        epoch_micros("arrival_ts").alias("arrival"), epoch_micros("wm_before").alias("watermark"))
 
-    def __init__(self):
-        self.count = 0
-        self.timeout = None
+    def window_end(row: Column) -> Column:
+        return epoch_micros(row["window_start"]) + F.lit(HOUR)
 
-    def on_element(self, row, ctx: TriggerContext) -> str:
-        self.count += 1
-        if self.count == 1:
-            self.timeout = row["_arrival"] + self.timeout_us
-            ctx.register_processing_time_timer(self.timeout)
-            ctx.register_event_time_timer(ctx.window_end)
-        return self.close_pane(ctx) if self.count >= self.n else CONTINUE
+    def timed_out(first: Column, row: Column) -> Column:
+        return row["arrival"] >= first["arrival"] + F.lit(wait_us)
 
-    def on_processing_time(self, time: int, ctx: TriggerContext) -> str:
-        return self.close_pane(ctx)
+    def closed(first: Column, row: Column) -> Column:
+        return F.coalesce(row["watermark"] >= window_end(first), F.lit(False))
 
-    def on_event_time(self, time: int, ctx: TriggerContext) -> str:
-        return self.close_pane(ctx)
+    def pane(bundle: Column, after: Column) -> list[Column]:
+        first, full = bundle[0], F.size(bundle) == most
+        timeout_first = first["arrival"] + F.lit(wait_us) < window_end(first) + F.lit(delay_us)
+        # At the end of the input both limits are passed.
+        by_clock = F.when(after.isNull() | (timed_out(first, after) & closed(first, after)), timeout_first).otherwise(timed_out(first, after))
+        counts = F.filter(F.transform(bundle, lambda r: r["count"].cast("long")), lambda n: n.isNotNull())
+        fired = F.when(full, epoch_micros(F.element_at(bundle, -1)["ts"])).when(by_clock, first["arrival"] + F.lit(wait_us)).otherwise(window_end(first))
+        return [F.when(full, "element").when(by_clock, "processing_time").otherwise("event_time").alias("reason"), from_micros(fired).alias("fire_ts"),
+                F.size(bundle).cast("long").alias("events"), F.when(F.size(counts) > 0, F.aggregate(counts, F.lit(0).cast("long"), lambda a, n: a + n)).alias("total")]
 
-    def close_pane(self, ctx: TriggerContext) -> str:
-        """The next pane times out by its own first row, so this one's timer goes."""
-        self.count = 0
-        ctx.delete_processing_time_timer(self.timeout)
-        return FIRE_AND_PURGE
-
-
-def count_or_timeout_panes(events: DataFrame, delay_us: int = 2 * MINUTE) -> DataFrame:
-    """Hourly windows of each user, fired by :class:`CountOrTimeout`; late rows make late panes."""
-    rows = with_watermark_before(distinct_deliveries(events), batch_watermarks(events, delay_us))
-    return apply_trigger(rows, ["id"], "ts", "arrival_ts", "seq", HOUR, "count", CountOrTimeout,
-                         delay_us=delay_us, watermark="wm_before")
+    found = bundles(rows, ["id", "window_start"], "seq", most, lambda first, row: timed_out(first, row) | closed(first, row), pane)
+    return found.select("id", "window_start", F.col("bundle").alias("pane"), "reason", "fire_ts", "events", "total")
 
 
 def custom_window_trigger(spark: SparkSession, data_dir: str) -> DataFrame:

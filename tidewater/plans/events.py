@@ -16,6 +16,7 @@ from pyspark.sql import Window
 
 from tidewater.functions.scalars import epoch_micros, format_ts, from_micros, hash_bucket
 from tidewater.operators import panes, sessions
+from tidewater.operators.bundles import bundles
 from tidewater.operators.checks import check_step, check_report
 from tidewater.operators.common import distinct_deliveries
 from tidewater.operators.ordering import running_totals
@@ -785,3 +786,41 @@ DELIVERY_REPEATS_SQL = """
 SELECT batch, count(*) AS rows, count(DISTINCT seq) AS deliveries, count(*) - count(DISTINCT seq) AS repeats
 FROM user_events GROUP BY batch
 """
+
+
+# --- bundles --------------------------------------------------------------------------------
+
+def event_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward each user's events in bundles of ten, or of what has arrived ten minutes after the first.
+
+    Consumers get few, well-filled messages, and no event waits longer than ten minutes.
+    """
+    events = unique_events(spark, data_dir).select("id", "seq", "arrival_ts", F.col("count").cast("long").alias("count"))
+    limit = F.expr("INTERVAL 10 MINUTES")
+
+    def bundle_row(bundle, after):
+        counts = F.filter(F.transform(bundle, lambda r: r["count"]), lambda n: n.isNotNull())
+        full = F.size(bundle) == 10
+        return [bundle[0]["seq"].alias("first_seq"), F.element_at(bundle, -1)["seq"].alias("last_seq"), F.size(bundle).cast("long").alias("events"),
+                F.when(F.size(counts) > 0, F.aggregate(counts, F.lit(0).cast("long"), lambda a, n: a + n)).alias("total"),
+                F.when(full, "count").otherwise("timeout").alias("reason"),
+                F.when(full, F.element_at(bundle, -1)["arrival_ts"]).otherwise(bundle[0]["arrival_ts"] + limit).alias("closed_at")]
+
+    return bundles(events, ["id"], "seq", 10, lambda first, row: row["arrival_ts"] >= first["arrival_ts"] + limit, bundle_row).drop("bundle")
+
+
+EVENT_BUNDLES_SQL = """
+WITH RECURSIVE rows AS MATERIALIZED (
+    SELECT id, seq, any_value(arrival_ts) AS arrival_ts, any_value(count) AS count, row_number() OVER (PARTITION BY id ORDER BY seq) AS n
+    FROM user_events GROUP BY id, seq),
+nexts AS MATERIALIZED (
+    SELECT a.id, a.n, coalesce(min(b.n) FILTER (b.arrival_ts >= a.arrival_ts + INTERVAL 10 MINUTE), a.n + 10) AS next
+    FROM rows a LEFT JOIN rows b ON b.id = a.id AND b.n > a.n AND b.n < a.n + 10 GROUP BY a.id, a.n),
+walk AS (
+    SELECT id, n, next FROM nexts WHERE n = 1
+    UNION ALL SELECT x.id, x.n, x.next FROM walk w JOIN nexts x ON x.id = w.id AND x.n = w.next)
+SELECT w.id, min(r.seq) AS first_seq, max(r.seq) AS last_seq, count(*) AS events, sum(r.count)::BIGINT AS total,
+       CASE WHEN count(*) = 10 THEN 'count' ELSE 'timeout' END AS reason,
+       CASE WHEN count(*) = 10 THEN arg_max(r.arrival_ts, r.seq) ELSE arg_min(r.arrival_ts, r.seq) + INTERVAL 10 MINUTE END AS closed_at
+FROM walk w JOIN rows r ON r.id = w.id AND r.n >= w.n AND r.n < w.next GROUP BY w.id, w.n
+"""
