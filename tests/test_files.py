@@ -57,3 +57,44 @@ def test_export_files_stream_takes_each_file_once(spark):
     table = spark.read.parquet(f"{root}/table")
     assert sorted((r["file_name"], r["emp_id"]) for r in table.collect()) == [("a.csv", 1), ("b.tsv", 2)]
     assert [r["reason"] for r in spark.read.parquet(f"{root}/quarantine").collect()] == ["bad emp_id"]
+
+
+def test_several_tasks_number_the_lines_of_one_file(spark, tmp_path):
+    from tidewater.sources.files import read_lines, register_files, staff_file_table
+
+    folder = tmp_path / "files"
+    (folder / "file_name=a%3A+b.csv").mkdir(parents=True)
+    # made-up export lines of very different lengths, some blank, some ending in a carriage return
+    lines = [f"{i},{'x' * (i * 37 % 400)},上海,25,技术部,1.00" + "\r" * (i % 5 == 0) if i % 7 else "" for i in range(3000)]
+    (folder / "file_name=a%3A+b.csv" / "part.txt").write_text("\n".join(lines), newline="")
+    (folder / "c.tsv").write_text("1\ttom\t北京\t30\t人事部\t2.00\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = read_lines(spark, str(folder))
+        assert spark.read.text(str(folder / "file_name=a%3A+b.csv")).rdd.getNumPartitions() > 10
+        got = [(r.line_no, r.line) for r in read.where("file_name = 'a:+b.csv'").orderBy("line_no").collect()]
+        assert got == list(enumerate(lines, 1))
+        register_files(spark, "export_lines_of_test", str(folder))
+        assert staff_file_table(spark, "export_lines_of_test", str(tmp_path / "bad")).where("name = 'tom'").count() == 1
+        (folder / "d.tsv").write_text("2\ttom\t北京\t30\t人事部\t2.00")
+        assert staff_file_table(spark, "export_lines_of_test", str(tmp_path / "bad")).where("name = 'tom'").count() == 2
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.sql("DROP TABLE IF EXISTS export_lines_of_test")
+    assert (folder / "d.tsv").exists()
+
+
+def test_every_text_survives_an_export(spark, tmp_path):
+    from tidewater.sources.files import STAFF_SCHEMA, export_files, read_exported_files
+
+    # made-up names with everything that separates, quotes or escapes something in one of the formats
+    names = ["", " ", " a ", "\t", "a\tb", '"', '""', '"a"', 'a"b', 'a",b', "\\", "a\\", '\\"', "\\n", "\\N", "a\nb", "\n", "a\r\nb", "\r", "a\r", "null", "NULL", "#a", ",", "a,b", "'", "{}", "é漢😀", "\ufeffa", "\u2028", "\u0000", "\u0001", "x" * 100_000, None]
+    rows = [(i, name, names[-i - 1], i, name, None if i == 3 else f"{i}.10") for i, name in enumerate(names)] * 2
+    df = spark.createDataFrame(rows, "emp_id int, name string, work_place string, age int, depart string, salary string")
+    df = df.selectExpr("emp_id", "name", "work_place", "cast(age as smallint) age", "depart", "cast(salary as decimal(9,2)) salary")
+    export_files(df, str(tmp_path / "out"))
+    got = read_exported_files(spark, str(tmp_path / "out"), STAFF_SCHEMA).collect()
+    want = sorted((tuple(r) for r in df.collect()), key=repr)
+    for name in ("csv", "tsv", "json"):
+        found = sorted((tuple(r)[1:] for r in got if r.format == name), key=repr)
+        assert [(a, b) for a, b in zip(found, want, strict=True) if a != b] == [], name

@@ -40,6 +40,10 @@ CASES = [
     (events.user_sample_by_key, events.USER_SAMPLE_SQL),
     (events.event_duplicate_deliveries, events.DELIVERY_REPEATS_SQL),
     (events.event_bundles, events.EVENT_BUNDLES_SQL),
+    (events.user_retention, events.RETENTION_SQL),
+    (sensors.sensor_rise_alert, sensors.RISES_SQL),
+    (staff.staff_file_export, staff.EXPORTED_ROWS_SQL),
+    (staff.staff_history, staff.VALIDITY_SPANS_SQL),
     (sensors.sensor_window_min, sensors.FIFTEEN_SECOND_MINIMA_SQL),
     (sensors.sensor_window_avg, sensors.FIFTEEN_SECOND_MEANS_SQL),
     (sensors.sensor_window_min_max, sensors.FIVE_SECOND_EXTREMES_SQL),

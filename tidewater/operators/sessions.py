@@ -14,11 +14,12 @@ time span of the stream and not its volume.
 from __future__ import annotations
 
 import bisect
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.scalars import epoch_micros, from_micros
@@ -121,3 +122,50 @@ def net_sessions(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (stream.groupBy(*keys, "session_start", "session_end")
             .agg(F.sum("sign").alias("_net"), F.sum(F.col("sign") * F.col("total")).alias("total"))
             .where(F.col("_net") > 0).drop("_net"))
+
+
+def first_alerts(pieces: Iterable[tuple], gap: int, least: int) -> Iterator[tuple]:
+    """Alerts ``(batch, first, last, rows)`` of the sessions that pieces ``(batch, first, last, rows)``, in
+    batch order, build up and merge."""
+    sessions: list[list] = []
+    for batch, new in groupby(pieces, lambda piece: piece[0]):
+        merged: list[list] = []
+        for session in sorted([*sessions, *([*piece[1:], False] for piece in new)]):
+            if merged and session[0] - merged[-1][1] <= gap:
+                into = merged[-1]
+                into[1:] = [max(into[1], session[1]), into[2] + session[2], into[3] or session[3]]
+            else:
+                merged.append(session)
+        sessions = merged
+        for session in sessions:
+            if session[2] >= least and not session[3]:
+                session[3] = True
+                yield batch, *session[:3]
+
+
+def session_alerts(events: DataFrame, key: str, ts: str, gap_us: int, least: int, batch: str = "batch") -> DataFrame:
+    """One row for each session that reaches ``least`` rows, in the batch in which it does.
+
+    A session that holds an earlier alert stays silent, also after late rows have merged it with
+    others.  Sessions of one key never touch in the end, so each final session is replayed on its
+    own, from the few numbers that its rows of a batch come down to.
+    """
+    spark = events.sparkSession
+    pieces = (events.groupBy(key, F.col(batch).alias("batch"), F.session_window(ts, interval_text(gap_us)).alias("_sw"))
+              .agg(epoch_micros(F.min(ts)).alias("first"), epoch_micros(F.max(ts)).alias("last"), F.count("*").alias("n")).drop("_sw"))
+    in_time = Window.partitionBy(key).orderBy("first", "last", "batch")
+    apart = F.col("first") - F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) > gap_us
+    pieces = pieces.withColumn("_apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("session", F.sum("_apart").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    enough = pieces.withColumn("_all", F.sum("n").over(Window.partitionBy(key, "session"))).where(F.col("_all") >= least)
+    dealt = (enough.select(key, "session", "batch", "first", "last", "n").repartition(python_partitions(spark), key, "session")
+             .sortWithinPartitions(key, "session", "batch", "first"))
+    ship_package(spark)
+
+    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for frame in frames for row in zip(*(frame[c].tolist() for c in frame.columns)))
+        alerts = ((ident, *alert) for (ident, _), own in groupby(rows, lambda row: row[:2]) for alert in first_alerts((row[2:] for row in own), gap_us, least))
+        while part := list(islice(alerts, 10_000)):
+            yield pd.DataFrame(part, columns=[key, "batch", "first", "last", "events"])
+
+    found = dealt.mapInPandas(run, f"{key} {events.schema[key].dataType.simpleString()}, batch int, first long, last long, events long")
+    return found.select(key, "batch", from_micros("first").alias("session_start"), from_micros(F.col("last") + gap_us).alias("session_end"), "events")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tidewater.functions.scalars import epoch_micros, format_ts, from_micros, hash_bucket
+from tidewater.functions.scalars import epoch_micros, format_ts, from_micros, hash_bucket, utc_date
 from tidewater.operators import panes, sessions
 from tidewater.operators.bundles import bundles
 from tidewater.operators.checks import check_step, check_report
@@ -788,6 +788,37 @@ FROM user_events GROUP BY batch
 """
 
 
+def event_session_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert once for each busy session of a user, in the batch that brings it to ten events."""
+    return sessions.session_alerts(unique_events(spark, data_dir), "id", "ts", 30 * MINUTE, 10)
+
+
+# --- growth reports -------------------------------------------------------------------------
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users first seen on each day, how many are active again on each later day, up to the last day of the input."""
+    active = load(spark, data_dir, "user_events").select("id", utc_date("ts").alias("day")).distinct()
+    # A user has one entry for each day at most, however many events.
+    users = active.groupBy("id").agg(F.min("day").alias("cohort_day"), F.collect_list("day").alias("days"))
+    counted = users.select("cohort_day", F.explode("days").alias("day")).groupBy("cohort_day", "day").agg(F.count("*").alias("active_users"))
+    cohorts = counted.where("day = cohort_day").select("cohort_day", F.col("active_users").alias("cohort_users"))
+    last = counted.agg(F.max("day").alias("last"))  # one row
+    grid = cohorts.crossJoin(F.broadcast(last)).select("cohort_day", "cohort_users", F.explode(F.sequence("cohort_day", "last")).alias("day"))
+    returned = F.coalesce("active_users", F.lit(0))
+    return grid.join(counted, ["cohort_day", "day"], "left").select(
+        "cohort_day", F.datediff("day", "cohort_day").alias("day_number"), "cohort_users", returned.alias("active_users"), (returned / F.col("cohort_users")).alias("retention"))
+
+
+RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT id, make_timestamp(epoch_us(ts))::DATE AS day FROM user_events),
+c AS (SELECT id, min(day) AS cohort_day FROM a GROUP BY id),
+g AS (SELECT cohort_day, count(*) AS cohort_users, unnest(range(0, (SELECT max(day) FROM a) - cohort_day + 1))::INT AS day_number FROM c GROUP BY cohort_day),
+r AS (SELECT cohort_day, (day - cohort_day)::INT AS day_number, count(*) AS active_users FROM a JOIN c USING (id) GROUP BY ALL)
+SELECT cohort_day, day_number, cohort_users, coalesce(active_users, 0) AS active_users, coalesce(active_users, 0) / cohort_users AS retention
+FROM g LEFT JOIN r USING (cohort_day, day_number)
+"""
+
+
 # --- bundles --------------------------------------------------------------------------------
 
 def event_bundles(spark: SparkSession, data_dir: str) -> DataFrame:

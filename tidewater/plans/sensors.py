@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.common import distinct_deliveries
 from tidewater.operators.evictors import evict_rows
+from tidewater.operators.runs import rising_runs
 from tidewater.operators.windows import tumbling_start
 from tidewater.sources.tables import load
 
@@ -194,3 +195,26 @@ SELECT sensor_id, make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000) AS wi
        count(*) FILTER (WHERE temperature IN (999.9, -273.0)) AS faulty
 FROM u GROUP BY ALL
 """
+
+
+# --- warnings -------------------------------------------------------------------------------
+
+def sensor_rise_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors whose temperature climbs from reading to reading for at least fifteen seconds.
+
+    Missing temperatures break no rise.  One row per rise, with its bounds.
+    """
+    runs = rising_runs(readings(spark, data_dir).where("temperature is not null"), "sensor_id", "ts", "seq", "temperature")
+    return runs.where(F.unix_micros("last.ts") - F.unix_micros("first.ts") >= 15 * SECOND).select(
+        "sensor_id", F.col("first.ts").alias("rise_start"), F.col("last.ts").alias("rise_end"), "readings",
+        F.col("first.value").alias("first_temperature"), F.col("last.value").alias("last_temperature"))
+
+
+RISES_SQL = """
+WITH u AS (SELECT seq, any_value(sensor_id) AS sensor_id, any_value(ts) AS ts, any_value(temperature) AS temperature
+           FROM sensor_readings GROUP BY seq HAVING any_value(temperature) IS NOT NULL),
+b AS (SELECT *, coalesce(temperature <= lag(temperature) OVER w, true) AS breaks FROM u WINDOW w AS (PARTITION BY sensor_id ORDER BY ts, seq)),
+r AS (SELECT *, sum(breaks::INT) OVER (PARTITION BY sensor_id ORDER BY ts, seq) AS run FROM b)
+SELECT sensor_id, min(ts) AS rise_start, max(ts) AS rise_end, count(*) AS readings, min(temperature) AS first_temperature, max(temperature) AS last_temperature
+FROM r GROUP BY sensor_id, run HAVING max(ts) >= min(ts) + INTERVAL 15 SECOND
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -16,6 +16,7 @@ from tidewater.functions.scalars import month_key, utc_date
 from tidewater.operators import merges
 from tidewater.operators.common import bounded_broadcast, distinct_deliveries
 from tidewater.session import run_dir
+from tidewater.sources.files import STAFF_FIELDS, STAFF_SCHEMA, export_files, read_exported_files
 from tidewater.sources.layouts import ClusteredTable, union_tables, write_partitioned, write_sharded
 from tidewater.sources.tables import SCHEMAS, STAFF_COLUMNS, load
 
@@ -301,3 +302,55 @@ m AS (SELECT *,
 SELECT {_COLUMNS} FROM m
 WHERE (sign > 0 AND (later IS NULL OR later >= rs)) OR (sign < 0 AND rs < 0 AND (earlier IS NULL OR rs < earlier))
 """
+
+
+# --- exchange with other systems --------------------------------------------------------------
+
+def staff_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the staff table as CSV, TSV and JSON files, and return what reading each of them gives."""
+    out = run_dir(spark, "staff_export")
+    export_files(staff(spark, data_dir).select(*STAFF_FIELDS), out)
+    return read_exported_files(spark, out, STAFF_SCHEMA)
+
+
+EXPORTED_ROWS_SQL = """
+SELECT unnest(['csv', 'tsv', 'json']) AS format, emp_id, name, work_place, age, depart, salary FROM staff_log
+"""
+
+
+# --- history --------------------------------------------------------------------------------
+
+def validity_spans(log: DataFrame) -> DataFrame:
+    """Every state of the change log ``log`` (copies removed) with the time in which it was valid.
+
+    A state ends when the next version begins, however late its cancel row lands; the last one
+    ends with its cancel row, if it has one for each time it was added.  Versions that were
+    only ever cancelled never held and give nothing.
+    """
+    added, cancelled = F.col("sign") == 1, F.col("sign") == -1
+    state = F.struct("seq", "work_place", "age", "depart", "salary", "insert_ts")
+    states = log.groupBy("emp_id", "name", "version").agg(
+        F.min(F.when(added, state)).alias("state"), F.count_if(added).alias("added"), F.count_if(cancelled).alias("cancelled"),
+        F.max(F.when(cancelled, F.struct("seq", "insert_ts"))).alias("cancel")).where("added > 0")
+    # Versions are small numbers, so one employee has few states.
+    following = F.lead("state.insert_ts").over(Window.partitionBy("emp_id", "name").orderBy("version"))
+    ended = F.when(F.col("cancelled") >= F.col("added"), F.col("cancel.insert_ts"))
+    return states.select("emp_id", "name", "version", "state.work_place", "state.age", "state.depart", "state.salary",
+                         F.col("state.insert_ts").alias("valid_from"), F.coalesce(following, ended).alias("valid_to"))
+
+
+def staff_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History table of the staff: who worked where, in which department and for what salary, from when to when."""
+    return validity_spans(unique_staff(spark, data_dir))
+
+
+VALIDITY_SPANS_SQL = f"""
+WITH {_UNIQUE},
+s AS (SELECT emp_id, name, version, min(seq) FILTER (sign = 1) AS first_seq, max(seq) FILTER (sign = -1) AS cancel_seq,
+             count(*) FILTER (sign = 1) AS added, count(*) FILTER (sign = -1) AS cancelled
+      FROM u GROUP BY ALL HAVING added > 0)
+SELECT s.emp_id, s.name, s.version, a.work_place, a.age, a.depart, a.salary, make_timestamp(epoch_us(a.insert_ts)) AS valid_from,
+       make_timestamp(epoch_us(coalesce(lead(a.insert_ts) OVER (PARTITION BY s.emp_id, s.name ORDER BY s.version),
+                                        CASE WHEN cancelled >= added THEN c.insert_ts END))) AS valid_to
+FROM s JOIN u a ON a.seq = s.first_seq LEFT JOIN u c ON c.seq = s.cancel_seq
+"""

@@ -4,38 +4,60 @@ Files are read as text, never with schema inference.  Each line is cleaned (one
 trailing carriage return and a leading byte-order mark dropped), blank lines and
 header lines are skipped, and every other line is either parsed into typed
 columns or sent to a quarantine with the reason it failed.  All of it runs as
-column expressions in the JVM.
+column expressions in the JVM, and several tasks may share a file.
+
+Tables are exported as CSV, TSV and JSON in a way that every value survives.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Field order of the staff export files.
 STAFF_FIELDS = ["emp_id", "name", "work_place", "age", "depart", "salary"]
+STAFF_SCHEMA = "emp_id int, name string, work_place string, age smallint, depart string, salary decimal(9,2)"
 INT_MAX = 2_147_483_647
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every text file below ``path``: ``file_name``, ``line_no`` (from 1), ``line``.
 
-    Each file is read whole, so line numbers are exact; the file name comes from a
-    ``file_name`` partition folder when the files are laid out that way, else from
-    the file's own path.  Listing happens on every read, so files added by others
+    The file name comes from a ``file_name`` partition folder when the files are laid out that
+    way, else from the file's own path.  Listing happens on every read, so files added by others
     appear on the next read.
     """
-    return lines_of(spark.read.text(path, wholetext=True))
+    return numbered_lines(file_lines(spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)))
+
+
+def file_lines(raw: DataFrame) -> DataFrame:
+    """``file_name``, ``part`` (where the part of the file that a task reads begins) and ``line`` of text files."""
+    path = F.col("_metadata.file_path")
+
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
+    # A folder's name is escaped by the table layout, and again as part of an address.
+    folder = F.regexp_extract(path, "/file_name=([^/]*)/", 1)
+    name = F.when(folder != "", decoded(decoded(folder))).otherwise(path)
+    return raw.select(name.alias("file_name"), path.alias("path"), F.col("_metadata.file_block_start").alias("part"), F.col("value").alias("line"))
 
-def lines_of(raw: DataFrame) -> DataFrame:
-    """Split whole-file text rows (``value``, optional ``file_name``) into numbered lines."""
-    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_path")
-    text = raw.select(name.alias("file_name"), F.col("value"))
-    lines = text.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of files that several tasks may share.
+
+    Each task counts on from line to line, so a line's place in its part is known at once.  The
+    lines of the parts before it are added from a small table with one row for each part.
+    """
+    counted = lines.withColumn("id", F.monotonically_increasing_id())
+    parts = counted.groupBy("path", "part").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("path", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("start"))
+    return counted.join(starts, ["path", "part"]).select("file_name", (F.col("id") + F.col("start")).cast("int").alias("line_no"), "line")
 
 
 def _clean(line: Column) -> Column:
@@ -107,12 +129,21 @@ def parse_staff_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def staff_file_table(spark: SparkSession, files_dir: str, quarantine_dir: str) -> DataFrame:
-    """Read the staff export files below ``files_dir``; bad lines go to ``quarantine_dir``.
+def register_files(spark: SparkSession, name: str, files_dir: str) -> None:
+    """Register the text files below ``files_dir`` as table ``name``, one row for each line.
 
-    Returns the valid rows.  The files stay where they are: the job only reads them.
+    Dropping the table keeps the files.
     """
-    valid, quarantine = parse_staff_lines(read_lines(spark, files_dir))
+    spark.catalog.createTable(name, path=files_dir, source="text", schema=StructType().add("value", "string"), lineSep="\n", recursiveFileLookup="true")
+
+
+def staff_file_table(spark: SparkSession, table: str, quarantine_dir: str) -> DataFrame:
+    """Valid rows of the staff export files registered as ``table``; bad lines go to ``quarantine_dir``.
+
+    Files are listed anew, so those added since the last read take part.
+    """
+    spark.catalog.refreshTable(table)
+    valid, quarantine = parse_staff_lines(numbered_lines(file_lines(spark.table(table))))
     quarantine.write.mode("overwrite").parquet(quarantine_dir)
     return valid
 
@@ -127,14 +158,44 @@ def ingest_export_files(spark: SparkSession, files_dir: str, table_dir: str, qua
     """
     from tidewater.streaming.runner import for_each_batch, write_batch
 
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.format("text").load(files_dir)
+    stream = file_lines(reader.format("text").load(files_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid, quarantine = parse_staff_lines(lines_of(batch))
+        valid, quarantine = parse_staff_lines(numbered_lines(batch))
         write_batch(valid, table_dir, batch_id)
         write_batch(quarantine, quarantine_dir, batch_id)
 
     for_each_batch(stream, handle, checkpoint_dir)
+
+
+# Text is quoted where it needs to be, with quotes doubled; missing text is nothing at all, empty
+# text a pair of quotes.  Spaces and line breaks inside text stay as they are.
+DELIMITED = {"quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+FORMATS = {
+    "csv": ("csv", DELIMITED | {"sep": ","}),
+    "tsv": ("csv", DELIMITED | {"sep": "\t"}),
+    "json": ("json", {"ignoreNullFields": "false"}),
+}
+# What the reader turns missing text into on its way to NULL: a code point that Unicode bars from texts.
+MISSING = "\U0010ffff"
+# Line breaks inside quotes keep a delimited file from being shared by tasks, so files are kept small.
+FILE_ROWS = 1_000_000
+
+
+def export_files(df: DataFrame, folder: str) -> None:
+    """Write all rows as CSV, TSV and JSON files to one folder each below ``folder``."""
+    for name, (source, options) in FORMATS.items():
+        df.write.format(source).options(**options, maxRecordsPerFile=FILE_ROWS).save(f"{folder}/{name}")
+
+
+def read_exported_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Rows of all three exports with their ``format``, read with the declared ``schema``."""
+    found = []
+    for name, (source, options) in FORMATS.items():
+        whole = {"multiLine": "true", "emptyValue": "", "nullValue": MISSING} if source == "csv" else {}
+        rows = spark.read.schema(schema).options(**options, **whole, mode="FAILFAST").format(source).load(f"{folder}/{name}")
+        found.append(rows.select(F.lit(name).alias("format"), "*"))
+    return reduce(DataFrame.unionByName, found)
