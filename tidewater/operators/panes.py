@@ -131,7 +131,8 @@ def panes_from_partials(parts: DataFrame, wm: DataFrame, keys: Sequence[str], wi
         out = points.select(*keys, window_start, "_f", "fire_batch", "first_batch", covered.alias("_cov")) \
             .where(F.aggregate("_cov", F.lit(0).cast("long"), lambda a, p: a + p["_n"]) > 0)
     else:
-        covered = F.filter("_parts", lambda p: p["b"] <= F.col("_fb"))
+        # A point that the watermark had passed before the window's first row came fires with that row.
+        covered = F.filter("_parts", lambda p: p["b"] <= F.greatest("_fb", "first_batch"))
         out = points.select(*keys, window_start, "_f", "fire_batch", "first_batch", covered.alias("_cov"))
     return out.select(*keys, window_start, from_micros(F.col("_f")).alias("fire_ts"),
                       _null_sum(F.col("_cov")).alias("total"), "fire_batch", "first_batch")

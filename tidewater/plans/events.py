@@ -507,9 +507,9 @@ GROUP BY fl.id, fl.ws, fl.f
 """
     return f"""
 WITH {_UNIQUE}, {_watermarks(2 * MINUTE)}, {_kept(5 * MINUTE, 0)},
-win AS (SELECT id, ws, arg_min(t, seq) AS first_t FROM k GROUP BY id, ws), {fire}
+win AS (SELECT id, ws, arg_min(t, seq) AS first_t, arg_min(batch, seq) AS first_b FROM k GROUP BY id, ws), {fire}
 SELECT fb.id, make_timestamp(fb.ws) AS window_start, make_timestamp(fb.f) AS fire_ts, sum(k.count)::BIGINT AS total
-FROM fb LEFT JOIN k ON k.id = fb.id AND k.ws = fb.ws AND k.batch <= fb.fbe
+FROM fb JOIN win USING (id, ws) JOIN k ON k.id = fb.id AND k.ws = fb.ws AND k.batch <= greatest(fb.fbe, win.first_b)
 GROUP BY fb.id, fb.ws, fb.f
 """
 

@@ -16,7 +16,7 @@ from operator import and_, or_
 from urllib.parse import unquote
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,12 +27,32 @@ def check_primary_key(sort_by: Sequence[str], primary_key: Sequence[str] | None)
 
 
 def _literal(value) -> str:
+    if value is None:
+        return "NULL"
     if isinstance(value, (int, float)):
         return str(value)
     text = str(value).replace("\\", "\\\\").replace("'", "\\'")
     return f"'{text}'"
 
 
+# Partition folders cannot tell empty text from missing text.  Text of nothing but this mark, none
+# included, is therefore stored with one more of it, and read with one less.
+MARK = "~"
+
+
+def _stored_value(value):
+    return value + MARK if isinstance(value, str) and not value.strip(MARK) else value
+
+
+def _stored(column: str) -> Column:
+    return F.when(F.col(column).rlike(f"\\A{MARK}*\\z"), F.concat(column, F.lit(MARK))).otherwise(F.col(column)).alias(column)
+
+
+def _restored(column: str) -> Column:
+    """Made from the partition key alone, so filters on it still leave out whole partitions."""
+    return F.when(F.col(column).rlike(f"\\A{MARK}+\\z"), F.substr(column, F.lit(2))).otherwise(F.col(column)).alias(column)
+
+
 def sorted_for_write(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str],
                      files: int | None = None) -> DataFrame:
     """Range-partition rows on (partition key, sort key) and sort each task's rows.
@@ -61,18 +81,23 @@ class ClusteredTable:
     def create(self, df: DataFrame) -> ClusteredTable:
         """Write the first inserts and register the table (external: dropping it keeps the files)."""
         self.columns = list(df.columns)
-        (sorted_for_write(df, self.partition_by, self.sort_by).write.partitionBy(*self.partition_by)
+        (sorted_for_write(self._with(_stored, df), self.partition_by, self.sort_by).write.partitionBy(*self.partition_by)
          .option("path", f"{self.location}/base").saveAsTable(self.name))
         return self
 
     def append(self, df: DataFrame) -> None:
         """Insert more rows; existing files are not touched and keys may repeat."""
-        (sorted_for_write(df.select(*self.columns), self.partition_by, self.sort_by)
+        (sorted_for_write(self._with(_stored, df.select(*self.columns)), self.partition_by, self.sort_by)
          .write.mode("append").partitionBy(*self.partition_by).saveAsTable(self.name))
 
     def read(self) -> DataFrame:
         """Raw rows as stored: every insert until a merge rule is applied."""
-        return self.spark.table(self.name).select(*self.columns)
+        return self._with(_restored, self.spark.table(self.name).select(*self.columns))
+
+    def _with(self, change: Callable[[str], Column], df: DataFrame) -> DataFrame:
+        """Apply ``change`` to the partition keys that are text."""
+        texts = {c for c in self.partition_by if df.schema[c].dataType.typeName() == "string"}
+        return df.select(*[change(c) if c in texts else c for c in df.columns])
 
     def partitions_where(self, predicate) -> list[tuple]:
         """Partition values holding at least one row that matches ``predicate``.
@@ -99,7 +124,7 @@ class ClusteredTable:
         # Each file also stores its exact partition values, so folders are matched to
         # partitions by value, never by parsing (possibly escaped) folder names.
         tagged = new_rows.withColumns({f"_pv_{c}": F.col(c) for c in self.partition_by})
-        (sorted_for_write(tagged, self.partition_by, self.sort_by)
+        (sorted_for_write(self._with(_stored, tagged), self.partition_by, self.sort_by)
          .write.partitionBy(*self.partition_by).parquet(target))
         folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
         # an explicit schema lets a rewrite that emptied every partition be read as empty
@@ -109,7 +134,7 @@ class ClusteredTable:
         # file paths come back as URIs; folder names must be decoded before use
         new_dirs = {tuple(r[c] for c in self.partition_by): unquote(r["_dir"]) for r in written}
         for part in partitions:
-            spec = ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(self.partition_by, part))
+            spec = ", ".join(f"`{c}` = {_literal(_stored_value(v))}" for c, v in zip(self.partition_by, part))
             if part in new_dirs:
                 self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({spec}) SET LOCATION '{new_dirs[part]}'")
             else:
