@@ -32,8 +32,8 @@ def brute_force(docs, items):
 def test_odd_rows(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron"
     docs = [(1, item.upper()), (2, None), (3, ""), (4, "...!"), (5, "x " * 400 + item), (6, item.replace("delta", "other")), (7, "Short ITEM, here"),
-            (8, "É b"), (9, "é b"), (10, "a a a a a"), (11, item + " " + item), (None, item), (12, " ".join(reversed(item.split())))]
-    items = [("i1", item), ("i2", "short item"), ("i3", None), ("i4", ""), (None, "a a"), ("i5", "a a"), ("i6", "é b"), ("i1", item), ("i7", item)]
+            (8, "É b"), (9, "é b"), (10, "a a a a a"), (11, item + " " + item), (None, item), (12, " ".join(reversed(item.split()))), (13, "ΟΔΟΣ'A b"), (14, "οδος a b")]
+    items = [("i1", item), ("i2", "short item"), ("i3", None), ("i4", ""), (None, "a a"), ("i5", "a a"), ("i6", "é b"), ("i1", item), ("i7", item), ("i8", "ΟΔΟΣ A b")]
     docs_df = spark.createDataFrame(docs, "doc_id long, text string").withColumn("n_hit", F.lit("clash"))
     items_df = spark.createDataFrame(items, "item_id string, text string")
     got = mark_contaminated(docs_df, items_df).select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")

@@ -35,11 +35,16 @@ def words(text: Column) -> Column:
 
 
 def exact(phrase: Column) -> Column:
-    """Lower-case A-Z only.  The index uses ``lower``, which also folds other letters and so
+    """Lower-case A-Z only.  The index is ``folded``, which also unites other letters and so
     finds no fewer places; this form then decides."""
     return F.translate(phrase, UPPER, LOWER)
 
 
+def folded(text: Column) -> Column:
+    """Lower-case all letters.  The small sigma has a second form for word ends, which depends on its neighbours."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def beside(df: DataFrame) -> DataFrame:
     """Mark a lookup table of (term, ...) for broadcast if its measured size allows it."""
     size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
@@ -48,7 +53,7 @@ def beside(df: DataFrame) -> DataFrame:
 
 def postings(docs: DataFrame) -> DataFrame:
     """The positional index: one row (term, doc_id, pos) for each word of each text."""
-    return docs.select("doc_id", F.posexplode(words(F.lower("text"))).alias("pos", "term"))
+    return docs.select("doc_id", F.posexplode(words(folded(F.col("text")))).alias("pos", "term"))
 
 
 def windows_of(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -64,7 +69,7 @@ def rarest_words(docs: DataFrame, windows: DataFrame, count: int) -> DataFrame:
 
     Windows with a word that no text holds are left out.
     """
-    terms = windows.select("phrase", "length", "items", F.posexplode(F.split(F.lower("phrase"), " ")).alias("offset", "term"))
+    terms = windows.select("phrase", "length", "items", F.posexplode(F.split(folded(F.col("phrase")), " ")).alias("offset", "term"))
     known = beside(terms.select("term").distinct())
     counts = postings(docs).join(known, "term").groupBy("term").agg(F.count("*").alias("n"))
     chosen = (terms.join(counts, "term").groupBy("phrase").agg(
