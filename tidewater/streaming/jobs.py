@@ -22,6 +22,7 @@ from tidewater.operators.windows import tumbling_start
 from tidewater.session import run_dir
 from tidewater.sources.messages import count_rejects, decode, decoded_rows
 from tidewater.sources.tables import SCHEMAS, STAFF_COLUMNS
+from tidewater.streaming.states import StoredStates
 from tidewater.streaming.runner import append_to_table, for_each_batch, table_stream, write_batch
 
 MINUTE = 60_000_000
@@ -122,19 +123,23 @@ SALARY_STATES = ("emp_id int, name string, salary_sum decimal(19,2), row_count b
                  "salary_min decimal(9,2), salary_max decimal(9,2)")
 
 
+def salary_states(spark: SparkSession, states_dir: str) -> StoredStates:
+    return StoredStates(spark, states_dir, SALARY_STATES, lambda states: merges.fold_states(states, ["emp_id", "name"], "salary"))
+
+
 def maintain_salary_view(stream: DataFrame, states_dir: str, checkpoint_dir: str) -> None:
-    """Keep partial salary states per micro-batch; a replayed batch overwrites its own states."""
+    """Keep salary states current with every micro-batch of staff inserts."""
+    stored = salary_states(stream.sparkSession, states_dir)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(merges.aggregate_states(batch, ["emp_id", "name"], "salary"), states_dir, batch_id)
+        stored.add(merges.aggregate_states(batch, ["emp_id", "name"], "salary"), batch_id)
 
     for_each_batch(stream.dropDuplicates(["seq"]), handle, checkpoint_dir)
 
 
 def read_salary_view(spark: SparkSession, states_dir: str) -> DataFrame:
     """Finish the stored partial states: total salary per employee id and name."""
-    states = spark.read.schema(SALARY_STATES + ", batch_id long").parquet(states_dir)
-    folded = merges.fold_states(states, ["emp_id", "name"], "salary")
-    return folded.select("emp_id", "name", F.col("salary_sum").alias("salary_total"))
+    return salary_states(spark, states_dir).read().select("emp_id", "name", F.col("salary_sum").alias("salary_total"))
 
 
 def staff_salary_view(spark: SparkSession, data_dir: str) -> DataFrame:
