@@ -43,6 +43,11 @@ CASES = [
     (events.user_retention, events.RETENTION_SQL),
     (sensors.sensor_rise_alert, sensors.RISES_SQL),
     (staff.staff_file_export, staff.EXPORTED_ROWS_SQL),
+    (events.user_growth_report, events.USER_GROWTH_SQL),
+    (events.event_late_corrections, events.LATE_CORRECTIONS_SQL),
+    (sensors.sensor_minute_series, sensors.MINUTE_SERIES_SQL),
+    (orders.item_hot_list, orders.HOT_LIST_SQL),
+    (orders.order_amount_overdue, orders.OVERDUE_AMOUNTS_SQL),
     (staff.staff_history, staff.VALIDITY_SPANS_SQL),
     (sensors.sensor_window_min, sensors.FIFTEEN_SECOND_MINIMA_SQL),
     (sensors.sensor_window_avg, sensors.FIFTEEN_SECOND_MEANS_SQL),

@@ -819,6 +819,59 @@ FROM g LEFT JOIN r USING (cohort_day, day_number)
 """
 
 
+def user_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users of each day: how many are new, stayed from the day before or came back, and how many were lost."""
+    active = load(spark, data_dir, "user_events").select("id", utc_date("ts").alias("day")).distinct()
+    # A user has one row for each day at most, however many events.
+    own = Window.partitionBy("id").orderBy("day")
+    days = active.select("day", F.lag("day").over(own).alias("before"), F.lead("day").over(own).alias("after"))
+    gap = F.datediff("day", "before")
+    daily = days.groupBy("day").agg(F.count("*").alias("active_users"), F.count_if(F.col("before").isNull()).alias("new_users"),
+                                    F.count_if(gap == 1).alias("stayed_users"), F.count_if(gap > 1).alias("returned_users"))
+    # An active day counts for the week that begins with it, up to the user's next active day.
+    week = F.least(F.date_add("day", 6), F.date_sub("after", 1))
+    weekly = days.select(F.explode(F.sequence("day", week)).alias("day")).groupBy("day").agg(F.count("*").alias("weekly_users"))
+    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    counts = ["active_users", "new_users", "stayed_users", "returned_users", "weekly_users"]
+    report = (span.select(F.explode(F.sequence("first", "last")).alias("day")).join(daily, "day", "left").join(weekly, "day", "left")
+              .select("day", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts]))
+    lost = F.coalesce(F.lag("active_users").over(Window.orderBy("day")) - F.col("stayed_users"), F.lit(0))  # one row for each day
+    return report.select("day", "active_users", "new_users", "stayed_users", "returned_users", lost.alias("lost_users"), "weekly_users")
+
+
+USER_GROWTH_SQL = """
+WITH a AS (SELECT DISTINCT id, make_timestamp(epoch_us(ts))::DATE AS day FROM user_events),
+d AS (SELECT unnest(generate_series((SELECT min(day) FROM a), (SELECT max(day) FROM a), INTERVAL 1 DAY))::DATE AS day),
+c AS (SELECT day, (SELECT count(*) FROM a WHERE a.day = d.day) AS active_users,
+             (SELECT count(*) FROM (SELECT id FROM a GROUP BY id HAVING min(a.day) = d.day)) AS new_users,
+             (SELECT count(*) FROM a JOIN a b USING (id) WHERE a.day = d.day AND b.day = d.day - 1) AS stayed_users,
+             (SELECT count(*) FROM a WHERE a.day = d.day - 1) AS day_before,
+             (SELECT count(DISTINCT id) FROM a WHERE a.day BETWEEN d.day - 6 AND d.day) AS weekly_users FROM d)
+SELECT day, active_users, new_users, stayed_users, active_users - new_users - stayed_users AS returned_users, day_before - stayed_users AS lost_users, weekly_users FROM c
+"""
+
+
+# --- corrections ----------------------------------------------------------------------------
+
+def event_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows of the five-minute stream that missed late events, with the complete totals that replace the streamed ones."""
+    events = load(spark, data_dir, "user_events")
+    rows = with_watermark_before(distinct_deliveries(events), batch_watermarks(events, 2 * MINUTE)).withColumn("window_start", tumbling_start("ts", 5 * MINUTE))
+    missed = F.coalesce(epoch_micros("window_start") + F.lit(5 * MINUTE) <= epoch_micros("wm_before"), F.lit(False))
+    totals = rows.groupBy("id", "window_start").agg(
+        F.count_if(missed).alias("late_events"), F.sum(F.when(~missed, F.col("count"))).alias("streamed_total"), F.sum("count").alias("full_total"))
+    return totals.where("late_events > 0")
+
+
+LATE_CORRECTIONS_SQL = f"""
+WITH {_UNIQUE}, {_watermarks(2 * MINUTE)},
+r AS (SELECT u.id, u.count, epoch_us(u.ts) - epoch_us(u.ts) % {5 * MINUTE} AS ws, coalesce(ws + {5 * MINUTE} <= wb.wm_before, false) AS missed FROM u JOIN wb USING (batch))
+SELECT id, make_timestamp(ws) AS window_start, count(*) FILTER (missed) AS late_events,
+       (sum(count) FILTER (NOT missed))::BIGINT AS streamed_total, sum(count)::BIGINT AS full_total
+FROM r GROUP BY id, ws HAVING late_events > 0
+"""
+
+
 # --- bundles --------------------------------------------------------------------------------
 
 def event_bundles(spark: SparkSession, data_dir: str) -> DataFrame:

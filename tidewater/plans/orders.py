@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import merges
@@ -15,6 +15,7 @@ from tidewater.operators.joins import (
     session_join,
     window_join,
 )
+from tidewater.operators.windows import sliding_sum
 from tidewater.sources.tables import load
 
 MINUTE = 60_000_000
@@ -232,3 +233,38 @@ SELECT make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000) AS hour, count(*
        count(*) FILTER (WHERE i AND NOT w) AS interval_only
 FROM f GROUP BY ALL
 """
+
+
+# --- shop reports ---------------------------------------------------------------------------
+
+def item_hot_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items ordered most often in the last hour, renewed every five minutes."""
+    counts = sliding_sum(items(spark, data_dir), ["item_id"], "ts", 60 * MINUTE, 5 * MINUTE, "item_id")
+    best = Window.partitionBy("window_start").orderBy(F.desc("events"), "item_id")
+    return counts.withColumn("rank", F.row_number().over(best)).where("rank <= 10").select(
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "rank", "item_id", F.col("events").alias("times_ordered"))
+
+
+HOT_LIST_SQL = """
+WITH u AS (SELECT seq, any_value(item_id) AS item_id, any_value(epoch_us(ts)) AS t FROM item_logs GROUP BY seq),
+w AS (SELECT item_id, unnest(generate_series(t - t % 300000000 + 300000000, t - t % 300000000 + 3600000000, 300000000)) AS e FROM u)
+SELECT make_timestamp(e) AS window_end, (row_number() OVER (PARTITION BY e ORDER BY count(*) DESC, item_id))::INT AS rank, item_id, count(*) AS times_ordered
+FROM w GROUP BY e, item_id QUALIFY rank <= 10
+"""
+
+
+def order_amount_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose amount did not follow within five minutes of their first item, and when it came, if ever."""
+    logged = items(spark, data_dir).groupBy("order_id").agg(F.min("ts").alias("first_item_ts"), F.count("*").alias("items"))
+    # The earliest amount decides; copies of it change nothing.
+    amounts = load(spark, data_dir, "order_logs").groupBy("order_id").agg(F.min(F.struct("ts", "seq", "amount")).alias("paid"))
+    due = logged.withColumn("deadline", F.col("first_item_ts") + F.expr("INTERVAL 5 MINUTES")).join(amounts, "order_id", "left")
+    return due.where("paid is null or paid.ts > deadline").select(
+        "order_id", "first_item_ts", "deadline", "items", F.col("paid.ts").alias("amount_ts"), F.col("paid.amount").alias("amount"))
+
+
+OVERDUE_AMOUNTS_SQL = """
+WITH i AS (SELECT order_id, min(ts) AS first_item_ts, min(ts) + INTERVAL 5 MINUTE AS deadline, count(DISTINCT seq) AS items FROM item_logs GROUP BY order_id),
+a AS (SELECT order_id, ts AS amount_ts, amount FROM order_logs QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts, seq) = 1)
+SELECT i.order_id, first_item_ts, deadline, items, amount_ts, amount FROM i LEFT JOIN a USING (order_id) WHERE amount_ts IS NULL OR amount_ts > deadline
+"""

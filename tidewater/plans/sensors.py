@@ -218,3 +218,41 @@ r AS (SELECT *, sum(breaks::INT) OVER (PARTITION BY sensor_id ORDER BY ts, seq)
 SELECT sensor_id, min(ts) AS rise_start, max(ts) AS rise_end, count(*) AS readings, min(temperature) AS first_temperature, max(temperature) AS last_temperature
 FROM r GROUP BY sensor_id, run HAVING max(ts) >= min(ts) + INTERVAL 15 SECOND
 """
+
+
+# --- series ---------------------------------------------------------------------------------
+
+def minute_series(rows: DataFrame, longest_us: int = 10 * MINUTE, bucket_us: int = HOUR) -> DataFrame:
+    """Temperature of each sensor at every full minute, on the straight line between the readings around it.
+
+    ``rows`` has one usable reading for each sensor and ``ts``.  Gaps above ``longest_us`` stay
+    empty.  Readings meet their successors inside time buckets, so a busy sensor is spread over
+    tasks; only the first reading of each bucket is passed on to the one before.
+    """
+    at = F.struct(F.unix_micros("ts").alias("t"), F.col("temperature").alias("v"))
+    rows = rows.select("sensor_id", at.alias("at")).withColumn("bucket", F.col("at.t") - F.pmod("at.t", F.lit(bucket_us)))
+    firsts = rows.groupBy("sensor_id", "bucket").agg(F.min("at").alias("first"))
+    following = firsts.select("sensor_id", "bucket", F.lead("first").over(Window.partitionBy("sensor_id").orderBy("bucket")).alias("next_first"))
+    inside = F.lead("at").over(Window.partitionBy("sensor_id", "bucket").orderBy("at"))
+    pairs = rows.join(following, ["sensor_id", "bucket"]).select("sensor_id", "at", F.coalesce(inside, "next_first").alias("next"))
+    first_minute = F.col("at.t") + F.pmod(-F.col("at.t"), F.lit(MINUTE))
+    last = F.when(F.col("next.t") - F.col("at.t") <= longest_us, F.col("next.t") - 1).otherwise(F.col("at.t"))
+    minutes = F.when(first_minute <= last, F.sequence(first_minute, last, F.lit(MINUTE)))
+    share = (F.col("minute") - F.col("at.t")) / (F.col("next.t") - F.col("at.t"))
+    value = F.when(F.col("minute") == F.col("at.t"), F.col("at.v")).otherwise(F.col("at.v") + (F.col("next.v") - F.col("at.v")) * share)
+    return pairs.withColumn("minute", F.explode(minutes)).select("sensor_id", F.timestamp_micros("minute").alias("minute"), value.alias("temperature"))
+
+
+def sensor_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Even temperature series for charts and forecasts, without missing and faulty readings."""
+    usable = readings(spark, data_dir, unique=False).where("temperature is not null and not isnan(temperature) and temperature not in (999.9D, -273.0D)")
+    return minute_series(usable.groupBy("sensor_id", "ts").agg(F.max_by("temperature", "seq").alias("temperature")))
+
+
+MINUTE_SERIES_SQL = """
+WITH r AS (SELECT sensor_id, epoch_us(ts) AS t, arg_max(temperature, seq) AS v FROM sensor_readings
+           WHERE temperature IS NOT NULL AND NOT isnan(temperature) AND temperature NOT IN (999.9, -273.0) GROUP BY ALL),
+p AS (SELECT *, lead(t) OVER w AS next_t, lead(v) OVER w AS next_v FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY t)),
+m AS (SELECT *, unnest(generate_series((t + 59999999) // 60000000 * 60000000, CASE WHEN next_t - t <= 600000000 THEN next_t - 1 ELSE t END, 60000000)) AS m FROM p)
+SELECT sensor_id, make_timestamp(m) AS minute, CASE WHEN m = t THEN v ELSE v + (next_v - v) * ((m - t) / (next_t - t)) END AS temperature FROM m
+"""
