@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from tidewater.session import ship_package
 from tidewater.streaming.runner import for_each_batch, write_batch
 
-# Positions that one task fetches; more if a portion would else need over MOST_TASKS of them.
-TASK_POSITIONS, MOST_TASKS = 100_000, 1000
+# Positions that one task fetches at least; a longer portion is dealt out to a few tasks for each core.
+TASK_POSITIONS, TASKS_PER_CORE = 100_000, 4
 
 
 class Feed(ABC):
@@ -45,8 +45,8 @@ class Span(InputPartition):
 
 
 class FeedReader(DataSourceStreamReader):
-    def __init__(self, feed: Feed):
-        self.feed = feed
+    def __init__(self, feed: Feed, tasks: int):
+        self.feed, self.tasks = feed, tasks
 
     def initialOffset(self) -> dict:
         return {"position": 0}
@@ -56,7 +56,7 @@ class FeedReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         first, last = start["position"], end["position"]
-        width = max(TASK_POSITIONS, -(-(last - first) // MOST_TASKS))
+        width = max(TASK_POSITIONS, -(-(last - first) // self.tasks))
         return [Span(at, min(at + width, last)) for at in range(first, last, width)]
 
     def read(self, partition: Span) -> Iterator[pa.RecordBatch]:
@@ -66,6 +66,7 @@ class FeedReader(DataSourceStreamReader):
 def feed_stream(spark: SparkSession, feed: Feed) -> DataFrame:
     """The rows of ``feed`` as a stream."""
     ship_package(spark)
+    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
 
     class Source(DataSource):
         @classmethod
@@ -76,7 +77,7 @@ def feed_stream(spark: SparkSession, feed: Feed) -> DataFrame:
             return feed.schema
 
         def streamReader(self, schema) -> DataSourceStreamReader:
-            return FeedReader(feed)
+            return FeedReader(feed, tasks)
 
     spark.dataSource.register(Source)
     return spark.readStream.format(Source.name()).load()
