@@ -36,7 +36,8 @@ def test_same_as_one_walk(spark, monkeypatch, most, chunk_rows, group):
 
     got = bundles(df, ["k"], "o", most, lambda first, row: row["at"] >= first["at"] + 20, result, chunk_rows).collect()
     assert sorted((r.k, r.first, r.last, r.rows, r.total) for r in got) == one_walk(rows, most, 20)
-    assert sorted(r.bundle for r in got if r.k == 1) == list(range(sum(r.k == 1 for r in got)))
+    own = sorted((r.start, r.rows) for r in got if r.k == 1)
+    assert [start for start, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))]
 
 
 def test_a_key_is_spread_over_chunks(spark):

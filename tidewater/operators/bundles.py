@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.ordering import running_totals
-from tidewater.session import ensure_checkpoint_dir
+from tidewater.session import ensure_checkpoint_dir, python_partitions
 
 CHUNK_ROWS = 2000
 # Chunks whose entries are chained in one task.
@@ -32,7 +32,7 @@ def bundles(rows: DataFrame, keys: Sequence[str], order: str, most: int, ends: C
     then opens the next one.  Both are structs of the row's columns.  ``result(bundle, next)``
     makes the output columns from the array of a bundle's rows and the row that did not fit
     (NULL after a full bundle and at the end).  ``order`` is unique within a key.  Returns the
-    keys, ``bundle`` (from 0) and these columns.
+    keys, ``start`` (the number of the key's rows before the bundle) and these columns.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     keys, fields = list(keys), F.struct(*rows.columns)
@@ -41,13 +41,17 @@ def bundles(rows: DataFrame, keys: Sequence[str], order: str, most: int, ends: C
     # The first rows of a chunk also end the bundles of the chunk before it.
     shared = (own > 0) & (F.col("_at") % chunk_rows < most - 1)
     dealt = numbered.withColumn("_chunk", F.explode(F.when(shared, F.array(own, own - 1)).otherwise(F.array(own))))
-    ahead = Window.partitionBy(*keys, "_chunk").orderBy("_at").rowsBetween(0, most - 1)
-    seen = dealt.withColumn("_rows", F.collect_list(fields).over(ahead)).where(own == F.col("_chunk"))
+    # A fixed number of partitions, as rows here cost more time than their bytes suggest.
+    dealt = dealt.select(*keys, "_chunk", "_at", fields.alias("_row")).repartition(python_partitions(rows.sparkSession), *keys, "_chunk")
+    in_order = Window.partitionBy(*keys, "_chunk").orderBy("_at")
+    # Much faster than a list gathered over a moving frame, which starts anew at every row.
+    ahead = F.array("_row", *[F.lead("_row", i).over(in_order) for i in range(1, most)])
+    seen = dealt.withColumn("_rows", F.array_compact(ahead)).where(own == F.col("_chunk"))
     late = F.array_position(F.transform(F.slice("_rows", 2, most), lambda r: F.coalesce(ends(F.col("_rows")[0], r), F.lit(False))), True)
     seen = seen.withColumn("_size", F.when(late > 0, late).otherwise(F.size("_rows")).cast("int"))
     outcome = F.struct(*result(F.slice("_rows", F.lit(1), F.col("_size")), F.get("_rows", F.col("_size"))))
     held = (seen.select(*keys, "_chunk", F.struct("_at", "_size", outcome.alias("out")).alias("row"))
-            .groupBy(*keys, "_chunk").agg(F.array_sort(F.collect_list("row")).alias("held"))).checkpoint()
+            .groupBy(*keys, "_chunk").agg(F.sort_array(F.collect_list("row")).alias("held"))).checkpoint()
 
     def walk(left: Column, row: Column) -> Column:
         return F.when(left == 0, row["_size"] - 1).otherwise(left - 1)
@@ -60,8 +64,7 @@ def bundles(rows: DataFrame, keys: Sequence[str], order: str, most: int, ends: C
     start = F.struct(F.coalesce("entry", F.lit(0)).alias("left"), F.slice("held", 1, 0).alias("found"))
     opened = F.aggregate("held", start, lambda a, row: F.struct(
         walk(a["left"], row).alias("left"), F.when(a["left"] == 0, F.concat(a["found"], F.array(row))).otherwise(a["found"]).alias("found")))["found"]
-    found = placed.select(*keys, F.explode(opened).alias("row")).select(*keys, "row._at", "row.out.*")
-    return running_totals(found, keys, "_at").withColumn("bundle", F.col("row_number") - 1).drop("_at", "row_number")
+    return placed.select(*keys, F.explode(opened).alias("row")).select(*keys, F.col("row._at").alias("start"), "row.out.*")
 
 
 def chained(maps: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,7 +76,7 @@ def chained(maps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     last = maps.agg(F.max("place")).first()[0] or 0
     grouped = (maps.groupBy(*keys, F.floor(F.col("place") / CHAINED_PLACES).alias("group"))
-               .agg(F.array_sort(F.collect_list(F.struct("place", "leaves"))).alias("places")))
+               .agg(F.sort_array(F.collect_list(F.struct("place", "leaves"))).alias("places")))
 
     def onward(entry: Column, place: Column) -> Column:
         return F.get(place["leaves"], entry)

@@ -49,7 +49,8 @@ def count_or_timeout_panes(events: DataFrame, delay_us: int = 2 * MINUTE, most:
                 F.size(bundle).cast("long").alias("events"), F.when(F.size(counts) > 0, F.aggregate(counts, F.lit(0).cast("long"), lambda a, n: a + n)).alias("total")]
 
     found = bundles(rows, ["id", "window_start"], "seq", most, lambda first, row: timed_out(first, row) | closed(first, row), pane)
-    return found.select("id", "window_start", F.col("bundle").alias("pane"), "reason", "fire_ts", "events", "total")
+    pane_number = F.row_number().over(Window.partitionBy("id", "window_start").orderBy("start")).cast("long") - 1  # of one user and hour
+    return found.select("id", "window_start", pane_number.alias("pane"), "reason", "fire_ts", "events", "total")
 
 
 def custom_window_trigger(spark: SparkSession, data_dir: str) -> DataFrame:

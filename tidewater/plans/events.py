@@ -890,7 +890,7 @@ def event_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.when(full, "count").otherwise("timeout").alias("reason"),
                 F.when(full, F.element_at(bundle, -1)["arrival_ts"]).otherwise(bundle[0]["arrival_ts"] + limit).alias("closed_at")]
 
-    return bundles(events, ["id"], "seq", 10, lambda first, row: row["arrival_ts"] >= first["arrival_ts"] + limit, bundle_row).drop("bundle")
+    return bundles(events, ["id"], "seq", 10, lambda first, row: row["arrival_ts"] >= first["arrival_ts"] + limit, bundle_row).drop("start")
 
 
 EVENT_BUNDLES_SQL = """
