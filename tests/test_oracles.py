@@ -48,6 +48,7 @@ CASES = [
     (sensors.sensor_minute_series, sensors.MINUTE_SERIES_SQL),
     (orders.item_hot_list, orders.HOT_LIST_SQL),
     (orders.order_amount_overdue, orders.OVERDUE_AMOUNTS_SQL),
+    (orders.item_recommendations, orders.RECOMMENDATIONS_SQL),
     (staff.staff_history, staff.VALIDITY_SPANS_SQL),
     (sensors.sensor_window_min, sensors.FIFTEEN_SECOND_MINIMA_SQL),
     (sensors.sensor_window_avg, sensors.FIFTEEN_SECOND_MEANS_SQL),

@@ -15,6 +15,7 @@ from tidewater.operators.joins import (
     session_join,
     window_join,
 )
+from tidewater.operators.overlaps import closest_members
 from tidewater.operators.windows import sliding_sum
 from tidewater.sources.tables import load
 
@@ -268,3 +269,19 @@ WITH i AS (SELECT order_id, min(ts) AS first_item_ts, min(ts) + INTERVAL 5 MINUT
 a AS (SELECT order_id, ts AS amount_ts, amount FROM order_logs QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts, seq) = 1)
 SELECT i.order_id, first_item_ts, deadline, items, amount_ts, amount FROM i LEFT JOIN a USING (order_id) WHERE amount_ts IS NULL OR amount_ts > deadline
 """
+
+
+def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item, the five others whose orders overlap most with its own."""
+    return closest_members(load(spark, data_dir, "item_logs"), "order_id", "item_id", 5).select(
+        F.col("member").alias("item_id"), "rank", F.col("other").alias("other_item_id"), F.col("together").alias("orders_together"), "similarity")
+
+
+RECOMMENDATIONS_SQL = """
+WITH h AS (SELECT DISTINCT order_id, item_id FROM item_logs),
+n AS (SELECT item_id, count(*) AS orders FROM h GROUP BY item_id),
+p AS (SELECT a.item_id, b.item_id AS other_item_id, count(*) AS orders_together FROM h a JOIN h b ON a.order_id = b.order_id AND a.item_id <> b.item_id GROUP BY ALL),
+s AS (SELECT p.*, orders_together / (x.orders + y.orders - orders_together) AS similarity FROM p JOIN n x ON x.item_id = p.item_id JOIN n y ON y.item_id = p.other_item_id)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, other_item_id))::INT AS rank, other_item_id, orders_together, similarity
+FROM s QUALIFY rank <= 5
+"""
