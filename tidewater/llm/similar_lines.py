@@ -8,8 +8,9 @@ their first few (the prefix filter), their sizes and the places of that word mus
 room for enough overlap (length and positional filters), and the parities of their words
 over 64 or, in long lines, 256 bits may differ only so far.  What passes is compared word by word.  A line looks
 for one match at a time, the nearest earlier one first, so families of near copies cost a
-few comparisons per line and not all pairs; lines left undecided then meet all remaining
-candidates.
+few comparisons per line and not all pairs.  Where parities leave doubt, it notes the candidate
+and looks on for a while.  Only lines that stopped looking at a candidate that then fails meet
+all remaining ones; most lines without a match have already seen every candidate.
 
 Lines that share a prefix word meet in one task.  Those of a very common one are first cut
 into chunks by size and place of the word, and only chunks whose sizes and places leave room
@@ -44,6 +45,9 @@ PARITIES = ["parity", "parity_1", "parity_2", "parity_3"]
 # A prefix word of about so many lines is common.  One line in SAMPLED is counted for that; it only decides how lines are dealt out.
 COMMON_ROWS, SAMPLED = 16384, 64
 CHUNK_ROWS = 8192
+# A line stops looking, for each word, at a candidate whose parities differ so many times less than they may, or after
+# so many doubtful ones.  If all of these fail, it is compared with everything.
+SURE, DOUBTFUL = 1.6, 32
 
 
 def least_overlap(total: np.ndarray) -> np.ndarray:
@@ -130,16 +134,21 @@ def candidates(rows: DataFrame, every: bool) -> DataFrame:
     """Pairs (later line, earlier line) that share a prefix word and pass all filters.
 
     ``rows`` are (word, place, size, parities, doc_id, line_no, asks).  Lines that ask find the
-    nearest earlier candidate for each of their words (one for all common words together), or
-    all of them if ``every``.
+    nearest earlier candidates for each of their words, up to a sure one (one for all common
+    words together), or all of them if ``every``.  ``more`` tells where a search ended early.
     """
     common = common_words(rows)
     if common.isEmpty():
-        return met(rows, every).distinct()
+        return once(met(rows, every))
     found = met(in_chunks(rows.join(F.broadcast(common), "word")), every)
     if not every:
-        found = found.groupBy(*LINE).agg(F.max(F.struct("old_id", "old_no")).alias("old")).select(*LINE, "old.*")
-    return met(rows.join(F.broadcast(common), "word", "left_anti"), every).union(found).distinct()
+        found = found.groupBy(*LINE).agg(F.max(F.struct("old_id", "old_no")).alias("old")).select(*LINE, "old.*", F.lit(True).alias("more"))
+    return once(met(rows.join(F.broadcast(common), "word", "left_anti"), every).union(found))
+
+
+def once(pairs: DataFrame) -> DataFrame:
+    """Pairs found by several words, once."""
+    return pairs.groupBy(*LINE, "old_id", "old_no").agg(F.max("more").alias("more"))
 
 
 def met(rows: DataFrame, every: bool) -> DataFrame:
@@ -148,24 +157,28 @@ def met(rows: DataFrame, every: bool) -> DataFrame:
         word, size, place = cols["word"], cols["size"].astype(np.int64), cols["place"]
         parities = [cols[c].view(np.uint64) for c in PARITIES]
         later, earlier, back = [], [], 1
+        doubts = np.zeros(len(word), np.int8)
         at = np.flatnonzero(cols["asks"])
         while len(at := at[at >= back]) and len(at := at[word[at] == word[at - back]]):
             near = at - back
             total = size[at] + size[near]
             need = least_overlap(total)
+            differ = np.bitwise_count(parities[0][at] ^ parities[0][near]).astype(np.int64)
             fits = ((need <= np.minimum(size[at] - place[at], size[near] - place[near])) & (need <= np.minimum(size[at], size[near]))
-                    & (np.bitwise_count(parities[0][at] ^ parities[0][near]) <= total - 2 * need))
+                    & (differ <= total - 2 * need))
             long_ = np.flatnonzero(fits & (np.minimum(size[at], size[near]) > SHORT_WORDS))
             apart = [p[at[long_]] ^ p[near[long_]] for p in parities]
             apart[0] = np.bitwise_xor.reduce(apart)  # the first quarter
-            fits[long_] = np.bitwise_count(apart).sum(axis=0, dtype=np.int64) <= (total - 2 * need)[long_]
+            differ[long_] = np.bitwise_count(apart).sum(axis=0, dtype=np.int64)
+            fits[long_] = differ[long_] <= (total - 2 * need)[long_]
             later.append(at[fits])
             earlier.append(near[fits])
             if not every:
-                at = at[~fits]
+                doubts[at] += np.where(SURE * differ <= total - 2 * need, DOUBTFUL, 1) * fits
+                at = at[doubts[at] < DOUBTFUL]
             back += 1
         a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (later, earlier))
-        return pa.RecordBatch.from_arrays([pa.array(cols[c][x]) for x in (a, b) for c in LINE], ["doc_id", "line_no", "old_id", "old_no"])
+        return pa.RecordBatch.from_arrays([*(pa.array(cols[c][x]) for x in (a, b) for c in LINE), pa.array(doubts[a] >= DOUBTFUL)], ["doc_id", "line_no", "old_id", "old_no", "more"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, np.ndarray] | None = None
@@ -182,7 +195,7 @@ def met(rows: DataFrame, every: bool) -> DataFrame:
 
     tasks = python_partitions(rows.sparkSession)
     ordered = rows.repartition(tasks, "word").sortWithinPartitions("word", *LINE)
-    return ordered.mapInArrow(run, "doc_id long, line_no int, old_id long, old_no int")
+    return ordered.mapInArrow(run, "doc_id long, line_no int, old_id long, old_no int, more boolean")
 
 
 def matches(pairs: DataFrame, docs: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -193,7 +206,7 @@ def matches(pairs: DataFrame, docs: DataFrame, counts: np.ndarray) -> DataFrame:
     sets = line_sets(own, counts, whole=True).join(lines, LINE, "left_semi").select(*LINE, "words").checkpoint()
     common = F.size(F.array_intersect("words", "old_words"))
     return (pairs.join(sets, LINE).join(sets.select(F.col("doc_id").alias("old_id"), F.col("line_no").alias("old_no"), F.col("words").alias("old_words")), ["old_id", "old_no"])
-            .select(*LINE, "old_id", "old_no", (common >= SIMILARITY * (F.size("words") + F.size("old_words") - common) - 1e-9).alias("match")))
+            .select(*LINE, "old_id", "old_no", "more", (common >= SIMILARITY * (F.size("words") + F.size("old_words") - common) - 1e-9).alias("match")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -209,8 +222,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     prefixes = firsts.select(*LINE, "size", *PARITIES, F.posexplode("words").alias("place", "word"))
     pairs = candidates(prefixes.withColumn("asks", F.lit(True)), every=False).checkpoint()
     decided = matches(pairs, docs, counts).checkpoint()
-    # Lines whose nearest candidates all failed meet every other candidate.
-    open_ = decided.groupBy(*LINE).agg(F.max("match").alias("match")).where("not match").select(*LINE, F.lit(True).alias("asks"))
+    # Lines that stopped early, at candidates that all failed, meet every other candidate.
+    open_ = decided.groupBy(*LINE).agg(F.max("match").alias("match"), F.max("more").alias("more")).where("more and not match").select(*LINE, F.lit(True).alias("asks"))
     asking = prefixes.join(beside(open_), LINE, "left")
     words = beside(asking.where("asks").select("word").distinct())
     more = candidates(asking.join(words, "word", "left_semi").withColumn("asks", F.coalesce("asks", F.lit(False))), every=True).join(decided, [*LINE, "old_id", "old_no"], "left_anti").checkpoint()
