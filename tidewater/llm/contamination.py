@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.others import passing_others
 from tidewater.session import ensure_checkpoint_dir
 
 WINDOW_WORDS = 13
@@ -88,6 +89,7 @@ def places(docs: DataFrame, windows: DataFrame, count: int = RAREST) -> DataFram
             .where("met = all").groupBy(F.col("doc_id").alias("hit_id")).agg(F.collect_list(F.struct("start", "phrase", "length", "items")).alias("places")))
 
 
+@passing_others("doc_id", "text")
 def mark_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``n_words, n_hit, n_items, items_sha256, contaminated`` to documents.
 

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.links import components
+from tidewater.llm.others import passing_others
 from tidewater.llm.words import Words, mix, sequence_hashes, slices, split_words
 from tidewater.session import ensure_checkpoint_dir, ship_package
 
@@ -211,6 +212,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     return keys.join(names, "copy", "left").select("doc_id", F.coalesce(F.when(F.col("bands").isNotNull(), F.col("named")), "doc_id").alias("class_id"))
 
 
+@passing_others("doc_id", "text")
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of each class, the one with the least id; all columns pass through.
 

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.others import passing_others
 from tidewater.llm.repeats import beside
 from tidewater.llm.words import mix, slices, split_words
 from tidewater.session import ensure_checkpoint_dir, python_partitions, ship_package
@@ -233,6 +234,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
 
 
+@passing_others("doc_id", "text", "n_chars")
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Documents with such lines taken out of ``text``; a document that loses all of its lines goes too.
 
