@@ -9,13 +9,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm import byte_pairs, contamination, near_duplicates, similar_lines, toxicity
+from tidewater.llm.others import passing_others
 from tidewater.session import run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that a model of the labelled ones takes for toxic."""
     model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.score(docs, model, "toxicity_").where("toxicity_ < 0.5").select(*docs.columns)
+    return passing_others("doc_id", "text")(lambda rows: toxicity.score(rows, model).where("score < 0.5").select(*rows.columns))(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,8 +31,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items."""
-    marked = contamination.mark_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return marked.where("not contaminated").select(*docs.columns)
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return passing_others("doc_id", "text")(lambda rows: contamination.mark_contaminated(rows, items).where("not contaminated").select(*rows.columns))(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
