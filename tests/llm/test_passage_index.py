@@ -4,9 +4,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tidewater.llm.passage_index import document_repeated_words, repeated_words, without_repeated_words
+from tidewater.llm.repeats import key_filter, passing, with_contexts
 
 
 def brute_force(docs, size=35):
@@ -48,3 +50,19 @@ def test_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
     assert sorted(map(tuple, document_repeated_words(spark, folder).collect())) == brute_force(docs)
+
+
+def test_texts_stay_where_they_are(spark, monkeypatch):
+    """However much repeats, whole texts are not shuffled to the places found in them."""
+    monkeypatch.setattr("tidewater.llm.repeats.BROADCAST_BYTES", 0)
+    plans = []
+    monkeypatch.setattr("tidewater.llm.passage_index.with_contexts", lambda *a: plans.append(with_contexts(*a)) or plans[-1])
+    repeated_words(spark.createDataFrame(corpus(), "doc_id long, text string"))
+    assert "Exchange" not in plans[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_filter_of_repeated_words(spark):
+    keys = np.random.default_rng(5).integers(-(2**63), 2**63, 30_000)
+    held = key_filter(spark.createDataFrame([(int(k),) for k in keys[:10_000]], "key long"), 10_000)
+    found = passing(keys.view(np.uint64), held)
+    assert found[:10_000].all() and found[10_000:].mean() < 0.06

@@ -135,13 +135,19 @@ def repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, shard_passages:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     span = window - ANCHOR_WORDS + 1
     found = repeated_anchors(docs, ANCHOR_WORDS, span).checkpoint()
-    passages = found.agg(F.sum(F.size("found"))).first()[0] or 0
+    count, passages = found.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     shards = max(1, -(-passages // shard_passages))
+    # Anchors with more copies than a shard holds; there are fewer of them than shards.
+    popular = found.where(F.col("n") > shard_passages).sort("key").toPandas().to_numpy(np.int64).reshape(-1, 2)
 
-    def make(words, a, text, ids, often) -> pa.RecordBatch:
+    def make(words, a, text, ids) -> pa.RecordBatch:
         lengths = a.last - a.first + window
-        parts = -(-often // shard_passages)  # shards an anchor is dealt over
-        part = np.where(parts > 1, (a.first * 0x9E3779B1 + text) % np.maximum(1, parts), 0)
+        parts = np.ones(len(a.keys), np.int64)  # shards an anchor is dealt over
+        if len(popular):
+            keys, often = popular.T
+            at = np.minimum(np.searchsorted(keys, a.keys.view(np.int64)), len(keys) - 1)
+            parts = np.where(keys[at] == a.keys.view(np.int64), -(-often[at] // shard_passages), 1)
+        part = np.where(parts > 1, (a.first * 0x9E3779B1 + text) % parts, 0)
         shard = ((a.keys >> np.uint64(1)).astype(np.int64) + part) % shards
         return pa.RecordBatch.from_arrays([pa.array(shard), pa.array(parts > 1), ids, pa.array(a.first - words.bounds[text]), packed(neighbourhood(words, a.first, window + span - 1), lengths)],
                                           ["shard", "dealt", "doc_id", "first", "words"])
@@ -184,7 +190,7 @@ def repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, shard_passages:
         return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.nulls(len(ids), pa.int64()) if hashes is None else pa.array(hashes)],
                                           ["doc_id", "first", "last", "window"])
 
-    contexts = with_contexts(docs, beside(found), ANCHOR_WORDS, span, make, "shard long, dealt boolean, doc_id long, first long, words binary")
+    contexts = with_contexts(docs, found, count, ANCHOR_WORDS, span, make, "shard long, dealt boolean, doc_id long, first long, words binary")
     looked_up = (contexts.repartition(python_partitions(spark), "shard").sortWithinPartitions("shard")
                  .mapInArrow(search, "doc_id long, first int, last int, window long").checkpoint())
     between = looked_up.where("window is not null")

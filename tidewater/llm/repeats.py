@@ -3,7 +3,7 @@
 Shared by the operators that look for repeated passages.  Every window of words is anchored
 at one place chosen by its content; a window can only occur twice if the words at its anchor
 do.  Counting anchors therefore leaves just the parts of the corpus that repeat, at the price
-of one narrow row for each dozen words.
+of one hash for each dozen words.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from tidewater.llm.words import Words, anchors, slices, split_words
 
 # Per-document lists up to this size reach the texts by broadcast; longer ones by a shuffle of both.
 BROADCAST_BYTES = 16 << 20
+# A filter of repeated words has 8 to 16 bits for each of them, and at most 2 ** FILTER_BITS (32 MB).  Its
+# two places for a key are taken from the key's bits from these on.
+KEY_BITS, FILTER_BITS, KEY_SHIFTS = 8, 28, (0, 32)
 
 
 def beside(df: DataFrame) -> DataFrame:
@@ -29,40 +32,54 @@ def beside(df: DataFrame) -> DataFrame:
 
 
 def repeated_anchors(docs: DataFrame, length: int, span: int) -> DataFrame:
-    """``anchor_id`` (a doc_id) and ``found``: numbers of its anchors whose words occur elsewhere too, with how often."""
+    """``key`` (a hash of the words at an anchor) and ``n``, for words anchored more than once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words = split_words(batch.column("text"))
-            a = anchors(words, length, span)
-            text = np.searchsorted(words.bounds, a.place, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), pa.array((a.first - words.bounds[text]).astype(np.int32)), pa.array(a.keys.view(np.int64))], ["doc_id", "first", "key"])
+            yield pa.RecordBatch.from_arrays([pa.array(anchors(split_words(batch.column("text")), length, span).keys.view(np.int64))], ["key"])
 
-    places = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, first int, key long")
-    often = places.groupBy("key").agg(F.count("*").cast("int").alias("n")).where("n > 1")
-    return places.join(often, "key").groupBy(F.col("doc_id").alias("anchor_id")).agg(F.collect_list("first").alias("found"), F.collect_list("n").alias("often"))
+    return docs.select("text").mapInArrow(run, "key long").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
 
 
-def with_contexts(docs: DataFrame, found: DataFrame, length: int, span: int, make: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
-    """Rows made from the repeated anchors of each text.
+def key_filter(keys: DataFrame, count: int) -> np.ndarray:
+    """A Bloom filter of ``count`` keys: bytes with two bits set for each key.
 
-    ``make(words, a, text, ids, often)`` gets the words of some texts, their repeated anchors,
-    the text and doc_id each belongs to, and how often its words occur.
+    Its size is bounded.  With more keys than it has room for, more others pass as well.
     """
+    bits = 1 << min(FILTER_BITS, max(15, (KEY_BITS * count).bit_length()))
+    place = F.explode(F.array(*[F.shiftrightunsigned("key", by).bitwiseAND(F.lit(bits - 1)) + 1 for by in KEY_SHIFTS]))
+    rows = (keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+    out = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for r in rows:
+        out[r.part - 1] = np.frombuffer(r.bits, np.uint8)
+    return out.ravel()
+
+
+def passing(keys: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Which keys the filter ``held`` lets through: all that it was made of, and a few others."""
+    places = [(keys >> np.uint64(by) & np.uint64(8 * len(held) - 1)).astype(np.int64) for by in KEY_SHIFTS]
+    return np.logical_and.reduce([held[at >> 3] >> (at & 7).astype(np.uint8) & 1 for at in places])
+
+
+def with_contexts(docs: DataFrame, keys: DataFrame, count: int, length: int, span: int, make: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """Rows made from the anchors of each text whose words are among the ``count`` repeated ``keys``.
+
+    ``make(words, a, text, ids)`` gets the words of some texts, these anchors, and the text and
+    doc_id each belongs to.  The texts are read where they lie and not shuffled; the price is a
+    few anchors that do not repeat.
+    """
+    held = docs.sparkSession.sparkContext.broadcast(key_filter(keys, count))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"))
             a = anchors(words, length, span)
-            wanted = batch.column("found")
-            text = np.repeat(np.arange(batch.num_rows), np.diff(wanted.offsets.to_numpy()))
-            first = wanted.flatten().to_numpy() + words.bounds[text]
-            order = np.argsort(first, kind="stable")
-            at = np.searchsorted(a.first, first[order])
+            at = np.flatnonzero(passing(a.keys, held.value))
             chosen = type(a)(a.place[at], a.first[at], a.last[at], a.keys[at])
-            text = text[order]
-            yield make(words, chosen, text, batch.column("doc_id").take(pa.array(text)), batch.column("often").flatten().to_numpy()[order])
+            text = np.searchsorted(words.bounds, chosen.place, side="right") - 1
+            yield make(words, chosen, text, batch.column("doc_id").take(pa.array(text)))
 
-    return docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("anchor_id")).select("doc_id", "text", "found", "often").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def neighbourhood(words: Words, begin: np.ndarray, size: int) -> np.ndarray:

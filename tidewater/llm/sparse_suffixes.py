@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.repeats import beside, merged, neighbourhood, packed, repeated_anchors, with_contexts
+from tidewater.llm.repeats import merged, neighbourhood, packed, repeated_anchors, with_contexts
 from tidewater.session import ensure_checkpoint_dir, python_partitions, ship_package
 
 WINDOW_WORDS = 50
@@ -61,7 +61,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     anchor = min(ANCHOR_WORDS, window // 2)
     span = window - anchor + 1
 
-    def make(words, a, text, ids, often) -> pa.RecordBatch:
+    def make(words, a, text, ids) -> pa.RecordBatch:
         after = np.minimum(window, words.bounds[text + 1] - a.place)
         before = np.minimum(span, a.place - words.bounds[text])
         return pa.RecordBatch.from_arrays(
@@ -97,8 +97,8 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     schema = f"doc_id long, first int, last int, border struct<{SORTED.replace(' ', ':').replace(',:', ',')}>"
     follows = F.when(F.col("by_left"), F.substring("after", 1, 4 * anchor)).otherwise(F.col("after"))
     order = ["by_left", follows, "before", "after", "doc_id", "place"]
-    found = beside(repeated_anchors(docs, anchor, span))
-    suffixes = with_contexts(docs, found, anchor, span, make, SUFFIX).withColumn("by_left", F.explode(F.array(F.lit(False), F.lit(True))))
+    found = repeated_anchors(docs, anchor, span).checkpoint()
+    suffixes = with_contexts(docs, found, found.count(), anchor, span, make, SUFFIX).withColumn("by_left", F.explode(F.array(F.lit(False), F.lit(True))))
     compared = suffixes.repartitionByRange(python_partitions(spark), *order).sortWithinPartitions(*order).mapInArrow(compare, schema).checkpoint()
     # At most two suffixes for each task, whatever the size of the corpus.
     borders = compared.where("border is not null").select("border.*").coalesce(1).sortWithinPartitions(*order).mapInArrow(compare, schema)
