@@ -65,4 +65,4 @@ def test_filter_of_repeated_words(spark):
     keys = np.random.default_rng(5).integers(-(2**63), 2**63, 30_000)
     held = key_filter(spark.createDataFrame([(int(k),) for k in keys[:10_000]], "key long"), 10_000)
     found = passing(keys.view(np.uint64), held)
-    assert found[:10_000].all() and found[10_000:].mean() < 0.06
+    assert found[:10_000].all() and found[10_000:].mean() < 0.02

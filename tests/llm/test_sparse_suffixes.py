@@ -3,6 +3,7 @@
 import random
 import re
 
+from tidewater.llm.repeats import with_contexts
 from tidewater.llm.sparse_suffixes import document_repeated_passages, repeated_passages
 
 
@@ -59,3 +60,13 @@ def test_documents(spark, data_root):
         got.setdefault(r.doc_id, set()).update(range(r.first_word, r.first_word + r.n_words))
     assert all(got[i] <= want[i] for i in got) and set(got) == set(want)
     assert sum(map(len, got.values())) >= 0.999 * sum(map(len, want.values()))
+
+
+def test_texts_stay_where_they_are(spark, monkeypatch):
+    """However much repeats, whole texts are not shuffled to the places found in them."""
+    plans = []
+    monkeypatch.setattr("tidewater.llm.sparse_suffixes.with_contexts", lambda *a: plans.append(with_contexts(*a)) or plans[-1])
+    phrase = " ".join(f"p{i}" for i in range(60))
+    found = repeated_passages(spark.createDataFrame([(i, f"a{i} {phrase}") for i in range(5)], "doc_id long, text string"))
+    assert {r.span_id: [tuple(s) for s in r.spans] for r in found.collect()} == {i: [(1, 61)] for i in range(5)}
+    assert "Exchange" not in plans[0]._jdf.queryExecution().executedPlan().toString()

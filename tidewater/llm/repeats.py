@@ -19,9 +19,9 @@ from tidewater.llm.words import Words, anchors, slices, split_words
 
 # Per-document lists up to this size reach the texts by broadcast; longer ones by a shuffle of both.
 BROADCAST_BYTES = 16 << 20
-# A filter of repeated words has 8 to 16 bits for each of them, and at most 2 ** FILTER_BITS (32 MB).  Its
+# A filter of repeated words has 16 to 32 bits for each of them, and at most 2 ** FILTER_BITS (32 MB).  Its
 # two places for a key are taken from the key's bits from these on.
-KEY_BITS, FILTER_BITS, KEY_SHIFTS = 8, 28, (0, 32)
+KEY_BITS, FILTER_BITS, KEY_SHIFTS = 16, 28, (0, 32)
 
 
 def beside(df: DataFrame) -> DataFrame:
