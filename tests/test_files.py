@@ -84,6 +84,25 @@ def test_several_tasks_number_the_lines_of_one_file(spark, tmp_path):
     assert (folder / "d.tsv").exists()
 
 
+def test_files_are_opened_once(spark, tmp_path):
+    """Rows come from one reading of the files, so a file that changes later leaves them as they are."""
+    from tidewater.sources.files import register_files, staff_file_table
+
+    folder = tmp_path / "it's files"
+    folder.mkdir()
+    # made-up export lines for this test
+    (folder / "a.tsv").write_text("1\ttom\t北京\t30\t人事部\t2.00\n")
+    register_files(spark, "changing_files_of_test", str(folder))
+    try:
+        rows = staff_file_table(spark, "changing_files_of_test", str(tmp_path / "bad"))
+        (folder / "a.tsv").write_text("2\tbob\t北京\t30\t人事部\t2.00\n")
+        assert [r.name for r in rows.collect()] == ["tom"]
+        assert [r.name for r in staff_file_table(spark, "changing_files_of_test", str(tmp_path / "bad")).collect()] == ["bob"]
+    finally:
+        spark.sql("DROP TABLE IF EXISTS changing_files_of_test")
+    assert (folder / "a.tsv").exists()
+
+
 def test_every_text_survives_an_export(spark, tmp_path):
     from tidewater.sources.files import STAFF_SCHEMA, export_files, read_exported_files
 

@@ -16,7 +16,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from tidewater.session import ensure_checkpoint_dir
 
 # Field order of the staff export files.
 STAFF_FIELDS = ["emp_id", "name", "work_place", "age", "depart", "salary"]
@@ -51,9 +52,11 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     """Number the lines of files that several tasks may share.
 
     Each task counts on from line to line, so a line's place in its part is known at once.  The
-    lines of the parts before it are added from a small table with one row for each part.
+    lines of the parts before it are added from a small table with one row for each part.  The
+    lines are kept in the checkpoint folder, so that each of many small files is opened once.
     """
-    counted = lines.withColumn("id", F.monotonically_increasing_id())
+    ensure_checkpoint_dir(lines.sparkSession)
+    counted = lines.withColumn("id", F.monotonically_increasing_id()).checkpoint()
     parts = counted.groupBy("path", "part").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     before = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("path", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("start"))
@@ -134,16 +137,18 @@ def register_files(spark: SparkSession, name: str, files_dir: str) -> None:
 
     Dropping the table keeps the files.
     """
-    spark.catalog.createTable(name, path=files_dir, source="text", schema=StructType().add("value", "string"), lineSep="\n", recursiveFileLookup="true")
+    place = files_dir.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} (value STRING) USING text OPTIONS (lineSep '\\n', recursiveFileLookup 'true') LOCATION '{place}'")
 
 
 def staff_file_table(spark: SparkSession, table: str, quarantine_dir: str) -> DataFrame:
     """Valid rows of the staff export files registered as ``table``; bad lines go to ``quarantine_dir``.
 
-    Files are listed anew, so those added since the last read take part.
+    Files are listed anew, so those added since the last read take part.  They are listed just
+    once, from the table's location; refreshing the table would do so several times.
     """
-    spark.catalog.refreshTable(table)
-    valid, quarantine = parse_staff_lines(numbered_lines(file_lines(spark.table(table))))
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+    valid, quarantine = parse_staff_lines(read_lines(spark, location))
     quarantine.write.mode("overwrite").parquet(quarantine_dir)
     return valid
 
