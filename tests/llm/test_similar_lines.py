@@ -71,6 +71,22 @@ def test_lines_of_one_template_do_not_all_meet(spark, monkeypatch):
     assert max(rows) < 300
 
 
+def test_texts_are_read_three_times(spark, monkeypatch):
+    """To count words, to list the lines, and to compare the candidates; not again for the result."""
+    read, slices = spark.sparkContext.accumulator(0), similar_lines.slices
+
+    def watched(batches, column):
+        for batch in slices(batches, column):
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(similar_lines, "slices", watched)
+    docs = [(i, f"a{i} b{i} c{i} d{i} e{i}\na{i} b{i} c{i} d{i} e{i} f{i}\nthe same line") for i in range(100)]
+    got = {r.doc_id: r.removed for r in repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {i: [1, 2] if i else [1] for i in range(100)}
+    assert read.value <= 300
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string, n_chars long")
     assert repeated_lines(df).count() == 0 and without_repeated_lines(df).count() == 0

@@ -16,6 +16,9 @@ Lines that share a prefix word meet in one task.  Those of a very common one are
 into chunks by size and place of the word, and only chunks whose sizes and places leave room
 for a match meet, each two of them on their own.
 
+Texts are split once to count their words and once to list their lines, which are kept in a file of
+the shared folder.  Only lines that are candidates are split again, to be compared word by word.
+
 Defined results: lines without words always stay, and so do lines of rows without an id; a
 null text has no lines; equal sets are matches whatever their size; rows that repeat a
 doc_id count as one document.  Words are compared by 32-bit hashes.
@@ -27,25 +30,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.others import passing_others
-from tidewater.llm.repeats import beside
-from tidewater.llm.words import mix, slices, split_words
-from tidewater.session import ensure_checkpoint_dir, python_partitions, ship_package
+from tidewater.llm.repeats import beside, key_filter, passing
+from tidewater.llm.words import mix, quick_words, slices
+from tidewater.session import ensure_checkpoint_dir, python_partitions, run_dir, ship_package
 
 SIMILARITY = 0.8
 # Words are counted in so many hash buckets; the counts only order words, so a shared bucket costs time, never a match.
-COUNT_BITS = 16
+COUNT_BITS, COUNT_PARTS = 20, 16
 LINE = ["doc_id", "line_no"]
 # Up to so many words, 64 parities tell unlike lines apart; longer lines have 256.  ``parity`` holds them
 # folded to 64, the other columns the last three quarters of them.
 SHORT_WORDS = 96
 PARITIES = ["parity", "parity_1", "parity_2", "parity_3"]
+LINE_SETS = f"doc_id long, line_no int, set_key long, size int, {' long, '.join(PARITIES)} long, words array<int>"
 # A prefix word of about so many lines is common.  One line in SAMPLED is counted for that; it only decides how lines are dealt out.
 COMMON_ROWS, SAMPLED = 16384, 64
 CHUNK_ROWS = 8192
+# Rows of different words are compared together, about so many at once.
+MET_ROWS = 1 << 17
 # A line stops looking, for each word, at a candidate whose parities differ so many times less than they may, or after
 # so many doubtful ones.  If all of these fail, it is compared with everything.
 SURE, DOUBTFUL = 1.6, 32
@@ -58,56 +65,83 @@ def least_overlap(total: np.ndarray) -> np.ndarray:
 
 def word_counts(docs: DataFrame) -> np.ndarray:
     """How often the words of each hash bucket occur in all texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in slices(batches, "text"):
-            counts += np.bincount((split_words(batch.column("text")).hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["bucket", "n"])
+            counts += np.bincount(buckets(quick_words(batch.column("text")).hashes), minlength=len(counts))
+        parts = counts.reshape(COUNT_PARTS, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNT_PARTS)), pa.array([p.tobytes() for p in parts])], ["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["part", "counts"])
+
+    schema = "part long, counts binary"
+    counts = np.zeros((COUNT_PARTS, (1 << COUNT_BITS) // COUNT_PARTS), np.int64)
+    for row in docs.select("text").mapInArrow(count, schema).repartition(COUNT_PARTS, "part").mapInArrow(add, schema).collect():
+        counts[row.part] = np.frombuffer(row.counts, np.int64)
+    return counts.ravel()
 
-    rows = docs.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[rows.bucket.to_numpy(int)] = rows.n
-    return counts
 
+def buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
-def line_sets(docs: DataFrame, counts: np.ndarray, whole: bool = False) -> DataFrame:
+
+def line_keys(doc_id: np.ndarray, line_no: np.ndarray) -> np.ndarray:
+    return mix(mix(doc_id.astype(np.int64).view(np.uint64)) + line_no.astype(np.uint64))
+
+
+def line_sets(docs: DataFrame, rarity: Broadcast, chosen: Broadcast | None = None) -> DataFrame:
     """One row for each line with words: its id, a key of its set, size, parities and words, rarest first.
 
-    ``words`` holds only the prefix that must contain a word of any similar set, or all words if ``whole``.
+    ``words`` holds only the prefix that must contain a word of any similar set.  With a filter
+    of ``chosen`` lines it holds all words, and most other lines are left out.
     """
-    rarity = np.minimum(2047, np.log2(counts + 1.0) * 48).astype(np.uint64)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            w = split_words(batch.column("text"))
+            w = quick_words(batch.column("text"))
             if not len(w.hashes):
                 continue
             breaks = np.append(0, np.cumsum(w.data == 10))
-            text = w.text_of()
+            text, hashes = w.text_of(), w.hashes
             line = breaks[w.starts] + text  # every text starts a line
-            order = rarity[(w.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
-            words = np.unique((line - line[0]).astype(np.uint64) << np.uint64(43) | order << np.uint64(32) | w.hashes >> np.uint64(16) & np.uint64(0xFFFFFFFF))
-            of = (words >> np.uint64(43)).astype(np.int64)
+            heads = np.flatnonzero(np.append(True, line[1:] != line[:-1]))  # the first word of each line
+            owner = text[heads]
+            number = breaks[w.starts[heads]] - breaks[w.offsets[owner]]
+            if chosen is not None:
+                held = passing(line_keys(batch.column("doc_id").to_numpy()[owner], number), chosen.value)
+                of_held = np.repeat(held, np.diff(np.append(heads, len(line))))
+                owner, number, line, hashes = owner[held], number[held], line[of_held], hashes[of_held]
+                if not len(line):
+                    continue
+            order = rarity.value[buckets(hashes)].astype(np.uint64)
+            words = (line - line[0]).astype(np.uint64) << np.uint64(43) | order << np.uint64(32) | hashes >> np.uint64(8) & np.uint64(0xFFFFFFFF)
+            words.sort()
+            words = words[np.append(True, words[1:] != words[:-1])]
+            of = words >> np.uint64(43)
             first = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
             size = np.diff(np.append(first, len(of)))
             token = words & np.uint64(0xFFFFFFFF)
             key = mix(np.add.reduceat(mix(token + np.uint64(1)), first))
             bit, quarter = np.uint64(1) << (token & np.uint64(63)), token >> np.uint64(6) & np.uint64(3)
             parities = [np.bitwise_xor.reduceat(bit, first)]
-            parities += [np.where(size > SHORT_WORDS, np.bitwise_xor.reduceat(np.where(quarter == q, bit, np.uint64(0)), first), np.uint64(0)) for q in (1, 2, 3)]
-            heads = np.flatnonzero(np.append(True, line[1:] != line[:-1]))  # the first word of each line
-            owner = text[heads]
-            number = breaks[w.starts[heads]] - breaks[w.offsets[owner]]
-            held = size if whole else np.where(size < 4, 0, size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1)
-            place = np.arange(len(of)) - np.repeat(first, size)
-            kept = token[place < np.repeat(held, size)].astype(np.uint32).view(np.int32)
+            parities += [np.where(size > SHORT_WORDS, np.bitwise_xor.reduceat(bit * (quarter == q), first), np.uint64(0)) for q in (1, 2, 3)]
+            if chosen is None:
+                held = np.where(size < 4, 0, size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1)
+                ends = np.cumsum(held)
+                token = token[np.arange(ends[-1]) + np.repeat(first - ends + held, held)]
+            else:
+                ends = np.cumsum(size)
             ids = batch.column("doc_id").take(pa.array(owner))
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(number, pa.int32()), pa.array(key.view(np.int64)), pa.array(size, pa.int32()), *(pa.array(x.view(np.int64)) for x in parities),
-                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(held)), pa.int32()), pa.array(kept))],
+                 pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(token.astype(np.uint32).view(np.int32)))],
                 ["doc_id", "line_no", "set_key", "size", *PARITIES, "words"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, line_no int, set_key long, size int, {' long, '.join(PARITIES)} long, words array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, LINE_SETS)
 
 
 def common_words(rows: DataFrame) -> DataFrame:
@@ -155,56 +189,68 @@ def once(pairs: DataFrame) -> DataFrame:
 def met(rows: DataFrame, every: bool) -> DataFrame:
     """The candidates among rows of equal ``word``; all of these are in one task."""
     def pairs(cols: dict[str, np.ndarray]) -> pa.RecordBatch:
-        word, size, place = cols["word"], cols["size"].astype(np.int64), cols["place"]
+        in_order = np.lexsort((cols["line_no"], cols["doc_id"], cols["word"]))
+        cols = {n: c[in_order] for n, c in cols.items()}
+        word, size = cols["word"], cols["size"].astype(np.int64)
+        # Largest size of another set that leaves room for enough common words from this place on.
+        largest = np.floor((size - cols["place"]) * (1 + SIMILARITY) / SIMILARITY + 1e-6).astype(np.int64) - size
         parities = [cols[c].view(np.uint64) for c in PARITIES]
         later, earlier, back = [], [], 1
         doubts = np.zeros(len(word), np.int8)
+        begin = np.flatnonzero(np.append(True, word[1:] != word[:-1]))[: len(word)]
+        before = np.arange(len(word)) - np.repeat(begin, np.diff(np.append(begin, len(word))))  # rows of the same word
         at = np.flatnonzero(cols["asks"])
-        while len(at := at[at >= back]) and len(at := at[word[at] == word[at - back]]):
+        while len(at := at[before[at] >= back]):
             near = at - back
-            total = size[at] + size[near]
-            need = least_overlap(total)
-            differ = np.bitwise_count(parities[0][at] ^ parities[0][near]).astype(np.int64)
-            fits = ((need <= np.minimum(size[at] - place[at], size[near] - place[near])) & (need <= np.minimum(size[at], size[near]))
-                    & (differ <= total - 2 * need))
-            long_ = np.flatnonzero(fits & (np.minimum(size[at], size[near]) > SHORT_WORDS))
-            apart = [p[at[long_]] ^ p[near[long_]] for p in parities]
-            apart[0] = np.bitwise_xor.reduce(apart)  # the first quarter
-            differ[long_] = np.bitwise_count(apart).sum(axis=0, dtype=np.int64)
-            fits[long_] = differ[long_] <= (total - 2 * need)[long_]
-            later.append(at[fits])
-            earlier.append(near[fits])
-            if not every:
-                doubts[at] += np.where(SURE * differ <= total - 2 * need, DOUBTFUL, 1) * fits
-                at = at[doubts[at] < DOUBTFUL]
+            fits = np.flatnonzero((size[near] <= largest[at]) & (size[at] <= largest[near]))
+            a, b = at[fits], near[fits]
+            total = size[a] + size[b]
+            room = total - 2 * least_overlap(total)
+            differ = np.bitwise_count(parities[0][a] ^ parities[0][b]).astype(np.int64)
+            long_ = np.flatnonzero((differ <= room) & (np.minimum(size[a], size[b]) > SHORT_WORDS))
+            if len(long_):
+                apart = [p[a[long_]] ^ p[b[long_]] for p in parities]
+                apart[0] = np.bitwise_xor.reduce(apart)  # the first quarter
+                differ[long_] = np.bitwise_count(apart).sum(axis=0, dtype=np.int64)
+            fits = differ <= room
+            a, b = a[fits], b[fits]
+            if len(a):
+                later.append(a)
+                earlier.append(b)
+                if not every:
+                    doubts[a] += np.where(SURE * differ[fits] <= room[fits], DOUBTFUL, 1).astype(np.int8)
+                    at = at[doubts[at] < DOUBTFUL]
             back += 1
         a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (later, earlier))
         return pa.RecordBatch.from_arrays([*(pa.array(cols[c][x]) for x in (a, b) for c in LINE), pa.array(doubts[a] >= DOUBTFUL)], ["doc_id", "line_no", "old_id", "old_no", "more"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, np.ndarray] | None = None
+        held: list[dict[str, np.ndarray]] = []
         for batch in batches:
-            cols = {n: c.to_numpy(zero_copy_only=False) for n, c in zip(batch.schema.names, batch.columns, strict=True)}
-            if held:
-                cols = {n: np.concatenate([held[n], c]) for n, c in cols.items()}
-            if len(cols["word"]):
+            held.append({n: c.to_numpy(zero_copy_only=False) for n, c in zip(batch.schema.names, batch.columns, strict=True)})
+            if sum(len(c["word"]) for c in held) >= MET_ROWS:
+                cols = {n: np.concatenate([c[n] for c in held]) for n in held[0]}
                 cut = np.searchsorted(cols["word"], cols["word"][-1])  # the last word may go on in the next batch
                 yield pairs({n: c[:cut] for n, c in cols.items()})
-                held = {n: c[cut:] for n, c in cols.items()}
+                held = [{n: c[cut:] for n, c in cols.items()}]
         if held:
-            yield pairs(held)
+            yield pairs({n: np.concatenate([c[n] for c in held]) for n in held[0]})
 
     tasks = python_partitions(rows.sparkSession)
-    ordered = rows.repartition(tasks, "word").sortWithinPartitions("word", *LINE)
+    ordered = rows.repartition(tasks, "word").sortWithinPartitions("word")
     return ordered.mapInArrow(run, "doc_id long, line_no int, old_id long, old_no int, more boolean")
 
 
-def matches(pairs: DataFrame, docs: DataFrame, counts: np.ndarray) -> DataFrame:
+def matches(pairs: DataFrame, docs: DataFrame, rarity: Broadcast) -> DataFrame:
     """Compare the sets of candidate pairs word by word; adds ``match``."""
-    old = [F.col("old_id").alias("doc_id"), F.col("old_no").alias("line_no")]
-    lines = beside(pairs.select(*LINE).union(pairs.select(*old)).distinct())
-    own = docs.join(beside(lines.select("doc_id").distinct()), "doc_id", "left_semi")
-    sets = line_sets(own, counts, whole=True).join(lines, LINE, "left_semi").select(*LINE, "words").checkpoint()
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(line_keys(*(c.to_numpy() for c in batch.columns)).view(np.int64))], ["key"])
+
+    # Texts are read where they lie, and a filter picks these lines (and a few others) from them.
+    lines = pairs.select(*LINE).union(pairs.select("old_id", "old_no")).distinct().mapInArrow(keys, "key long").checkpoint()
+    chosen = docs.sparkSession.sparkContext.broadcast(key_filter(lines, lines.count()))
+    sets = line_sets(docs, rarity, chosen).select(*LINE, "words").checkpoint()
     common = F.size(F.array_intersect("words", "old_words"))
     return (pairs.join(sets, LINE).join(sets.select(F.col("doc_id").alias("old_id"), F.col("line_no").alias("old_no"), F.col("words").alias("old_words")), ["old_id", "old_no"])
             .select(*LINE, "old_id", "old_no", "more", (common >= SIMILARITY * (F.size("words") + F.size("old_words") - common) - 1e-9).alias("match")))
@@ -216,22 +262,30 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    counts = word_counts(docs)
-    lines = line_sets(docs, counts)
+    rarity = spark.sparkContext.broadcast(np.minimum(2047, np.log2(word_counts(docs) + 1.0) * 48).astype(np.uint16))
+    folder = run_dir(spark, "lines")
+    line_sets(docs, rarity).write.option("parquet.enable.dictionary", "false").parquet(folder)  # most values are hashes
+    lines = spark.read.schema(LINE_SETS).parquet(folder)
     # Equal sets are settled here: only the first line of each set goes on.
-    firsts = lines.groupBy("set_key").agg(F.min(F.struct(*LINE, "size", *PARITIES, "words")).alias("first")).select("set_key", "first.*").checkpoint()
-    prefixes = firsts.select(*LINE, "size", *PARITIES, F.posexplode("words").alias("place", "word"))
-    pairs = candidates(prefixes.withColumn("asks", F.lit(True)), every=False).checkpoint()
-    decided = matches(pairs, docs, counts).checkpoint()
+    line = F.struct(*LINE)
+    repeated = beside(lines.groupBy("set_key").agg(F.min(line).alias("first"), F.count("*").alias("n")).where("n > 1").select("set_key", "first.*")
+                      .withColumnsRenamed({"doc_id": "first_id", "line_no": "first_no"}))
+    copies = lines.join(repeated, "set_key")
+    is_first = (F.col("doc_id") == F.col("first_id")) & (F.col("line_no") == F.col("first_no"))
+    firsts = lines.join(repeated, "set_key", "left_anti").unionByName(copies.where(is_first).dropDuplicates(["set_key"]).select(*lines.columns).checkpoint())
+    prefix = F.posexplode("words").alias("place", "word")
+    pairs = candidates(firsts.select(*LINE, "size", *PARITIES, prefix, F.lit(True).alias("asks")), every=False).checkpoint()
+    decided = matches(pairs, docs, rarity).checkpoint()
     # Lines that stopped early, at candidates that all failed, meet every other candidate.
     open_ = decided.groupBy(*LINE).agg(F.max("match").alias("match"), F.max("more").alias("more")).where("more and not match").select(*LINE, F.lit(True).alias("asks"))
-    asking = prefixes.join(beside(open_), LINE, "left")
-    words = beside(asking.where("asks").select("word").distinct())
-    more = candidates(asking.join(words, "word", "left_semi").withColumn("asks", F.coalesce("asks", F.lit(False))), every=True).join(decided, [*LINE, "old_id", "old_no"], "left_anti").checkpoint()
-    gone = decided.where("match").select(*LINE).union(matches(more, docs, counts).where("match").select(*LINE)).distinct().withColumn("gone", F.lit(True))
-    sets = firsts.select("set_key", *LINE).join(gone, LINE, "left").select("set_key", F.struct(*LINE).alias("first"), "gone")
-    return (lines.select("set_key", *LINE).join(sets, "set_key").where(F.col("gone") | (F.struct(*LINE) != F.col("first")))
-            .groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
+    gone = decided.where("match").select(*LINE).union(copies.where(~is_first).select(*LINE))
+    if not (open_ := open_.checkpoint()).isEmpty():
+        marked = firsts.join(beside(open_), LINE, "left").withColumn("asks", F.coalesce("asks", F.lit(False)))
+        words = beside(marked.where("asks").select(F.explode("words").alias("word")).distinct())
+        rows = marked.select(*LINE, "size", *PARITIES, prefix, "asks").join(words, "word", "left_semi").checkpoint()
+        more = candidates(rows, every=True).join(decided, [*LINE, "old_id", "old_no"], "left_anti").checkpoint()
+        gone = gone.union(matches(more, docs, rarity).where("match").select(*LINE))
+    return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
 
 @passing_others("doc_id", "text", "n_chars")

@@ -89,6 +89,45 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     return Words(data, starts, lengths, hashes, np.searchsorted(starts, offsets), offsets)
 
 
+def quick_words(texts: pa.Array) -> Words:
+    """As ``split_words`` with white space, for uses that only need equal words to have equal hashes.
+
+    The hashes are other ones, made of eight bytes at a time, which takes a fraction of the time.
+    """
+    data, offsets = buffer_of(texts)
+    table = np.ones(256, bool)
+    table[list(WHITE_SPACE)] = False
+    inside = table[data]
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    edges = offsets[:-1][offsets[:-1] < len(data)]
+    first[edges] = inside[edges]
+    edges = offsets[1:][offsets[1:] > 0] - 1
+    last[edges] = inside[edges]
+    starts = np.flatnonzero(first)
+    lengths = np.flatnonzero(last) + 1 - starts
+    blocks = np.zeros(len(data) // 8 + 2, np.uint64)
+    blocks.view(np.uint8)[: len(data)] = data
+    masks = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+    def eight(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The bytes from each place on, at most eight and at most ``left``, as one number."""
+        block, shift = at >> 3, ((at & 7) << 3).astype(np.uint64)
+        return (blocks[block] >> shift | blocks[block + 1] << (np.uint64(63) - shift) << np.uint64(1)) & masks[np.minimum(left, 8)]
+
+    hashes = mix(eight(starts, lengths) + lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    long_ = np.flatnonzero(lengths > 8)
+    if len(long_):
+        pieces = (lengths[long_] - 1) >> 3  # after the first one
+        heads = np.cumsum(pieces) - pieces
+        place = np.arange(1, int(pieces.sum()) + 1) - np.repeat(heads, pieces)
+        word = np.repeat(long_, pieces)
+        rest = mix(eight(starts[word] + 8 * place, lengths[word] - 8 * place) ^ mix(place.astype(np.uint64)))
+        hashes[long_] = mix(hashes[long_] + np.add.reduceat(rest, heads))
+    return Words(data, starts, lengths, hashes, np.searchsorted(starts, offsets), offsets)
+
+
 def sequence_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of the ``n`` words that start at each word (the last n - 1 places mean nothing)."""
     base = 0xD6E8FEB86659FD93
