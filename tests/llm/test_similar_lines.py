@@ -87,6 +87,34 @@ def test_texts_are_read_three_times(spark, monkeypatch):
     assert read.value <= 300
 
 
+def test_only_candidates_are_split_again(spark, monkeypatch):
+    """Other lines are split into words twice: to count the words, and to list the lines."""
+    read, quick_words = spark.sparkContext.accumulator(0), similar_lines.quick_words
+
+    def watched(texts):
+        words = quick_words(texts)
+        read.add(len(words.hashes))
+        return words
+
+    monkeypatch.setattr(similar_lines, "quick_words", watched)
+    docs = [(i, "\n".join(" ".join(f"w{i}.{n}.{k}" for k in range(10)) for n in range(10))) for i in range(50)]
+    docs.append((50, docs[0][1].split("\n")[3] + " more"))
+    got = {r.doc_id: r.removed for r in repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {50: [0]}
+    assert 2 * 5011 < read.value < 2.1 * 5011
+
+
+def test_words_travel_in_small_groups(spark, monkeypatch):
+    """Lines are dealt out a few words at once, and groups go on from one part to the next."""
+    for name, value in {"PACK_WORDS": 7, "MET_ROWS": 20, "GROUP_WORDS": 50}.items():
+        monkeypatch.setattr(similar_lines, name, value)
+    draw = random.Random(4)
+    lines = [[f"w{draw.randrange(80)}" for _ in range(draw.choice([3, 5, 10, 60]))] for _ in range(20)]
+    docs = [(i, "\n".join(" ".join([*draw.choice(lines), f"w{draw.randrange(80)}"]) for _ in range(4))) for i in range(60)]
+    got = {r.doc_id: r.removed for r in repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(3)).collect()}
+    assert got == brute_force(docs)
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string, n_chars long")
     assert repeated_lines(df).count() == 0 and without_repeated_lines(df).count() == 0

@@ -95,26 +95,24 @@ def quick_words(texts: pa.Array) -> Words:
     The hashes are other ones, made of eight bytes at a time, which takes a fraction of the time.
     """
     data, offsets = buffer_of(texts)
-    table = np.ones(256, bool)
-    table[list(WHITE_SPACE)] = False
-    inside = table[data]
+    inside = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
     first, last = inside.copy(), inside.copy()
-    first[1:] &= ~inside[:-1]
-    last[:-1] &= ~inside[1:]
+    np.greater(inside[1:], inside[:-1], out=first[1:])
+    np.greater(inside[:-1], inside[1:], out=last[:-1])
     edges = offsets[:-1][offsets[:-1] < len(data)]
     first[edges] = inside[edges]
     edges = offsets[1:][offsets[1:] > 0] - 1
     last[edges] = inside[edges]
     starts = np.flatnonzero(first)
     lengths = np.flatnonzero(last) + 1 - starts
-    blocks = np.zeros(len(data) // 8 + 2, np.uint64)
-    blocks.view(np.uint8)[: len(data)] = data
+    padded = np.zeros(len(data) + 8, np.uint8)
+    padded[: len(data)] = data
+    blocks = np.ndarray(len(data) + 1, np.uint64, padded, strides=1)  # the eight bytes from each one on
     masks = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
     def eight(at: np.ndarray, left: np.ndarray) -> np.ndarray:
         """The bytes from each place on, at most eight and at most ``left``, as one number."""
-        block, shift = at >> 3, ((at & 7) << 3).astype(np.uint64)
-        return (blocks[block] >> shift | blocks[block + 1] << (np.uint64(63) - shift) << np.uint64(1)) & masks[np.minimum(left, 8)]
+        return blocks[at] & masks[np.minimum(left, 8)]
 
     hashes = mix(eight(starts, lengths) + lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     long_ = np.flatnonzero(lengths > 8)
